@@ -53,7 +53,7 @@ class AlertingForest:
             "dataset",
             "is_scored",
             "anomaly_score",
-            flag(F.expr("anomaly_score >= threshold_train")).alias("anomaly_flag"),
+            flag("anomaly_score >= threshold_train").alias("anomaly_flag"),
             "contamination_used",
             "threshold_train",
         )

@@ -80,7 +80,9 @@ def map_in_shards(
             return output.empty_table()
         return _conform(load(model)(part), output)
 
-    left, right = (for_heavy_groups(side, key, "_shard") for side in (dealt, repeated))
+    # Renaming gives the columns new identities, in case both sides stem from one table.
+    sides = (side.toDF(*side.columns) for side in (dealt, repeated))
+    left, right = (for_heavy_groups(side, key, "_shard") for side in sides)
     return left.cogroup(right).applyInArrow(transform, schema)
 
 

@@ -7,11 +7,10 @@ grouped aggregation, and running totals of the counts locate the two values arou
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.windows import with_group_aggregates, with_running_totals
-from supplywarden.functions.columns import interpolate
 from supplywarden.sources.scratch import stage_unless_small
 
 # A KLL sketch of this size misplaces a rank by about 0.1%; the bracket allows several times that.
@@ -33,7 +32,7 @@ def quantile_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     around = placed.withColumn("position", F.expr("(total - 1) * probability")).where(
         "through > floor(position) AND through - n <= ceil(position)"
     )
-    quantile = interpolate(F.min("value"), F.max("value"), F.max("position"))
+    quantile = F.expr("min(value) + (max(value) - min(value)) * (max(position) % 1)")
     return around.groupBy(*keys).agg(quantile.alias("quantile"))
 
 
@@ -53,20 +52,20 @@ def exact_quantiles(rows: DataFrame, targets: Sequence[Target]) -> list[float |
 
 
 def _values(name: str) -> str:
-    return f"nanvl(CAST(`{name}` AS double), NULL)"
+    return f"nanvl(double(`{name}`), NULL)"
 
 
 def _brackets(rows: DataFrame, targets: Sequence[Target]) -> list[Sequence[float]]:
-    def bracket(name: str, probability: float) -> Column:
-        ends = [max(0.0, probability - _BRACKET_MARGIN), min(1.0, probability + _BRACKET_MARGIN)]
-        has_values = F.kll_sketch_get_n_double(name) > 0
-        return F.when(has_values, F.kll_sketch_get_quantile_double(name, F.lit(ends)))
-
-    names = dict.fromkeys(name for name, _ in targets)
-    sketches = rows.agg(
-        *(F.kll_sketch_agg_double(F.expr(_values(n)), _SKETCH_SIZE).alias(n) for n in names)
-    )
-    found = sketches.select(*(bracket(*target) for target in targets)).first()
+    def sketch(name: str) -> str:
+        return f"kll_sketch_agg_double({_values(name)}, {_SKETCH_SIZE}) AS `{name}`"
+
+    def bracket(name: str, probability: float) -> str:
+        low, high = max(0, probability - _BRACKET_MARGIN), min(1, probability + _BRACKET_MARGIN)
+        ends = f"kll_sketch_get_quantile_double(`{name}`, array({low}D, {high}D))"
+        return f"if(kll_sketch_get_n_double(`{name}`) > 0, {ends}, NULL)"
+
+    sketches = rows.selectExpr(*map(sketch, dict.fromkeys(name for name, _ in targets)))
+    found = sketches.selectExpr(*(bracket(*target) for target in targets)).first()
     return [ends or _EVERYTHING for ends in found]
 
 
@@ -75,14 +74,17 @@ def _select(
 ) -> list[float | None]:
     """Find the quantiles with the values outside each bracket lumped at minus and plus infinity."""
 
-    def lumped(name: str, low: float, high: float) -> Column:
-        value = F.expr(_values(name))
-        return F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    def lumped(name: str, low: float, high: float) -> str:
+        value = _values(name)
+        return f"""
+            CASE WHEN {value} < double('{low}') THEN double('-inf')
+                 WHEN {value} > double('{high}') THEN double('inf')
+                 ELSE {value} END"""
 
     values = [lumped(name, *ends) for (name, _), ends in zip(targets, brackets, strict=True)]
     probabilities = F.lit([float(probability) for _, probability in targets])
     counts = (
-        rows.select(F.posexplode(F.array(*values)).alias("target", "value"))
+        rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (target, value)")
         .where("value IS NOT NULL")
         .groupBy("target", "value")
         .agg(F.count("*").alias("n"))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 CODE_SEPARATOR = "|"
 
 
-def flag(condition: Column) -> Column:
-    """1 where ``condition`` holds, and 0 where it is false or null."""
+def flag(condition: Column | str) -> Column:
+    """1 where ``condition``, a column or SQL text, holds, and 0 where it is false or null."""
+    if isinstance(condition, str):
+        return F.expr(f"if({condition}, 1, 0)")
     return F.when(condition, 1).otherwise(0)
 
 
 def has_text(name: str) -> Column:
     """True for text of at least one character. Spaces count as text."""
-    return F.col(name) != ""
+    return F.expr(f"`{name}` != ''")
 
 
 def nan_to_null(name: str) -> Column:
@@ -41,16 +43,3 @@ def code_list(conditions: Mapping[str, Column]) -> Column:
 def split_codes(name: str) -> Column:
     """The codes of a :func:`code_list` column as an array."""
     return F.array_remove(F.split(name, f"[{CODE_SEPARATOR}]"), "")
-
-
-def interpolate(lower: Column, upper: Column, position: Column) -> Column:
-    """The value at a fractional ``position`` of a sorted list, given its two neighbours there."""
-    return lower + (upper - lower) * (position - F.floor(position))
-
-
-def sorted_array_quantile(values: Column, quantile: float) -> Column:
-    """The linearly interpolated ``quantile`` of an ascending array. Null if it is empty."""
-    position = (F.size(values) - 1) * quantile
-    lower = F.get(values, F.floor(position).cast("int"))
-    upper = F.get(values, F.ceil(position).cast("int"))
-    return interpolate(lower, upper, position)

@@ -11,8 +11,7 @@ def iso_date(name: str) -> Column:
 
     A plain cast is too lenient for raw feeds: it reads ``2024`` as New Year's Day.
     """
-    text = F.col(name).cast("string")
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.expr(f"if(string(`{name}`) RLIKE r'{_ISO_DAY}', try_cast(`{name}` AS date), NULL)")
 
 
 def each_day(first: Column, last: Column) -> Column:

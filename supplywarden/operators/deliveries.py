@@ -57,7 +57,7 @@ def order_deliveries(
         {
             **timing_measures(),
             **quantity_measures(),
-            "cold_chain_breach": flag(F.expr("cold_chain_ok = 0")),
+            "cold_chain_breach": flag("cold_chain_ok = 0"),
             "damage_flag": F.coalesce("damage_flag", F.lit(0)),
         }
     )
@@ -67,8 +67,8 @@ def timing_measures() -> dict[str, Column]:
     """Lead time and timeliness from the ship, delivery and requested dates."""
     return {
         "lead_time": lead_time(),
-        "on_time": flag(F.expr("delivery_date <= requested_delivery_date")),
-        "late_flag": flag(F.expr("delivery_date > requested_delivery_date")),
+        "on_time": flag("delivery_date <= requested_delivery_date"),
+        "late_flag": flag("delivery_date > requested_delivery_date"),
     }
 
 
@@ -76,7 +76,7 @@ def quantity_measures() -> dict[str, Column]:
     """Fill rate and backorder flag from the ordered and delivered quantities."""
     return {
         "fill_rate": clamp(F.try_divide("delivered_qty", "order_qty"), 0.0, 1.0),
-        "backorder_flag": flag(F.expr("delivered_qty < order_qty")),
+        "backorder_flag": flag("delivered_qty < order_qty"),
     }
 
 

@@ -40,21 +40,17 @@ def calendar_windows(orders: DataFrame) -> DataFrame:
             "order_day_variance": F.var_pop("day_qty").over(month),
         }
     )
-    age, total, order_days = F.col("age"), F.col("month_total"), F.col("order_days")
-    week_days, month_days = (F.least(age, F.lit(days)) for days in (WEEK_DAYS, MONTH_DAYS))
+    week_days, month_days = (f"least(age, {days})" for days in (WEEK_DAYS, MONTH_DAYS))
     # Pooling two groups: the spread among order days, plus that between them and the empty days.
-    squares = order_days * F.col("order_day_variance") + (
-        total * total * (month_days - order_days) / (order_days * month_days)
-    )
-    mean = F.when(age >= MIN_MONTH_DAYS, total / month_days)
-    deviation = F.when(age >= MIN_MONTH_DAYS, F.sqrt(squares / (month_days - 1)))
-    return framed.select(
+    squares = f"""
+        order_days * order_day_variance
+        + month_total * month_total * ({month_days} - order_days) / (order_days * {month_days})"""
+    return framed.selectExpr(
         *daily.columns,
-        F.when(age >= MIN_WEEK_DAYS, F.col("week_total") / week_days).alias("day_mean_7d"),
-        mean.alias("day_mean_30d"),
-        deviation.alias("day_std_30d"),
-        z_score(F.col("day_qty"), mean, deviation).alias("day_z_30d"),
-    )
+        f"if(age >= {MIN_WEEK_DAYS}, week_total / {week_days}, NULL) AS day_mean_7d",
+        f"if(age >= {MIN_MONTH_DAYS}, month_total / {month_days}, NULL) AS day_mean_30d",
+        f"if(age >= {MIN_MONTH_DAYS}, sqrt(({squares}) / ({month_days} - 1)), NULL) AS day_std_30d",
+    ).withColumn("day_z_30d", F.expr(z_score("day_qty", "day_mean_30d", "day_std_30d")))
 
 
 def season_factor(day: str) -> Column:

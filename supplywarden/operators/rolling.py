@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.chunks import Sample
-from supplywarden.distributed.windows import named, with_trailing_window
-from supplywarden.functions.columns import flag, sorted_array_quantile
+from supplywarden.distributed.windows import with_trailing_window
 from supplywarden.operators.keys import DATE_ORDER, SERIES, STORED_ORDER
 
 SHORT_FRAME_ROWS = 7
@@ -38,69 +37,70 @@ DEMAND_FEATURES = (*DEMAND_STATISTICS, "qty_spike_flag")
 LEAD_TIME_FEATURES = (*LEAD_TIME_STATISTICS, "late_flag_rule")
 
 
-def z_score(value: Column, mean: Column, deviation: Column) -> Column:
-    """How many deviations ``value`` lies from ``mean``.
+def z_score(value: str, mean: str, deviation: str) -> str:
+    """SQL for how many deviations ``value`` lies from ``mean``.
 
     A constant frame gives exactly 0; dividing by the epsilon would magnify the mean's last bit.
     """
-    return F.when(deviation == 0, value * 0.0).otherwise((value - mean) / (deviation + Z_EPSILON))
+    return f"if({deviation} = 0, {value} * 0D, ({value} - {mean}) / ({deviation} + {Z_EPSILON}))"
 
 
 @dataclass(frozen=True)
 class _Frame:
-    """Statistics of ``value`` over ``length`` rows, from working columns that start with ``name``.
+    """SQL for statistics of ``value`` over ``length`` rows, via columns that start with ``prefix``.
 
     Spark computes only the window aggregates behind the statistics that a query goes on to use.
     """
 
-    name: str
+    prefix: str
     value: str
     length: int
     whole_numbers: bool = False
 
-    def aggregates(self, window: WindowSpec) -> dict[str, Column]:
-        value = F.col(self.value).cast("double")
-        parts = {
-            "count": F.count(value),
-            "sum": F.sum(value),
-            "max": F.max(value),
-            "values": F.collect_list(value),
-            # Sums of whole numbers are exact, and several times cheaper than a running variance.
-            "spread": F.sum(value * value) if self.whole_numbers else F.var_samp(value),
-        }
-        frame = window.rowsBetween(1 - self.length, 0)
-        return {f"{self.name}_{part}": total.over(frame) for part, total in parts.items()}
-
     @property
     def columns(self) -> list[str]:
-        return [f"{self.name}_{part}" for part in ("count", "sum", "max", "values", "spread")]
+        return [f"{self.prefix}_{part}" for part in ("count", "sum", "spread", "max", "sorted")]
 
-    def _part(self, part: str) -> Column:
-        return F.col(f"{self.name}_{part}")
-
-    def count(self) -> Column:
-        return self._part("count")
+    def aggregates(self, window: WindowSpec) -> dict[str, Column]:
+        x = f"double({self.value})"
+        # Sums of whole numbers are exact, and several times cheaper than a running variance.
+        spread = f"sum({x} * {x})" if self.whole_numbers else f"var_samp({x})"
+        frame = window.rowsBetween(1 - self.length, 0)
+        *totals, values = (
+            F.expr(total).over(frame)
+            for total in (f"count({x})", f"sum({x})", spread, f"max({x})", f"collect_list({x})")
+        )
+        return dict(zip(self.columns, [*totals, F.sort_array(values)], strict=True))
 
-    def mean(self, min_values: int) -> Column:
-        return F.when(self.count() >= min_values, self._part("sum") / self.count())
+    def count(self) -> str:
+        return f"int({self.columns[0]})"
 
-    def moments(self, min_values: int) -> list[Column]:
+    def moments(self, min_values: int) -> list[str]:
         """The mean, the sample standard deviation and the z-score."""
-        count, total, variance = self.count(), self._part("sum"), self._part("spread")
+        n, total, variance, _, _ = self.columns
         if self.whole_numbers:
-            variance = (count * variance - total * total) / (count * (count - 1))
-        mean, deviation = self.mean(min_values), F.when(count >= min_values, F.sqrt(variance))
-        return [mean, deviation, z_score(F.col(self.value), mean, deviation)]
+            variance = f"({n} * {variance} - {total} * {total}) / ({n} * ({n} - 1))"
+        mean = f"if({n} >= {min_values}, {total} / {n}, NULL)"
+        deviation = f"if({n} >= {min_values}, sqrt({variance}), NULL)"
+        return [mean, deviation, z_score(self.value, mean, deviation)]
 
-    def peak(self, min_values: int) -> list[Column]:
-        """The high quantile and the flag for reaching it.
+    def peak(self, min_values: int) -> list[str]:
+        """The linearly interpolated high quantile, and the flag for reaching it.
 
         In so short a frame the quantile lies between the two largest values, so reaching it means
         being the maximum. Testing that instead keeps rounding out of the flag.
         """
-        enough = self.count() >= min_values
-        quantile = sorted_array_quantile(F.sort_array(self._part("values")), HIGH_QUANTILE)
-        return [F.when(enough, quantile), flag(enough & (F.col(self.value) >= self._part("max")))]
+        n, _, _, maximum, values = self.columns
+        position = f"(({n} - 1) * {HIGH_QUANTILE}D)"
+        lower, upper = (f"{values}[int({side}({position}))]" for side in ("floor", "ceil"))
+        return [
+            f"if({n} >= {min_values}, {lower} + ({upper} - {lower}) * ({position} % 1), NULL)",
+            f"if({n} >= {min_values} AND {self.value} >= {maximum}, 1, 0)",
+        ]
+
+
+def _named(expressions: Sequence[str], names: Sequence[str]) -> list[str]:
+    return [f"{sql} AS {name}" for sql, name in zip(expressions, names, strict=True)]
 
 
 def with_demand_features(
@@ -122,15 +122,15 @@ def with_demand_features(
         extra = {name: total.over(frame) for name, total in (also or {}).items()}
         return {**short.aggregates(window), **full.aggregates(window), **extra}
 
+    short_mean, _, _ = short.moments(MIN_QUANTITIES_SHORT_MEAN)
     features = [
-        short.mean(MIN_QUANTITIES_SHORT_MEAN),
+        short_mean,
         *full.moments(MIN_QUANTITIES_MOMENTS),
         *full.peak(MIN_QUANTITIES_QUANTILE),
     ]
-    return (
-        with_trailing_window(rows, SERIES, order, FRAME_ROWS - 1, aggregates, sample)
-        .select("*", *named(dict(zip(DEMAND_FEATURES, features, strict=True))))
-        .drop(*short.columns, *full.columns)
+    framed = with_trailing_window(rows, SERIES, order, FRAME_ROWS - 1, aggregates, sample)
+    return framed.selectExpr("*", *_named(features, DEMAND_FEATURES)).drop(
+        *short.columns, *full.columns
     )
 
 
@@ -149,11 +149,9 @@ def with_lead_time_features(
     """
     frame = _Frame("_lead", "lead_time", FRAME_ROWS, whole_numbers=True)
     values = [*frame.moments(MIN_LEAD_TIMES_MOMENTS), *frame.peak(MIN_LEAD_TIMES_QUANTILE)]
-    features = dict(zip(LEAD_TIME_FEATURES, values, strict=True))
+    features = _named(values, LEAD_TIME_FEATURES)
     if count_as:
-        features[count_as] = frame.count().cast("int")
-    return (
-        with_trailing_window(rows, ["supplier_id"], order, FRAME_ROWS - 1, frame.aggregates, sample)
-        .select("*", *named(features))
-        .drop(*frame.columns)
-    )
+        features += _named([frame.count()], [count_as])
+    keys = ["supplier_id"]
+    framed = with_trailing_window(rows, keys, order, FRAME_ROWS - 1, frame.aggregates, sample)
+    return framed.selectExpr("*", *features).drop(*frame.columns)

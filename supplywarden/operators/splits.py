@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.functions.draws import random_bits
-from supplywarden.sources.scratch import stage, stage_unless_small
+from supplywarden.sources.scratch import input_bytes, stage, stage_unless_small
 
 TEST_SHARE = 0.3
-_BUCKET_BITS = 16
+_MAX_BUCKET_BITS = 20
 
 
 def is_train() -> Column:
@@ -47,8 +47,10 @@ def with_split(
     stratum = [*by, "label"]
     draw = random_bits("split", seed, *row_id)
     ticket = F.struct(draw.alias("draw"), *row_id)
+    # About the square root of the row count keeps both the histogram and one bucket short.
+    bucket_bits = min(_MAX_BUCKET_BITS, max(1, input_bytes(rows).bit_length() // 2 - 3))
     tickets = rows.select(
-        *stratum, F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), ticket.alias("ticket")
+        *stratum, F.shiftright(draw, 64 - bucket_bits).alias("bucket"), ticket.alias("ticket")
     )
     last_buckets = stage_unless_small(_last_buckets(tickets, by, test_share), "split-buckets")
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket"))

@@ -80,7 +80,7 @@ def stage(table: DataFrame, name: str) -> DataFrame:
 
 def input_bytes(table: DataFrame) -> int:
     """The stored size of everything ``table`` reads. A source of unknown size counts as huge."""
-    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 

@@ -55,9 +55,9 @@ def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
         return _read_export(spark, path, table)
     stored = spark.read.parquet(path)
     fields = _present_fields(table, stored.columns, path)
-    return stored.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    )
+    if stored.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]:
+        return stored
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
 
 def read_with_fallback(spark: SparkSession, path: str, fallback: str, table: Table) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplywarden.functions.columns import flag
 from supplywarden.operators.keys import SERIES
 from supplywarden.operators.rolling import MIN_QUANTITIES_MOMENTS, MIN_QUANTITIES_QUANTILE, z_score
 from supplywarden.operators.validation import valid_orders
@@ -16,19 +15,20 @@ _ORDER = ("order_date", "order_row")
 
 
 def _frame_summary() -> dict[str, Column]:
-    position, count = F.struct(*_ORDER), F.count("*")
-    last_qty = F.max_by("order_qty", position)
-    mean = F.when(count >= MIN_QUANTITIES_MOMENTS, F.avg("order_qty"))
-    deviation = F.when(count >= MIN_QUANTITIES_MOMENTS, F.stddev_samp("order_qty"))
-    is_peak = (count >= MIN_QUANTITIES_QUANTILE) & (last_qty >= F.max("order_qty"))
-    return {
-        "last_order_row": F.max_by("order_row", position),
+    position = f"struct({', '.join(_ORDER)})"
+    last_qty = f"max_by(order_qty, {position})"
+    mean = f"if(count(*) >= {MIN_QUANTITIES_MOMENTS}, avg(order_qty), NULL)"
+    deviation = f"if(count(*) >= {MIN_QUANTITIES_MOMENTS}, stddev_samp(order_qty), NULL)"
+    is_peak = f"count(*) >= {MIN_QUANTITIES_QUANTILE} AND {last_qty} >= max(order_qty)"
+    summary = {
+        "last_order_row": f"max_by(order_row, {position})",
         "last_qty": last_qty,
         "qty_mean_30d": mean,
         "qty_std_30d": deviation,
         "qty_z_30d": z_score(last_qty, mean, deviation),
-        "qty_spike_flag": flag(is_peak),
+        "qty_spike_flag": f"int({is_peak})",
     }
+    return {name: F.expr(sql) for name, sql in summary.items()}
 
 
 class DemandMonitor:
