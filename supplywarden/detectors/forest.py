@@ -8,7 +8,6 @@ maps the stored trees over the rows.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from supplywarden.detectors.paths import PathLengths
 from supplywarden.detectors.scaler import Scaler
-from supplywarden.distributed.batches import row_blocks, to_lists, to_matrix
+from supplywarden.distributed.batches import to_lists, to_matrix
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.distributed.models import for_heavy_groups, map_with_models
 from supplywarden.functions.draws import uniform
@@ -28,7 +28,6 @@ from supplywarden.sources.scratch import stage, store
 DEFAULT_TREES = 300
 TREE_SAMPLE_ROWS = 256
 _TREES_PER_GROVE = 50
-_EULER_GAMMA = 0.5772156649
 
 _NODE = columns(node_id=INT, depth=INT, feature_no=INT, cut=DOUBLE, n_rows=INT)
 _TREE = columns(dataset=TEXT, tree_id=INT, nodes=ArrayType(_NODE))
@@ -154,50 +153,14 @@ def _grow(samples: np.ndarray, random: np.random.Generator) -> pa.Table:
     return pa.concat_tables(levels)
 
 
-def _expected_path(n_rows: np.ndarray) -> np.ndarray:
-    """The mean depth at which a random tree over ``n_rows`` rows would isolate one of them."""
-    larger = 2 * (np.log(np.maximum(n_rows - 1, 1)) + _EULER_GAMMA) - 2 * (n_rows - 1) / n_rows
-    return np.where(n_rows <= 2, n_rows - 1, larger)
-
-
 def _load_forest(model: pa.Table) -> Callable[[pa.Table], pa.Table]:
-    """Lay all trees out as one binary heap, whose roots are at n_trees ... 2 * n_trees - 1."""
-    trees = model["nodes"].combine_chunks()
-    nodes = trees.flatten()
-    node_id, depth, n_rows = (nodes.field(n).to_numpy() for n in ("node_id", "depth", "n_rows"))
-    n_trees, height = len(trees), int(depth.max())
-    slot = ((n_trees + trees.value_parent_indices().to_numpy() - 1) << depth) + node_id
-
-    # A leaf's infinite cut sends a row left until it reaches the bottom level.
-    feature, cut = np.zeros(2 * n_trees << height, np.intp), np.full(2 * n_trees << height, np.inf)
-    feature[slot] = nodes.field("feature_no").fill_null(1).to_numpy() - 1
-    cut[slot] = nodes.field("cut").fill_null(np.inf).to_numpy()
-    leaf = np.isinf(cut[slot])
-    path = np.zeros_like(cut)
-    # On a grid of 2 ** -32 the lengths add up exactly, so batching cannot change a score.
-    lengths = np.round((depth + _expected_path(n_rows)) * 2**32) / 2**32
-    path[(slot << (height - depth))[leaf]] = lengths[leaf]
-    walk = partial(_total_path, feature=feature, cut=cut, path=path, n_trees=n_trees, height=height)
-    typical_path = _expected_path(n_rows.max())
+    paths = PathLengths(model["nodes"].combine_chunks())
 
     def score(rows: pa.Table) -> pa.Table:
-        mean_path = walk(_standardised(rows, model)) / n_trees
+        mean_path = paths.mean(_standardised(rows, model))
         # A single training row says nothing about any other: every score is the neutral 0.5.
-        relative = mean_path / typical_path if typical_path else np.ones_like(mean_path)
+        relative = mean_path / paths.typical if paths.typical else np.ones_like(mean_path)
         scored = rows.append_column("mean_path", pa.array(mean_path))
         return scored.append_column("anomaly_score", pa.array(np.exp2(-relative)))
 
     return score
-
-
-def _total_path(points, *, feature, cut, path, n_trees: int, height: int) -> np.ndarray:
-    """Each row's path length summed over all trees."""
-    values, row_starts = points.ravel(), np.arange(0, points.size, points.shape[1])
-    roots = np.arange(n_trees, 2 * n_trees)[:, None]
-    total = np.zeros(len(points))
-    for block in row_blocks(n_trees, 16_384 // len(points)):
-        at = roots[block]
-        for _ in range(height):
-            at = at + at + (values.take(row_starts + feature.take(at)) > cut.take(at))
-        total += path.take(at).sum(axis=0)
-    return total

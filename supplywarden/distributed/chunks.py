@@ -22,6 +22,9 @@ MAX_CHUNKS = 32_768
 _CHUNKS_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_CHUNK = 512
 
+# A group of fewer chunks than this is well within one task's share, and is left whole.
+_MIN_CHUNKS_TO_CUT = 4
+
 
 def with_search_result(
     rows: DataFrame, name: str, key: str, n_marks: int, mark: Callable[[int, Column], Column]
@@ -91,12 +94,17 @@ class Sample:
         order = [name for name in order if name in self._rows.columns]
         positions = self._rows.select(*keys, *order)
         step = max(self._step, 2 * lead_in)
-        group = Window.partitionBy(*keys).orderBy(*order)
+        group = Window.partitionBy(*keys)
+        ordered = group.orderBy(*order)
         position = F.struct(*keys, *order)
-        pair = [F.lag(position, lead_in).over(group), position] if lead_in else [position]
+        pair = [F.lag(position, lead_in).over(ordered), position] if lead_in else [position]
+        numbered = positions.select(
+            F.row_number().over(ordered).alias("n"),
+            F.count("*").over(group).alias("total"),
+            F.array(*pair).alias("marks"),
+        )
         marks = (
-            positions.select(F.row_number().over(group).alias("n"), F.array(*pair).alias("marks"))
-            .where(f"n > 1 AND n % {step} = 1")
+            numbered.where(f"total >= {_MIN_CHUNKS_TO_CUT * step} AND n > 1 AND n % {step} = 1")
             .agg(F.sort_array(F.flatten(F.collect_list("marks"))).alias("marks"))
             .select(F.transform("marks", lambda mark: F.to_json(mark)))
         )

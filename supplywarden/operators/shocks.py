@@ -7,6 +7,7 @@ normalisation.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from supplywarden.sources.scratch import stage
 
 @dataclass(frozen=True)
 class Shock:
-    """A disruption. It hits the supplier's whole history; ``days`` only tags the scenario."""
+    """A disruption. Unless it is given a start, ``days`` only tags the scenario."""
 
     lead_time_multiplier: float = 1.5
     backorder_probability: float = 0.10
@@ -47,6 +48,12 @@ def _is_supplier(supplier_id: str | None) -> Column:
     return F.col("supplier_id") == F.lit(supplier_id).cast("string")
 
 
+def _ordered_during(shock: Shock, start: date | None) -> Column:
+    if start is None:
+        return F.lit(True)
+    return F.datediff("order_date", F.lit(start)).between(0, shock.days - 1)
+
+
 def _stretched_delivery(multiplier: Column | float) -> Column:
     """The delivery date under a longer lead time; an unknown lead time counts as 0 days."""
     days = F.ceil(F.coalesce(lead_time(), F.lit(0)) * multiplier)
@@ -65,13 +72,18 @@ def busiest_supplier(deliveries: DataFrame) -> str | None:
 
 
 def shock_supplier(
-    deliveries: DataFrame, supplier_id: str | None, shock: Shock = Shock(), seed: int = 42
+    deliveries: DataFrame,
+    supplier_id: str | None,
+    shock: Shock = Shock(),
+    seed: int = 42,
+    start: date | None = None,
 ) -> DataFrame:
     """Apply ``shock`` to one supplier's rows, drawing its new backorders, and tag every row.
 
+    It hits the orders of ``shock.days`` days from ``start``, or else the supplier's whole history.
     A part of the shock whose columns are absent is skipped.
     """
-    hit = _is_supplier(supplier_id)
+    hit = _is_supplier(supplier_id) & _ordered_during(shock, start)
     changes = {}
     if {"ship_date", "delivery_date"} <= set(deliveries.columns):
         stretched = _stretched_delivery(float(shock.lead_time_multiplier))
@@ -88,6 +100,25 @@ def shock_supplier(
     return deliveries.withColumns({**changes, **tags})
 
 
+def pharmacy_impact(
+    deliveries: DataFrame, supplier_id: str | None, shock: Shock = Shock(), start: date | None = None
+) -> DataFrame:
+    """Per pharmacy with orders that the shock hits: the extra delay, lateness and backorders.
+
+    Only deliveries that have arrived can be delayed. Backorders are expected values, not draws.
+    """
+    hit = deliveries.where(_is_supplier(supplier_id) & _ordered_during(shock, start))
+    arrival = F.when(lead_time().isNotNull(), _stretched_delivery(float(shock.lead_time_multiplier)))
+    turns_late = (F.col("on_time") == 1) & (arrival > F.col("requested_delivery_date"))
+    filled = F.count_if(F.col("backorder_flag") == 0)
+    return hit.groupBy("supplier_id", "pharmacy_id").agg(
+        F.count("*").alias("n_orders_hit"),
+        F.zeroifnull(F.sum(F.datediff(arrival, "delivery_date"))).alias("extra_lead_days"),
+        F.count_if(turns_late).alias("extra_late_orders"),
+        (filled * float(shock.backorder_probability)).alias("expected_extra_backorders"),
+    )
+
+
 def compare_rankings(before: DataFrame, after: DataFrame, kpis: Sequence[str] = ()) -> DataFrame:
     """Scores and ranks side by side, with after-minus-before deltas and the new ``kpis``.
 

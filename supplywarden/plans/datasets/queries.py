@@ -8,7 +8,12 @@ from supplywarden.detectors.neighbours import NeighbourIndex, listed
 from supplywarden.detectors.scaler import Scaler
 from supplywarden.detectors.svm import OneClassSvm
 from supplywarden.distributed.joins import join_lookup
-from supplywarden.jobs.benchmark import run_benchmark_summary, run_detector_benchmark, run_pr_curves
+from supplywarden.jobs.benchmark import (
+    run_benchmark_summary,
+    run_detector_benchmark,
+    run_detector_scoring,
+    run_pr_curves,
+)
 from supplywarden.jobs.datasets import run_dataset_conversion
 from supplywarden.operators import ranking_metrics, results, samples
 from supplywarden.plans.inputs import Inputs
@@ -104,6 +109,12 @@ def approx_lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("probe_id", "dataset", "anomaly_score")
 
 
+def detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out sample's score from each detector, to see on which rows they disagree."""
+    source = Inputs(spark, data_dir).path(SAMPLES)
+    return run_detector_scoring(spark, source, scratch_path(spark, "detector-scores"))
+
+
 def detector_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three detectors' quality on a held-out split of every dataset."""
     source = Inputs(spark, data_dir).path(SAMPLES)
@@ -117,7 +128,9 @@ def pr_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples.single_feature_scores(stage(Inputs(spark, data_dir).training_rows(), "samples"))
+    # Each row is about to become one per feature, so spread the rows evenly first.
+    train = Inputs(spark, data_dir).training_rows().hint("rebalance")
+    return samples.single_feature_scores(stage(train, "samples"))
 
 
 def score_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +149,11 @@ def score_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_metrics.pr_curves(_feature_scores(spark, data_dir))
 
 
+def dataset_best_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best average precision and ROC AUC that any single feature reaches on each dataset."""
+    return results.best_metrics(score_ranking_metrics(spark, data_dir))
+
+
 def model_macro_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-feature baselines ranked by their mean quality over all datasets."""
     return results.model_macro_means(stage(score_ranking_metrics(spark, data_dir), "results"))

@@ -81,11 +81,16 @@ def stream_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_order_scoring(
     spark: SparkSession, data_dir: str, trained_before: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Every delivery scored on arrival, with flags and reasons, by a model of the early orders."""
+    """Every delivery scored on arrival, with flags and reasons.
+
+    The model learns from the orders before ``trained_before``, or from all if there are none.
+    """
     inputs = Inputs(spark, data_dir)
     models = OrderModelStore(spark, scratch_path(spark, "order-models"))
     with scratch_scope(spark):
-        publish_order_model(staged_model_inputs(spark, data_dir, DATE_ORDER), models, trained_before)
+        features = staged_model_inputs(spark, data_dir, DATE_ORDER)
+        if not publish_order_model(features, models, trained_before):
+            publish_order_model(features, models, date.max)
     hot = hot_order_ids(inputs.read(ORDERS), inputs.read(SHIPMENTS))
     scoring = LiveOrderScoring(spark, scratch_path(spark, "live-scoring"), models)
     scoring.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot).awaitTermination()

@@ -4,6 +4,7 @@ Unless a query says otherwise, the stored label serves as the anomaly flag.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,12 @@ def supplier_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.select("supplier_id", *normalised, "risk_score", "risk_rank")
 
 
+def supplier_risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each supplier ranks where it does: the points that every KPI adds to its score."""
+    ranking = risk.rank_suppliers(risk.supplier_kpis(_flagged_deliveries(spark, data_dir)))
+    return risk.risk_breakdown(ranking)
+
+
 def top_risk_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten riskiest suppliers with the rules as anomaly flag, so no model or label is needed."""
     inputs = Inputs(spark, data_dir)
@@ -88,6 +95,23 @@ def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.overview(stored)
 
 
+def distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suppliers with valid orders, to choose the target of a what-if from."""
+    return reports.distinct_suppliers(Inputs(spark, data_dir).valid_orders())
+
+
+def shock_impact_by_pharmacy(
+    spark: SparkSession,
+    data_dir: str,
+    supplier_id: str | None = None,
+    start: date | None = None,
+) -> DataFrame:
+    """Whom a disruption hurts, by default one of the supplier with the most valid orders."""
+    inputs = Inputs(spark, data_dir)
+    target = supplier_id or shocks.busiest_supplier(inputs.valid_orders())
+    return shocks.pharmacy_impact(inputs.deliveries(), target, start=start)
+
+
 def supplier_shock(spark: SparkSession, data_dir: str, supplier_id: str | None = None) -> DataFrame:
     """All delivery rows under a disruption of one supplier, by default the busiest."""
     shown = [*DELIVERY_KEY, "supplier_id", *SHIPMENT_DATES, "backorder_flag"]

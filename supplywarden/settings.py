@@ -23,9 +23,9 @@ class Setting:
 
 
 # A table stored in at most this many bytes may be broadcast, and is not searched for hot keys.
-SMALL_TABLE_BYTES = Setting("spark.supplywarden.smallTableBytes", 16 * MIB)
+SMALL_TABLE_BYTES = Setting("spark.supplywarden.smallTableBytes", 10 * MIB)
 
-# A window group or join key with more rows than this is spread over several tasks.
+# Large window groups and join keys are divided into pieces of at least about this many rows.
 CHUNK_ROWS = Setting("spark.supplywarden.chunkRows", 50_000)
 
 # Fitted models are broadcast up to this stored size, and shuffled to their rows beyond it.

@@ -29,13 +29,15 @@ class Table:
     """A named table and its schema.
 
     ``row_number`` is the column that identifies a row by its place in the feed; it is filled in
-    when a CSV export lacks it. ``optional`` columns may be missing from the files.
+    when a CSV export lacks it. ``optional`` columns may be missing from the files. ``verbatim``
+    columns are names that are never missing, so in CSV even a blank or ``NA`` is taken as written.
     """
 
     name: str
     schema: StructType
     row_number: str | None = None
     optional: tuple[str, ...] = ()
+    verbatim: tuple[str, ...] = ()
 
 
 LABEL_COLUMNS = ("anomaly_flag_gen", "anomaly_type_gen")
@@ -140,6 +142,7 @@ BENCHMARK_RESULTS = Table(
         precision_at_k=DOUBLE,
         k=LONG,
     ),
+    verbatim=("dataset", "model"),
 )
 
 

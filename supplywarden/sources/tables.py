@@ -84,10 +84,13 @@ def _read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
     text = text.withColumnsRenamed(HEADER_ALIASES)
     if table.row_number and table.row_number not in header:
         text = number_in_file_order(text, table.row_number)
-    return text.select(*map(_typed, _present_fields(table, text.columns, path)))
+    fields = _present_fields(table, text.columns, path)
+    return text.select(*(_typed(field, field.name in table.verbatim) for field in fields))
 
 
-def _typed(field: StructField) -> Column:
+def _typed(field: StructField, verbatim: bool) -> Column:
+    if verbatim:
+        return F.coalesce(field.name, F.lit("")).alias(field.name)
     text = F.when(~F.col(field.name).isin(*NULL_WORDS), F.col(field.name))
     if isinstance(field.dataType, IntegralType):
         # Spreadsheets and data frames write a whole-number column with gaps as 1.0, 2.0, ...
