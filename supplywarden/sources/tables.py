@@ -89,9 +89,10 @@ def _read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _typed(field: StructField, verbatim: bool) -> Column:
+    written = F.col(field.name).cast("string")
     if verbatim:
-        return F.coalesce(field.name, F.lit("")).alias(field.name)
-    text = F.when(~F.col(field.name).isin(*NULL_WORDS), F.col(field.name))
+        return F.coalesce(written, F.lit("")).alias(field.name)
+    text = F.when(~written.isin(*NULL_WORDS), written)
     if isinstance(field.dataType, IntegralType):
         # Spreadsheets and data frames write a whole-number column with gaps as 1.0, 2.0, ...
         text = F.regexp_replace(text, r"\.0*$", "")
