@@ -7,7 +7,7 @@ constants of the plan, so a retried task assigns the same chunks. Small groups a
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,12 +66,13 @@ class Marks:
 class Sample:
     """A thin sample of ``table``, drawn when first needed, that can mark several orderings.
 
-    It can also mark another table, as long as each of its rows stands for at least one row there.
-    Trailing order columns that it lacks are then left out of the marks.
+    For a costly table, ``draw(rate)`` can supply the sample more cheaply. Each of its rows must
+    stand for different rows of the table; trailing order columns may be null or missing.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, draw: Callable[[float], DataFrame] | None = None):
         self._table = table
+        self._draw = draw or partial(table.sample, seed=0)
         self._chunk_rows = CHUNK_ROWS.get(table.sparkSession)
         self._step = min(_SAMPLED_ROWS_PER_CHUNK, self._chunk_rows)
 
@@ -79,7 +80,7 @@ class Sample:
     def _rows(self) -> DataFrame | None:
         if is_small(self._table):
             return None
-        rows = stage(self._table.sample(self._step / self._chunk_rows, seed=0), "sample")
+        rows = stage(self._draw(self._step / self._chunk_rows), "sample")
         chunks = min(MAX_CHUNKS, _CHUNKS_PER_PARTITION * SHUFFLE_PARTITIONS.get(rows.sparkSession))
         return rows.sample(min(1.0, chunks * self._step / max(1, rows.count())), seed=1)
 

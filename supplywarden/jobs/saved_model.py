@@ -17,7 +17,6 @@ from supplywarden.operators.features import fill_gaps, gap_medians, rolling_feat
 from supplywarden.operators.keys import DELIVERY_KEY, STORED_ORDER
 from supplywarden.operators.labels import STORED_LABEL
 from supplywarden.operators.reports import select_available
-from supplywarden.operators.validation import valid_orders
 from supplywarden.sources import files
 from supplywarden.sources.commits import KeyedTable
 from supplywarden.sources.schemas import DATE, DOUBLE, INT, LONG, ORDERS, SHIPMENTS, TEXT, columns
@@ -43,7 +42,7 @@ def staged_model_inputs(
 ) -> DataFrame:
     """The model's features for all valid orders in ``input_dir``, gaps still open."""
     orders, shipments = (read_table(spark, input_dir, table) for table in (ORDERS, SHIPMENTS))
-    features = rolling_features(valid_orders(orders), shipments, lead_time_order=lead_time_order)
+    features = rolling_features(orders, shipments, lead_time_order=lead_time_order)
     needed = [*DELIVERY_KEY, "order_date", *MODEL_FEATURES, STORED_LABEL]
     return stage(select_available(features, needed), "features")
 

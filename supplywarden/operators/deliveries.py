@@ -8,6 +8,7 @@ from supplywarden.distributed.threads import run_together
 from supplywarden.distributed.windows import first_per_group
 from supplywarden.functions.columns import clamp, flag, has_text
 from supplywarden.operators.shipments import lead_time, with_parsed_dates
+from supplywarden.operators.validation import valid_orders
 
 SHIPMENT_COLUMNS = (
     "shipment_row",
@@ -36,7 +37,7 @@ def hot_order_ids(orders: DataFrame, shipments: DataFrame) -> HotOrderIds:
 def order_deliveries(
     orders: DataFrame, shipments: DataFrame, *, how: str = "left", hot: HotOrderIds | None = None
 ) -> DataFrame:
-    """One row per valid order and raw shipment with its order id, with the delivery's measures.
+    """From the raw feeds, one row per valid order and shipment with its id, with their measures.
 
     Repeats on either side multiply rows. With the default left join an unshipped order gives one
     row, which is neither on time, late nor backordered and has fill rate 0.
@@ -48,7 +49,7 @@ def order_deliveries(
         # Both sides are facts: never broadcast one, however well its files compress.
         shipped = shipped.hint("merge")
     joined = salted_join(
-        JoinSide(orders, ["order_row"], hot_in_orders),
+        JoinSide(valid_orders(orders), ["order_row"], hot_in_orders),
         JoinSide(shipped, ["shipment_row"], hot_in_shipments),
         "order_id",
         how,

@@ -1,4 +1,4 @@
-"""From valid orders and raw shipments to the model-ready feature table."""
+"""From raw orders and shipments to the model-ready feature table."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,12 +9,14 @@ from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.quantiles import exact_quantiles
 from supplywarden.operators.deliveries import hot_order_ids, order_deliveries
 from supplywarden.operators.keys import STORED_ORDER
+from supplywarden.operators.reports import select_available
 from supplywarden.operators.rolling import (
     DEMAND_STATISTICS,
     LEAD_TIME_STATISTICS,
     with_demand_features,
     with_lead_time_features,
 )
+from supplywarden.operators.validation import valid_orders
 from supplywarden.sources.scratch import stage
 
 # The features that can be missing, for lack of a shipment or of history.
@@ -22,16 +24,24 @@ GAP_COLUMNS = ("lead_time", *DEMAND_STATISTICS, *LEAD_TIME_STATISTICS)
 
 
 def sampled_deliveries(orders: DataFrame, shipments: DataFrame) -> tuple[DataFrame, Sample]:
-    """The delivery rows, with a sample for cutting their long series into chunks.
+    """The delivery rows of the valid orders, with a sample for cutting long series into chunks.
 
-    Every order gives at least one delivery row, so the orders are sampled and the join runs only
-    once. They stand in poorly only if one order id draws a flood of shipments.
+    Every valid order gives at least one row, so sampling the raw orders spares a second validation
+    and join. Only where one order id draws a flood of shipments are the joined rows sampled.
     """
-    hot = hot_order_ids(orders, shipments)
-    deliveries = order_deliveries(orders, shipments, hot=hot)
-    outline = deliveries if hot[1] else orders
-    sort_columns = [name for name in ("supplier_id", *STORED_ORDER) if name in outline.columns]
-    return deliveries, Sample(outline.select(*sort_columns))
+    hot_in_orders, hot_in_shipments = hot_order_ids(orders, shipments)
+    deliveries = order_deliveries(orders, shipments, hot=(hot_in_orders, hot_in_shipments))
+    positions = ["supplier_id", *STORED_ORDER]
+
+    def draw(rate: float) -> DataFrame:
+        rows = valid_orders(orders.sample(rate, seed=0))
+        if hot_in_shipments:
+            flooded = F.col("order_id").isin(*hot_in_shipments.values)
+            flood = deliveries.where(flooded).sample(rate, seed=0).select(*positions)
+            rows = rows.where(~flooded).unionByName(flood, allowMissingColumns=True)
+        return select_available(rows, positions)
+
+    return deliveries, Sample(deliveries, draw)
 
 
 def rolling_features(

@@ -11,7 +11,7 @@ from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, ORDER_IDS, STO
 from supplywarden.operators.labels import STORED_LABEL, stored_label
 from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
-from supplywarden.sources.schemas import PHARMACIES, PRODUCTS, SHIPMENTS, SUPPLIERS
+from supplywarden.sources.schemas import ORDERS, PHARMACIES, PRODUCTS, SHIPMENTS, SUPPLIERS
 from supplywarden.sources.scratch import scratch_path
 
 FEATURE_TABLE = (
@@ -34,7 +34,7 @@ FEATURE_TABLE = (
 def rolling_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's quantity against its pharmacy's recent orders of the product."""
     inputs = Inputs(spark, data_dir)
-    deliveries, sample = sampled_deliveries(inputs.valid_orders(), inputs.read(SHIPMENTS))
+    deliveries, sample = sampled_deliveries(inputs.read(ORDERS), inputs.read(SHIPMENTS))
     features = rolling.with_demand_features(deliveries, sample=sample)
     return features.select(*DELIVERY_KEY, *rolling.DEMAND_FEATURES)
 
@@ -42,7 +42,7 @@ def rolling_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_lead_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's lead time against its supplier's neighbouring ones in stored order."""
     inputs = Inputs(spark, data_dir)
-    deliveries, sample = sampled_deliveries(inputs.valid_orders(), inputs.read(SHIPMENTS))
+    deliveries, sample = sampled_deliveries(inputs.read(ORDERS), inputs.read(SHIPMENTS))
     features = rolling.with_lead_time_features(deliveries, sample=sample)
     return features.select(*DELIVERY_KEY, *rolling.LEAD_TIME_FEATURES)
 
@@ -50,7 +50,7 @@ def rolling_lead_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_time_features_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lead time against its supplier's latest 30 orders, so that the future has no say."""
     inputs = Inputs(spark, data_dir)
-    deliveries, sample = sampled_deliveries(inputs.valid_orders(), inputs.read(SHIPMENTS))
+    deliveries, sample = sampled_deliveries(inputs.read(ORDERS), inputs.read(SHIPMENTS))
     features = rolling.with_lead_time_features(
         deliveries, order=DATE_ORDER, sample=sample, count_as="n_values"
     )

@@ -46,11 +46,11 @@ class Inputs:
 
     def deliveries(self) -> DataFrame:
         """Valid orders with their shipments."""
-        return order_deliveries(self.valid_orders(), self.read(SHIPMENTS))
+        return order_deliveries(self.read(ORDERS), self.read(SHIPMENTS))
 
     def rolling_features(self) -> DataFrame:
         """Deliveries with rolling features, gaps still open."""
-        return rolling_features(self.valid_orders(), self.read(SHIPMENTS))
+        return rolling_features(self.read(ORDERS), self.read(SHIPMENTS))
 
     def rule_flagged(self) -> DataFrame:
         """Deliveries with the rules' verdict, which needs no medians."""
@@ -58,7 +58,7 @@ class Inputs:
 
     def features(self, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The named columns of the gap-filled feature table."""
-        return order_features(self.valid_orders(), self.read(SHIPMENTS), columns)
+        return order_features(self.read(ORDERS), self.read(SHIPMENTS), columns)
 
     def training_rows(self) -> DataFrame:
         """The sound samples of the datasets that have two classes."""

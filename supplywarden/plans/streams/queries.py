@@ -48,7 +48,7 @@ def stream_demand_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier ranking, kept current from the shipment feed."""
     inputs = Inputs(spark, data_dir)
-    orders = flagged_by_label(inputs.valid_orders())
+    orders = flagged_by_label(inputs.read(ORDERS))
     ranking = LiveSupplierRisk(spark, scratch_path(spark, "live-risk"), orders)
     ranking.start(inputs.stream(SHIPMENTS)).awaitTermination()
     return ranking.read()

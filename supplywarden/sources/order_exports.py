@@ -14,8 +14,11 @@ from supplywarden.sources.csv_files import number_in_file_order
 from supplywarden.sources.schemas import DOUBLE, INT, ORDER_FIELDS
 from supplywarden.sources.tables import NULL_WORDS
 
-# One field and its comma, right after the previous one: quoted, or free of quotes and commas.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A field is quoted, with its own quotes doubled, or else free of quotes and commas.
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = '[^",]*+'
+_ALL_FIELDS = rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),){{{len(ORDER_FIELDS)}}}\z'
+_FIELD_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
 _PLAIN_NUMBER = {DOUBLE: r"\A-?[0-9]+(\.[0-9]+)?\z", INT: r"\A-?[0-9]+\z"}
 
@@ -34,31 +37,23 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     field holds anything but a plain number. All its fields are then null.
     """
     terminated = F.concat("line_text", F.lit(","))
-    split = lines.where("line_no != 1 AND line_text != ''").withColumn(
-        "_fields", F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD))
-    )
-    texts = split.withColumns(
-        {name: _field_text(F.get("_fields", place)) for place, name in enumerate(ORDER_FIELDS)}
-    )
-    # Splitting stops at the first broken quote, so only a sound line is used up entirely.
-    checks = [
-        F.array_join("_fields", ",") == F.col("line_text"),
-        F.size("_fields") == len(ORDER_FIELDS),
-        *(
-            F.isnull(name) | (F.col(name).rlike(pattern) & F.col(name).try_cast(kind).isNotNull())
-            for name, kind in ORDER_FIELDS.items()
-            if (pattern := _PLAIN_NUMBER.get(kind))
-        ),
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD_TEXT)), _field_value)
+    texts = {name: F.get("_fields", place) for place, name in enumerate(ORDER_FIELDS)}
+    typed = {name: text.try_cast(ORDER_FIELDS[name]) for name, text in texts.items()}
+    numbers = [
+        texts[name].isNull() | (texts[name].rlike(_PLAIN_NUMBER[kind]) & typed[name].isNotNull())
+        for name, kind in ORDER_FIELDS.items()
+        if kind in _PLAIN_NUMBER
     ]
-    sound = ~F.col("is_malformed")
     return (
-        texts.withColumn("is_malformed", ~reduce(and_, checks))
-        .withColumns({n: F.when(sound, F.col(n).try_cast(kind)) for n, kind in ORDER_FIELDS.items()})
+        lines.where("line_no != 1 AND line_text != ''")
+        .withColumn("_fields", fields)
+        .withColumn("is_malformed", ~reduce(and_, numbers, terminated.rlike(_ALL_FIELDS)))
+        .withColumn("_fields", F.expr("if(is_malformed, NULL, _fields)"))
+        .withColumns(typed)
         .drop("_fields")
     )
 
 
-def _field_text(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    return F.when(~text.isin("", *NULL_WORDS), text)
+def _field_value(text: Column) -> Column:
+    return F.when(~text.isin("", *NULL_WORDS), F.replace(text, F.lit('""'), F.lit('"')))

@@ -11,7 +11,6 @@ from supplywarden.distributed.joins import HotKeys
 from supplywarden.functions.columns import code_list, has_text
 from supplywarden.operators.deliveries import HotOrderIds, order_deliveries
 from supplywarden.operators.keys import DELIVERY_KEY
-from supplywarden.operators.validation import valid_orders
 from supplywarden.sources import files
 from supplywarden.sources.commits import CommitLog
 from supplywarden.streaming.runner import append_to_files
@@ -41,7 +40,7 @@ def matched_deliveries(
     salting.commit("first_start", lambda commit: files.write_text(spark, commit.path, chosen))
     in_orders, in_shipments = json.loads(files.read_text(spark, salting.commits()[0].path))
     kept = (HotKeys(**in_orders), HotKeys(**in_shipments))
-    return order_deliveries(valid_orders(orders), shipments, how="inner", hot=kept)
+    return order_deliveries(orders, shipments, how="inner", hot=kept)
 
 
 class DeliveryAlerts:

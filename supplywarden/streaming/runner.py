@@ -1,5 +1,6 @@
 """Sources, sinks and triggers shared by the streaming jobs."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from supplywarden.sources.schemas import Table
 from supplywarden.sources.scratch import scratch_path, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used where the session has not chosen otherwise. Tracking the row count costs a read per write.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -80,11 +87,13 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
     # A query copies the session's settings as it starts, so the session can be left as it was.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _starting:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

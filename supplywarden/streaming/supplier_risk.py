@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.operators.deliveries import order_deliveries
 from supplywarden.operators.risk import rank_suppliers
+from supplywarden.operators.validation import valid_orders
 from supplywarden.sources import files
 from supplywarden.sources.commits import AppendTable, SnapshotTable
 from supplywarden.sources.scratch import scratch_scope, stage
@@ -42,8 +43,8 @@ _KPIS = {
 class LiveSupplierRisk:
     """Publishes a complete ranking after every batch of shipments.
 
-    ``orders`` are stored valid orders with an ``anomaly_flag``, and must stay the same for the life
-    of the folder. Each counts as one unshipped row until its first shipment replaces that row.
+    ``orders`` are stored raw orders with an ``anomaly_flag``, and must stay the same for the life of
+    the folder. A valid one counts as one unshipped row until its first shipment replaces that row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
@@ -91,4 +92,6 @@ class LiveSupplierRisk:
 def _unshipped(orders: DataFrame, sign: int) -> DataFrame:
     """What adding (1) or removing (-1) the unshipped rows of ``orders`` does to the totals."""
     amounts = dict.fromkeys(_TOTALS, 0) | {"n_orders": sign, "n_flagged": f"{sign} * anomaly_flag"}
-    return orders.selectExpr("supplier_id", *(f"{value} AS {n}" for n, value in amounts.items()))
+    return valid_orders(orders).selectExpr(
+        "supplier_id", *(f"{amount} AS {name}" for name, amount in amounts.items())
+    )

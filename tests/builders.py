@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from supplywarden import settings
 from supplywarden.operators.deliveries import order_deliveries
-from supplywarden.operators.validation import valid_orders
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, Table
 
 CLUSTER_LIMITS = {
@@ -104,9 +103,7 @@ def write_table(folder: Path, table: Table, rows: Iterable) -> str:
 
 def deliveries(spark: SparkSession, orders: Iterable, shipments: Iterable) -> DataFrame:
     """The delivery rows of raw orders and shipments."""
-    return order_deliveries(
-        valid_orders(frame(spark, ORDERS, orders)), frame(spark, SHIPMENTS, shipments)
-    )
+    return order_deliveries(frame(spark, ORDERS, orders), frame(spark, SHIPMENTS, shipments))
 
 
 def training_frame(spark: SparkSession, datasets: Mapping[str, np.ndarray]) -> DataFrame:

@@ -106,7 +106,7 @@ def test_demand_monitor(spark, arrivals):
 
 
 def test_supplier_risk(spark, arrivals, inputs):
-    ranking = LiveSupplierRisk(spark, arrivals.job_dir, flagged_by_label(inputs.valid_orders()))
+    ranking = LiveSupplierRisk(spark, arrivals.job_dir, flagged_by_label(inputs.read(ORDERS)))
     arrivals.run_with_a_crash(ranking.start, SHIPMENTS)
     arrivals.assert_equals_sql(ranking.read(), "stream_supplier_risk")
 
