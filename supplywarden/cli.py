@@ -38,12 +38,16 @@ def _contamination(text: str) -> float | None:
     return None if text == "auto" else float(text)
 
 
+_STREAMS = {name.removeprefix("stream_"): job for name, job in all_queries(["streams"]).items()}
+
 _ARGUMENTS = {
     "input_dir": {"help": "folder of input tables, as <name>.parquet or <name>.csv"},
     "output_dir": {"help": "folder for the job's tables and reports"},
     "source": {"help": "file or folder to read"},
     "load_name": {"help": "name of this load; a name is merged only once"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": sorted(_STREAMS), "metavar": "job", "help": "one of: %(choices)s"},
+    "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the output tables"},
     "--contamination": {"type": _contamination, "help": "expected share of anomalies, or auto"},
     "--seed": {"type": int, "default": TrainingOptions.seed},
@@ -190,6 +194,12 @@ def pr_curves(spark: SparkSession, args: Arguments) -> DataFrame:
     return curves.where("point_no = 0").select("dataset", "model", "pr_auc", "baseline")
 
 
+@_command("job", "input_dir", "output_dir", "--every")
+def stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a streaming job on the files that have arrived since it last ran."""
+    return _STREAMS[args.job](spark, args.input_dir, args.output_dir, args.every)
+
+
 @_command("name", "input_dir", "--output-dir", "--format")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries on a folder of tables."""

@@ -38,8 +38,8 @@ class AlertingForest:
         quantiles = quantile_of_counts(
             join_lookup(counts, wanted, ["dataset"], ["value"]), ["dataset"]
         )
-        thresholds = settings.join(quantiles, "dataset")
-        return cls(forest, stage(thresholds.withColumnRenamed("quantile", "threshold_train"), "cuts"))
+        cuts = quantiles.withColumnRenamed("quantile", "threshold_train")
+        return cls(forest, stage(settings.join(cuts, "dataset"), "thresholds"))
 
     def flag(self, probes: DataFrame) -> DataFrame:
         """One row per probe. One that cannot be scored has ``is_scored`` false and null results."""

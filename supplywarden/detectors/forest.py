@@ -63,12 +63,13 @@ class IsolationForest:
             .select("dataset", "first_tree", "draw", "features")
         )
         scalings = scaler.stats.select("dataset", groves.alias("first_tree"), "means", "scales")
-        left, right = (for_heavy_groups(side, "dataset", "first_tree") for side in (pools, scalings))
+        grove = ("dataset", "first_tree")
+        paired = for_heavy_groups(pools, *grove).cogroup(for_heavy_groups(scalings, *grove))
 
         def grow(pool: pa.Table, scaling: pa.Table) -> pa.Table:
             return _grow_grove(pool, scaling, n_trees, seed)
 
-        return cls(scaler, stage(left.cogroup(right).applyInArrow(grow, _TREE), "forest"))
+        return cls(scaler, stage(paired.applyInArrow(grow, _TREE), "forest"))
 
     def nodes(self) -> DataFrame:
         """One row per node. The root is node 1, and node i has the children 2i and 2i + 1.
@@ -106,7 +107,7 @@ def _standardised(rows: pa.Table, scaling: pa.Table) -> np.ndarray:
 
 def _grow_grove(pool: pa.Table, scaling: pa.Table, n_trees: int, seed: int) -> pa.Table:
     first_tree = scaling["first_tree"][0].as_py()
-    tree_ids = np.arange(first_tree, min(first_tree + _TREES_PER_GROVE, n_trees + 1), dtype=np.int32)
+    tree_ids = np.arange(first_tree, n_trees + 1, dtype=np.int32)[:_TREES_PER_GROVE]
     random = np.random.default_rng([seed % 2**64, first_tree])
     # Sorting makes the trees independent of the order in which the shuffle delivered the pool.
     points = _standardised(pool.sort_by("draw"), scaling)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import join_lookup
@@ -25,13 +25,13 @@ class Scaler:
     def fit(cls, train: DataFrame) -> "Scaler":
         """Measure training rows, which also carry a 0/1 ``label``, in one pass."""
         cells = train.select("dataset", "label", F.posexplode("features").alias("position", "x"))
-        varies = F.min("x") < F.max("x")
+        varies = (F.min("x") < F.max("x")) & (F.stddev_pop("x") > 0)
         per_feature = cells.groupBy("dataset", "position").agg(
             F.count("*").alias("n_rows"),
             F.sum("label").alias("n_anomalies"),
             varies.alias("varies"),
             F.when(varies, F.avg("x")).otherwise(F.min("x")).alias("mean"),
-            F.when(varies & (F.stddev_pop("x") > 0), F.stddev_pop("x")).otherwise(1.0).alias("scale"),
+            F.when(varies, F.stddev_pop("x")).otherwise(1.0).alias("scale"),
         )
         in_order = F.sort_array(F.collect_list(F.struct("position", "mean", "scale")))
         stats = per_feature.groupBy("dataset").agg(

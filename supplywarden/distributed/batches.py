@@ -5,9 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bounds the rounding error of a squared distance from a matrix product, relative to both norms.
-DISTANCE_SLACK = 1e-12
-
 
 def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix with one row each."""

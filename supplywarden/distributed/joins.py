@@ -94,14 +94,23 @@ def salted_join(left: JoinSide, right: JoinSide, on: str, how: str = "inner") ->
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "inner",
+    *,
+    many_rows_per_key: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: by broadcast if it is small, else salted.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. With ``many_rows_per_key`` the lookup is
+    a small part of every partition, so it is hashed and the rows need no sorting.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if many_rows_per_key:
+        lookup = lookup.hint("shuffle_hash")
     key = F.xxhash64(*on)
     hot = find_hot_keys(rows, key)
     if not hot:

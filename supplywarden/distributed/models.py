@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from supplywarden.distributed.batches import groups_of
+from supplywarden.distributed.batches import groups_of, row_blocks
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.settings import CHUNK_ROWS, MODEL_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from supplywarden.sources.scratch import input_bytes, stage
@@ -27,15 +27,17 @@ def map_with_models(
     row_id: Sequence[str],
     load: Loader,
     schema: StructType,
+    batch_rows: int | None = None,
 ) -> DataFrame:
-    """Transform batches of ``rows`` with the model of their ``key``.
+    """Transform ``rows`` with the model of their ``key``, up to about ``batch_rows`` at a time.
 
     While the stored ``models`` fit the broadcast limit, the rows are not shuffled at all. Beyond
     it each model goes only to its own rows, through :func:`map_in_shards`.
     """
     spark = rows.sparkSession
+    batch_rows = batch_rows or CHUNK_ROWS.get(spark)
     if input_bytes(models) > MODEL_BROADCAST_BYTES.get(spark):
-        shards = rows.groupBy(key).agg(F.ceil(F.count("*") / CHUNK_ROWS.get(spark)).alias("shards"))
+        shards = rows.groupBy(key).agg(F.ceil(F.count("*") / batch_rows).alias("shards"))
         return map_in_shards(rows, models, key, row_id, load, schema, shards)
 
     stored = models.toArrow()
@@ -47,7 +49,8 @@ def map_with_models(
         model_of = lru_cache(_MODELS_KEPT_LOADED)(lambda k: load(by_key.value.get(k, no_model)))
         for batch in batches:
             for value, part in groups_of(pa.Table.from_batches([batch]), key):
-                yield from _conform(model_of(value)(part), output).to_batches()
+                for block in row_blocks(part.num_rows, batch_rows):
+                    yield from _conform(model_of(value)(part[block]), output).to_batches()
 
     return rows.mapInArrow(transform, schema)
 

@@ -42,7 +42,7 @@ def with_trailing_window(
     return (
         marks.count_passed(rows, "_passed")
         .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-        .withColumns(dict(columns(Window.partitionBy("_chunk", *keys).orderBy(*order))))
+        .withColumns(dict(columns(Window.partitionBy(*keys, "_chunk").orderBy(*order))))
         .where(F.col("_chunk") == own_chunk)
         .drop("_passed", "_chunk")
     )
@@ -76,7 +76,7 @@ def with_running_totals(
         .select(piece, F.struct(*named(earlier)).alias("_carried"))
         .where(F.col("_carried")[next(iter(amounts))].isNotNull())
     )
-    within = totals(Window.partitionBy("_chunk", *keys).orderBy(*order), 0, amounts)
+    within = totals(Window.partitionBy(*keys, "_chunk").orderBy(*order), 0, amounts)
     return (
         chunked.withColumns(within)
         .select("*", piece)

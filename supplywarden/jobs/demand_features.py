@@ -13,7 +13,7 @@ _INPUTS = (*SERIES, *_ORDER, "order_qty")
 
 
 class DemandFeatureTable:
-    """The demand features of every valid order, with the load that last wrote each: ``load_name``."""
+    """The demand features of every valid order, with the ``load_name`` that last wrote each."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["order_row"])
@@ -35,7 +35,7 @@ class DemandFeatureTable:
             if self._table.commits():
                 stored = self._table.read(matching=orders.select(*SERIES))
                 known = stored.select(*_INPUTS, F.lit(False).alias("is_new"))
-                unseen = rows.join(known, "order_row", "left_anti")
+                unseen = rows.join(known, "order_row", "anti")
                 rows = stage_unless_small(known.unionByName(unseen), "touched-series")
             features = with_demand_features(rows, order=_ORDER, also={"affected": F.max("is_new")})
             changed = features.where("affected").drop("is_new", "affected")

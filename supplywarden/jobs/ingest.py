@@ -30,21 +30,23 @@ class OrderIngest:
         malformed = F.col("is_malformed")
         with scratch_scope(spark):
             parsed = parse_order_lines(lines)
-            parsed = stage(parsed.withColumn("line_text", F.when(malformed, F.col("line_text"))), "lines")
+            text_if_needed = F.when(malformed, F.col("line_text"))
+            parsed = stage(parsed.withColumn("line_text", text_if_needed), "lines")
             sound = parsed.where(~malformed).drop("line_text", "is_malformed")
+            set_aside = parsed.where(malformed).select(*lines.columns)
             run_together(
                 spark,
                 lambda: _append_new_files(self.orders, sound),
-                lambda: _append_new_files(self.quarantine, parsed.where(malformed).select(*lines.columns)),
+                lambda: _append_new_files(self.quarantine, set_aside),
             )
 
 
 def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
-    loads = len(table.commits())
+    loads, new_rows = len(table.commits()), rows
     if loads:
         loaded = stage(table.read().select("file_name").distinct(), "loaded-files")
-        rows = join_lookup(rows, loaded, ["file_name"], ["line_no"], "left_anti").select(*rows.columns)
-    table.append(f"load-{loads}", rows)
+        new_rows = join_lookup(rows, loaded, ["file_name"], ["line_no"], "anti")
+    table.append(f"load-{loads}", new_rows.select(*rows.columns))
 
 
 class ShipmentIngest:
@@ -71,9 +73,8 @@ class ShipmentIngest:
     def backfill(self, shipments: DataFrame) -> None:
         """Merge a finished history in one load per calendar month of arrival."""
         month = F.date_format("received_at", "yyyy-MM").alias("month")
-        spans = shipments.groupBy(month).agg(F.min("received_at"), F.max("received_at"))
-        months = spans.select(*(F.col(f"`{name}`").cast("string") for name in spans.columns))
-        for name, first, last in sorted(months.collect()):
+        span = (end("received_at").cast("string") for end in (F.min, F.max))
+        for name, first, last in sorted(shipments.groupBy(month).agg(*span).collect()):
             self.merge(name, shipments.where(F.col("received_at").between(first, last)))
         if not self.current.commits():
             self.merge("empty", shipments)

@@ -57,7 +57,8 @@ def run_supplier_risk(
         shocked = shock_supplier(scored.where(is_target), target, shock, seed)
         after = kpis.where(~is_target).unionByName(supplier_kpis(shocked, anomaly_flag))
         comparison = compare_rankings(ranking, rank_suppliers(after, weights), _SHOCKED_KPIS)
-        marked = comparison.select("supplier_id", is_target.alias("is_shocked"), *comparison.columns[1:])
+        figures = comparison.drop("supplier_id").columns
+        marked = comparison.select("supplier_id", is_target.alias("is_shocked"), *figures)
         return marked.orderBy(F.desc("risk_score_delta"), "supplier_id")
 
     return RiskResult(ranking, target, outputs.save("scenario_before_after", compare))

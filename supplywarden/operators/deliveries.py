@@ -9,6 +9,7 @@ from supplywarden.distributed.windows import first_per_group
 from supplywarden.functions.columns import clamp, flag, has_text
 from supplywarden.operators.shipments import lead_time, with_parsed_dates
 from supplywarden.operators.validation import valid_orders
+from supplywarden.sources.scratch import is_small
 
 SHIPMENT_COLUMNS = (
     "shipment_row",
@@ -21,6 +22,7 @@ SHIPMENT_COLUMNS = (
 )
 
 HotOrderIds = tuple[HotKeys, HotKeys]
+NO_HOT_IDS = (HotKeys(), HotKeys())
 
 
 def hot_order_ids(orders: DataFrame, shipments: DataFrame) -> HotOrderIds:
@@ -42,12 +44,17 @@ def order_deliveries(
     Repeats on either side multiply rows. With the default left join an unshipped order gives one
     row, which is neither on time, late nor backordered and has fill rate 0.
     """
-    hot_in_orders, hot_in_shipments = hot or hot_order_ids(orders, shipments)
     shipped = with_parsed_dates(shipments.where(has_text("order_id")))
     shipped = shipped.select("order_id", *SHIPMENT_COLUMNS)
-    if not shipped.isStreaming:
-        # Both sides are facts: never broadcast one, however well its files compress.
+    if shipments.isStreaming:
+        hot_in_orders, hot_in_shipments = hot or NO_HOT_IDS
+    elif is_small(shipments) and not is_small(orders):
+        shipped = F.broadcast(shipped)
+        hot_in_orders, hot_in_shipments = NO_HOT_IDS
+    else:
+        # Two facts of like size are shuffled, however well their files happen to compress.
         shipped = shipped.hint("merge")
+        hot_in_orders, hot_in_shipments = hot or hot_order_ids(orders, shipments)
     joined = salted_join(
         JoinSide(valid_orders(orders), ["order_row"], hot_in_orders),
         JoinSide(shipped, ["shipment_row"], hot_in_shipments),
@@ -82,7 +89,7 @@ def quantity_measures() -> dict[str, Column]:
 
 
 def order_fulfilment(orders: DataFrame, current_shipments: DataFrame) -> DataFrame:
-    """Judge each order id once: its latest valid row against all its current shipments together.
+    """Rate each order id once: its latest valid row against all its current shipments together.
 
     Unlike :func:`order_deliveries`, this does not take each part of a split delivery for a
     backorder. ``current_shipments`` holds one row per shipment, with parsed dates.

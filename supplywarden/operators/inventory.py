@@ -79,6 +79,7 @@ def roll_forward(movements: DataFrame, opening: DataFrame) -> DataFrame:
 
 def current_balances(daily: DataFrame, opening: DataFrame) -> DataFrame:
     """Per series of :func:`daily_movements`: its last day's stock and its stockout days so far."""
+    days_out = F.expr("if(ending_inventory = 0, datediff(held_until, stock_date) + 1, 0)")
     return (
         _balances(daily, opening)
         .groupBy(*SERIES)
@@ -86,9 +87,7 @@ def current_balances(daily: DataFrame, opening: DataFrame) -> DataFrame:
             F.max("stock_date").alias("stock_date"),
             F.max_by("ending_inventory", "stock_date").alias("ending_inventory"),
             F.expr("int(max_by(ending_inventory, stock_date) = 0)").alias("stockout_flag"),
-            F.sum(F.expr("if(ending_inventory = 0, datediff(held_until, stock_date) + 1, 0)")).alias(
-                "n_stockout_days"
-            ),
+            F.sum(days_out).alias("n_stockout_days"),
             F.sum("n_movements").alias("n_movements"),
         )
     )
@@ -97,7 +96,8 @@ def current_balances(daily: DataFrame, opening: DataFrame) -> DataFrame:
 def stockout_episodes(inventory: DataFrame) -> DataFrame:
     """Each unbroken run of stockout days in :func:`roll_forward`, with the sales it lost."""
     # The days of one run share the number of in-stock days before them.
-    run = F.sum(1 - F.col("stockout_flag")).over(_by_day().rowsBetween(Window.unboundedPreceding, 0))
+    so_far = _by_day().rowsBetween(Window.unboundedPreceding, 0)
+    run = F.sum(1 - F.col("stockout_flag")).over(so_far)
     is_last_day = F.lead("stock_date").over(_by_day()).isNull()
     return (
         inventory.withColumns({"run": run, "is_last_day": is_last_day})

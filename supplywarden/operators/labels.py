@@ -36,8 +36,8 @@ def with_weak_labels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         F.max(lead_time()).alias("_longest_lead"),
         F.min("delivered_qty").alias("_least_delivered"),
     )
-    judged = stage(join_lookup(orders, evidence, ["order_id"], ["order_row"], "left"), "evidence")
-    cutoffs = {name: F.lit(value).cast("double") for name, value in _cutoffs(judged, shipped).items()}
+    matched = stage(join_lookup(orders, evidence, ["order_id"], ["order_row"], "left"), "evidence")
+    cutoffs = _cutoffs(matched, shipped)
 
     quantity = nan_to_null("order_qty")
     weak_type = (
@@ -48,16 +48,16 @@ def with_weak_labels(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         .otherwise("")
     )
     labels = {"weak_flag": flag(weak_type != ""), "weak_type": weak_type, **cutoffs}
-    return judged.withColumns(labels).select(*orders.columns, *labels)
+    return matched.withColumns(labels).select(*orders.columns, *labels)
 
 
-def _cutoffs(judged: DataFrame, shipped: DataFrame) -> dict[str, float | None]:
-    quantities = judged.select(
+def _cutoffs(matched: DataFrame, shipped: DataFrame) -> dict[str, Column]:
+    quantities = matched.select(
         F.lit("qty_cutoff").alias("name"),
         nan_to_null("order_qty").alias("value"),
         F.coalesce("_shipments", F.lit(1)).alias("pairs"),
     )
-    partners = judged.groupBy("order_id").agg(F.count("*").alias("pairs"))
+    partners = matched.groupBy("order_id").agg(F.count("*").alias("pairs"))
     lead_times = join_lookup(shipped, partners, ["order_id"], ["shipment_row"]).select(
         F.lit("lead_cutoff").alias("name"), lead_time().cast("double").alias("value"), "pairs"
     )
@@ -68,7 +68,7 @@ def _cutoffs(judged: DataFrame, shipped: DataFrame) -> dict[str, float | None]:
         .agg(F.sum("pairs").alias("n"), F.lit(CUTOFF_QUANTILE).alias("probability"))
     )
     found = dict(quantile_of_counts(counts, ["name"]).collect())
-    return {name: found.get(name) for name in ("qty_cutoff", "lead_cutoff")}
+    return {name: F.lit(found.get(name)).cast("double") for name in ("qty_cutoff", "lead_cutoff")}
 
 
 def with_thinned_labels(

@@ -74,7 +74,7 @@ def label_samples(samples: DataFrame) -> DataFrame:
 
 
 def training_rows(samples: DataFrame) -> DataFrame:
-    """The 'OK' rows of :func:`label_samples`: ``dataset``, ``sample_id``, ``features``, ``label``."""
+    """The 'OK' rows of :func:`label_samples`, in the shape that the detectors take."""
     ok = label_samples(samples).where("status = 'OK'")
     return ok.select("dataset", "sample_id", "features", "label")
 
@@ -105,7 +105,7 @@ def feature_profiles(samples: DataFrame) -> DataFrame:
 
 
 def single_feature_scores(train: DataFrame) -> DataFrame:
-    """Each raw feature as a baseline detector: ``model`` 'x1', 'x2', ... with its value as score."""
+    """Each raw feature as a baseline detector, 'x1', 'x2' and so on, with its value as score."""
     cells = train.select("*", F.posexplode("features").alias("position", "score"))
     return cells.selectExpr(
         "dataset", "concat('x', position + 1) AS model", "sample_id", "label", "score"

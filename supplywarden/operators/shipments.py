@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import join_lookup
-from supplywarden.functions.columns import code_list, has_text
+from supplywarden.functions.columns import CODE_SEPARATOR, code_list, has_text
 from supplywarden.functions.dates import iso_date
 from supplywarden.sources.scratch import stage_unless_small
 
@@ -46,15 +46,14 @@ def audit_shipments(shipments: DataFrame, orders: DataFrame, *, strict: bool = F
         .agg((F.count("*") > 1).alias("is_repeated"))
         .where("is_repeated")
     )
-    known_orders = (
-        orders.where(has_text("order_id")).select("order_id").distinct()
-    ).withColumn("has_order", F.lit(True))
+    order_ids = orders.where(has_text("order_id")).select("order_id").distinct()
+    known_orders = order_ids.withColumn("has_order", F.lit(True))
     repeated_ids = stage_unless_small(repeated_ids, "repeated-ids")
     checked = join_lookup(checked, repeated_ids, ["shipment_id"], ["shipment_row"], "left")
     checked = join_lookup(checked, known_orders, ["order_id"], ["shipment_row"], "left")
 
-    id_problems = code_list({"NO_ORDER": F.isnull("has_order"), "REPEATED_ID": F.col("is_repeated")})
-    problems = F.btrim(F.concat_ws("|", "date_problems", id_problems), F.lit("|"))
+    bad_ids = code_list({"NO_ORDER": F.isnull("has_order"), "REPEATED_ID": F.col("is_repeated")})
+    problems = F.btrim(F.concat_ws(CODE_SEPARATOR, "date_problems", bad_ids), F.lit(CODE_SEPARATOR))
     return checked.select(*ids, problems.alias("problems")).where(has_text("problems"))
 
 

@@ -86,7 +86,7 @@ def shock_supplier(
     hit = _is_supplier(supplier_id) & _ordered_during(shock, start)
     changes = {}
     if {"ship_date", "delivery_date"} <= set(deliveries.columns):
-        stretched = _stretched_delivery(float(shock.lead_time_multiplier))
+        stretched = _stretched_delivery(shock.lead_time_multiplier)
         changes["delivery_date"] = F.when(hit, stretched).otherwise(F.col("delivery_date"))
     if "backorder_flag" in deliveries.columns:
         row_id = [name for name in DELIVERY_KEY if name in deliveries.columns]
@@ -101,14 +101,17 @@ def shock_supplier(
 
 
 def pharmacy_impact(
-    deliveries: DataFrame, supplier_id: str | None, shock: Shock = Shock(), start: date | None = None
+    deliveries: DataFrame,
+    supplier_id: str | None,
+    shock: Shock = Shock(),
+    start: date | None = None,
 ) -> DataFrame:
     """Per pharmacy with orders that the shock hits: the extra delay, lateness and backorders.
 
     Only deliveries that have arrived can be delayed. Backorders are expected values, not draws.
     """
     hit = deliveries.where(_is_supplier(supplier_id) & _ordered_during(shock, start))
-    arrival = F.when(lead_time().isNotNull(), _stretched_delivery(float(shock.lead_time_multiplier)))
+    arrival = F.when(lead_time().isNotNull(), _stretched_delivery(shock.lead_time_multiplier))
     turns_late = (F.col("on_time") == 1) & (arrival > F.col("requested_delivery_date"))
     filled = F.count_if(F.col("backorder_flag") == 0)
     return hit.groupBy("supplier_id", "pharmacy_id").agg(
@@ -152,7 +155,7 @@ def _stretched_kpis(deliveries: DataFrame, hit: Column, multipliers: Sequence[fl
 def expected_shock(
     deliveries: DataFrame, supplier_id: str | None, shock: Shock = Shock()
 ) -> DataFrame:
-    """:func:`compare_rankings` for one shock, with the expected backorder rate in place of draws."""
+    """:func:`compare_rankings` for one shock, with the expected backorder rate and no draws."""
     hit = _is_supplier(supplier_id)
     kpis = _stretched_kpis(deliveries, hit, [shock.lead_time_multiplier])
     base = kpis.where("multiplier IS NULL")

@@ -70,7 +70,7 @@ def with_split(
 
 
 def _last_buckets(tickets: DataFrame, by: Sequence[str], test_share: float) -> DataFrame:
-    """Per class: its sizes, the bucket of its last test row, and the rows ``before`` that bucket."""
+    """Per class: its sizes, the bucket of its last test row, and the rows ``before`` it."""
     group = Window.partitionBy(*by)
     stratum = Window.partitionBy(*by, "label")
     # Decimals keep both the ceiling and the half-up share exact at any row count.

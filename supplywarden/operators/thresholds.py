@@ -55,7 +55,7 @@ class Threshold:
 def contamination_sweep(
     scored: DataFrame, score: str, label: Column, permilles: Sequence[int]
 ) -> DataFrame:
-    """The threshold, and its flag metrics on the test split, at each contamination in ``permilles``."""
+    """The threshold and its flag metrics on the test split, at each of several contaminations."""
     targets = [(score, 1 - permille / 1000) for permille in permilles]
     found = exact_quantiles(scored.where(is_train()), targets)
     thresholds = {str(p): F.lit(t).cast("double") for p, t in zip(permilles, found, strict=True)}

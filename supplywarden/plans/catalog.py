@@ -1,19 +1,19 @@
 """Looking queries up by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 AREAS = ("orders", "features", "scoring", "suppliers", "datasets", "inventory", "streams")
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of every area's ``queries`` module."""
-    modules = [import_module(f"{__package__}.{area}.queries") for area in AREAS]
+def all_queries(areas: Sequence[str] = AREAS) -> dict[str, Query]:
+    """The public functions of each area's ``queries`` module."""
+    modules = [import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: function
         for module in modules

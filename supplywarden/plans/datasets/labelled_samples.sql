@@ -21,7 +21,8 @@ WITH widths AS (
 SELECT
     sample_id,
     dataset,
-    CASE WHEN coding IS NULL THEN 'BAD_ROW' WHEN low IS NULL THEN 'NOT_BINARY' ELSE 'OK' END AS status,
+    CASE WHEN coding IS NULL THEN 'BAD_ROW' WHEN low IS NULL THEN 'NOT_BINARY' ELSE 'OK' END
+        AS status,
     (coding = CASE WHEN low = -1 AND high = 1 THEN low ELSE high END)::INT AS label
 FROM judged
 LEFT JOIN pairs USING (dataset)

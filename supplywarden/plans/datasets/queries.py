@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplywarden.detectors import lof
 from supplywarden.detectors.forest import IsolationForest
-from supplywarden.detectors.neighbours import NeighbourIndex, listed
+from supplywarden.detectors.neighbours import NeighbourIndex, listed, with_neighbour_columns
 from supplywarden.detectors.scaler import Scaler
 from supplywarden.detectors.svm import OneClassSvm
-from supplywarden.distributed.joins import join_lookup
 from supplywarden.jobs.benchmark import (
     run_benchmark_summary,
     run_detector_benchmark,
@@ -86,8 +85,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     train, probes = _standardised(spark, data_dir)
     found = stage(NeighbourIndex.build(train).search(probes, _PROBE), "neighbours")
     labels = stage(train.drop("features"), "labels")
-    labelled = join_lookup(listed(found), labels, ["dataset", "sample_id"], _PROBE)
-    return labelled.select(*_NEIGHBOUR, "label")
+    return with_neighbour_columns(listed(found), labels, "probe_id").select(*_NEIGHBOUR, "label")
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +97,12 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new reading's local outlier factor among its dataset's training rows."""
-    scores = lof.lof_scores(*_standardised(spark, data_dir), "probe_id")
-    return scores.select("probe_id", "dataset", "anomaly_score")
+    return lof.lof_scores(*_standardised(spark, data_dir), "probe_id")
 
 
 def approx_lof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new reading's local outlier factor, estimated from approximate neighbours."""
-    scores = lof.lof_scores(*_standardised(spark, data_dir), "probe_id", exact=False)
-    return scores.select("probe_id", "dataset", "anomaly_score")
+    return lof.lof_scores(*_standardised(spark, data_dir), "probe_id", exact=False)
 
 
 def detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:

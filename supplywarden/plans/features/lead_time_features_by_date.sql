@@ -9,4 +9,6 @@ SELECT
     CASE WHEN n_values >= 15 THEN quantile_cont(lead_time::DOUBLE, 0.995) OVER w END AS lt_q995,
     coalesce(n_values >= 15 AND lead_time = max(lead_time) OVER w, false)::INT AS late_flag_rule
 FROM delivery_rows
-WINDOW w AS (PARTITION BY supplier_id ORDER BY order_date, order_row, shipment_row ROWS 29 PRECEDING)
+WINDOW w AS (
+    PARTITION BY supplier_id ORDER BY order_date, order_row, shipment_row ROWS 29 PRECEDING
+)

@@ -10,6 +10,7 @@ SELECT
     true_positives / greatest(n_rows, 1) AS flag_overlap
 FROM flagged_deliveries
 UNPIVOT (flag FOR flag_name IN (
-    anomaly_flag_rule, cold_chain_breach, damage_flag, backorder_flag, qty_spike_flag, late_flag_rule
+    anomaly_flag_rule,
+    cold_chain_breach, damage_flag, backorder_flag, qty_spike_flag, late_flag_rule
 ))
 GROUP BY flag_name

@@ -7,7 +7,8 @@ WITH daily AS (
     SELECT
         pharmacy_id,
         product_id,
-        unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+        unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+            AS order_date
     FROM daily
     GROUP BY pharmacy_id, product_id
 )

@@ -1,7 +1,9 @@
 -- Walks the calendar day by day, from a made-up eve on which each series has its opening stock.
 -- uses: daily_movements
 WITH RECURSIVE openings AS (
-    SELECT pharmacy_id, product_id, max(opening_inventory) AS counted FROM stock_opening GROUP BY ALL
+    SELECT pharmacy_id, product_id, max(opening_inventory) AS counted
+    FROM stock_opening
+    GROUP BY ALL
 ), walk AS (
     SELECT
         pharmacy_id, product_id, min(stock_date) - 1 AS stock_date,

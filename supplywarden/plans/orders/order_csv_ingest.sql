@@ -18,8 +18,10 @@ WITH split AS (
         CASE WHEN has_twelve_fields
             AND coalesce(regexp_full_match(v[6], '-?\d+(\.\d+)?'), true)
             AND coalesce(regexp_full_match(v[7], '-?\d+(\.\d+)?'), true)
-            AND (v[10] IS NULL OR regexp_full_match(v[10], '-?\d+') AND try_cast(v[10] AS INT) NOTNULL)
-            AND (v[11] IS NULL OR regexp_full_match(v[11], '-?\d+') AND try_cast(v[11] AS INT) NOTNULL)
+            AND (v[10] IS NULL
+                OR regexp_full_match(v[10], '-?\d+') AND try_cast(v[10] AS INT) IS NOT NULL)
+            AND (v[11] IS NULL
+                OR regexp_full_match(v[11], '-?\d+') AND try_cast(v[11] AS INT) IS NOT NULL)
             THEN v END AS f
     FROM cleaned
 )

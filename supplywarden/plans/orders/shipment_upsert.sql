@@ -5,4 +5,5 @@ SELECT
     count(*) OVER (PARTITION BY shipment_id) AS n_versions
 FROM dated_shipments
 WHERE shipment_id <> ''
-QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC, shipment_row DESC) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC, shipment_row DESC) = 1

@@ -8,7 +8,8 @@ WITH scored AS (
     FROM valid_orders
 ), learned AS (
     SELECT
-        CASE WHEN count(*) > 0 THEN least(greatest(avg(label), 0.001), 0.5) END AS contamination_used,
+        CASE WHEN count(*) > 0 THEN least(greatest(avg(label), 0.001), 0.5) END
+            AS contamination_used,
         list(score ORDER BY score) AS scores,
         (count(*) - 1) * (1 - contamination_used) AS place
     FROM scored
@@ -17,7 +18,8 @@ WITH scored AS (
     SELECT
         contamination_used,
         scores[floor(place)::BIGINT + 1] AS below,
-        below + (scores[ceil(place)::BIGINT + 1] - below) * (place - floor(place)) AS threshold_train
+        below + (scores[ceil(place)::BIGINT + 1] - below) * (place - floor(place))
+            AS threshold_train
     FROM learned
 )
 SELECT

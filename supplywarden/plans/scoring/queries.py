@@ -33,9 +33,8 @@ _VERDICT = (
 def order_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw orders taken through validation and features to model and rule flags with reasons."""
     result = run_order_scoring(data_dir, OutputFolder(spark, scratch_path(spark, "scoring")))
-    return result.scored.select(
-        *DELIVERY_KEY, "order_id", "supplier_id", *_VERDICT, "anomaly_flag_rule", "reason_codes_rule"
-    )
+    by_rules = ("anomaly_flag_rule", "reason_codes_rule")
+    return result.scored.select(*DELIVERY_KEY, "order_id", "supplier_id", *_VERDICT, *by_rules)
 
 
 def order_scoring_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,8 @@ def order_contamination_sweep(
     """Threshold, alert volume, precision and recall at several alert budgets, from one model."""
     scored = order_model.split_and_score(Inputs(spark, data_dir).features(_LABELLED))
     sweep = contamination_sweep(scored, "anomaly_score", stored_label(), permilles)
-    return sweep.withColumnRenamed("n_rows", "n_test").drop("label_rate", "flag_rate", "flag_overlap")
+    shown = sweep.drop("label_rate", "flag_rate", "flag_overlap")
+    return shown.withColumnRenamed("n_rows", "n_test")
 
 
 def order_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +89,9 @@ def quantile_threshold_flags(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 1)
 ) -> DataFrame:
     """Unusually costly orders, by a threshold learned from the orders before ``cutoff``."""
-    split = F.when(F.col("order_date") < cutoff, "train").otherwise("test")
-    value = F.col("order_qty") * F.col("unit_price")
+    split = F.when(F.col("order_date") < cutoff, "train").otherwise("test").alias("split")
+    value = (F.col("order_qty") * F.col("unit_price")).alias("score")
     orders = Inputs(spark, data_dir).valid_orders()
-    scored = stage(
-        orders.select("order_row", STORED_LABEL, split.alias("split"), value.alias("score")), "values"
-    )
+    scored = stage(orders.select("order_row", STORED_LABEL, split, value), "order-values")
     threshold = Threshold.learn(scored.where(is_train()), "score", stored_label())
     return threshold.apply(scored, "score").drop(STORED_LABEL)

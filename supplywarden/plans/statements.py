@@ -24,7 +24,7 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The SQL for ``name`` as one statement, with everything it uses as common table expressions."""
+    """The SQL for ``name`` as one statement, with all it uses as common table expressions."""
     definitions = [f"{alias} AS (\n{_texts()[used]})" for alias, used in dict(_uses(name)).items()]
     definitions.append(f"result AS (\n{_texts()[name]})")
     return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM result"

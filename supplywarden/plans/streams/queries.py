@@ -1,4 +1,8 @@
-"""Streaming jobs run over the stored files until they have caught up."""
+"""The streaming jobs, wired to the tables of a data folder.
+
+Each works off the files that are there and returns its table. Give it a ``folder`` of its own to
+resume from on the next run, and an interval ``every`` to keep it running.
+"""
 
 from datetime import date
 
@@ -9,6 +13,7 @@ from supplywarden.jobs.saved_model import publish_order_model, staged_model_inpu
 from supplywarden.operators.deliveries import hot_order_ids
 from supplywarden.operators.keys import DATE_ORDER
 from supplywarden.plans.inputs import Inputs, flagged_by_label
+from supplywarden.sources import files
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, STOCK_MOVEMENTS, STOCK_OPENING
 from supplywarden.sources.scratch import scratch_path, scratch_scope
 from supplywarden.streaming.deliveries import DeliveryAlerts
@@ -17,81 +22,104 @@ from supplywarden.streaming.live_scoring import LiveOrderScoring
 from supplywarden.streaming.order_intake import OrderIntake
 from supplywarden.streaming.probe_scoring import ProbeScoring
 from supplywarden.streaming.route_exceptions import RouteExceptions
+from supplywarden.streaming.runner import wait_for
 from supplywarden.streaming.stock_balance import StockBalance
 from supplywarden.streaming.supplier_risk import LiveSupplierRisk
 
 
-def stream_order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_validation(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Daily counts of the orders accepted and quarantined on arrival."""
-    intake = OrderIntake(spark, scratch_path(spark, "order-intake"))
-    for query in intake.start(Inputs(spark, data_dir).stream(ORDERS)):
-        query.awaitTermination()
+    intake = OrderIntake(spark, folder or scratch_path(spark, "order-intake"))
+    wait_for(*intake.start(Inputs(spark, data_dir).stream(ORDERS), every))
     return intake.daily_counts()
 
 
-def stream_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """An alert for each warm, damaged, short or overdue delivery in the two feeds."""
     inputs = Inputs(spark, data_dir)
     hot = hot_order_ids(inputs.read(ORDERS), inputs.read(SHIPMENTS))
-    alerts = DeliveryAlerts(spark, scratch_path(spark, "delivery-alerts"))
-    alerts.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot).awaitTermination()
+    alerts = DeliveryAlerts(spark, folder or scratch_path(spark, "delivery-alerts"))
+    wait_for(alerts.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot, every))
     return alerts.read()
 
 
-def stream_demand_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_demand_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each series' newest order against its last 30."""
-    monitor = DemandMonitor(spark, scratch_path(spark, "demand-monitor"))
-    monitor.start(Inputs(spark, data_dir).stream(ORDERS)).awaitTermination()
+    monitor = DemandMonitor(spark, folder or scratch_path(spark, "demand-monitor"))
+    wait_for(monitor.start(Inputs(spark, data_dir).stream(ORDERS), every))
     return monitor.read()
 
 
-def stream_supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_supplier_risk(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The supplier ranking, kept current from the shipment feed."""
     inputs = Inputs(spark, data_dir)
     orders = flagged_by_label(inputs.read(ORDERS))
-    ranking = LiveSupplierRisk(spark, scratch_path(spark, "live-risk"), orders)
-    ranking.start(inputs.stream(SHIPMENTS)).awaitTermination()
+    ranking = LiveSupplierRisk(spark, folder or scratch_path(spark, "live-risk"), orders)
+    wait_for(ranking.start(inputs.stream(SHIPMENTS), every))
     return ranking.read()
 
 
-def stream_route_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_exceptions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Breaches and damage per route and delivery week, counting a resent record once."""
-    routes = RouteExceptions(spark, scratch_path(spark, "route-exceptions"))
-    routes.start(Inputs(spark, data_dir).stream(SHIPMENTS)).awaitTermination()
+    routes = RouteExceptions(spark, folder or scratch_path(spark, "route-exceptions"))
+    wait_for(routes.start(Inputs(spark, data_dir).stream(SHIPMENTS), every))
     return routes.read()
 
 
-def stream_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_balance(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Every series' current stock and stockout days, from the movement feed."""
     inputs = Inputs(spark, data_dir)
-    balance = StockBalance(spark, scratch_path(spark, "stock-balance"), inputs.read(STOCK_OPENING))
-    balance.start(inputs.stream(STOCK_MOVEMENTS)).awaitTermination()
+    opening = inputs.read(STOCK_OPENING)
+    balance = StockBalance(spark, folder or scratch_path(spark, "stock-balance"), opening)
+    wait_for(balance.start(inputs.stream(STOCK_MOVEMENTS), every))
     return balance.read()
 
 
-def stream_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_saved_model_scoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Arriving readings, scored and flagged by saved forests."""
     inputs = Inputs(spark, data_dir)
-    scoring = ProbeScoring(spark, scratch_path(spark, "probe-scoring"))
-    scoring.train(inputs.training_rows())
-    scoring.start(inputs.stream(PROBES)).awaitTermination()
+    scoring = ProbeScoring(spark, folder or scratch_path(spark, "probe-scoring"))
+    with scratch_scope(spark):
+        scoring.train(inputs.training_rows())
+    wait_for(scoring.start(inputs.stream(PROBES), every))
     return scoring.read()
 
 
 def stream_live_order_scoring(
-    spark: SparkSession, data_dir: str, trained_before: date = date(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    every: str | None = None,
+    trained_before: date = date(2024, 3, 1),
 ) -> DataFrame:
     """Every delivery scored on arrival, with flags and reasons.
 
-    The model learns from the orders before ``trained_before``, or from all if there are none.
+    If the folder has no model yet, one learns from the orders before ``trained_before``, or from
+    all orders if there are none so early.
     """
     inputs = Inputs(spark, data_dir)
-    models = OrderModelStore(spark, scratch_path(spark, "order-models"))
-    with scratch_scope(spark):
-        features = staged_model_inputs(spark, data_dir, DATE_ORDER)
-        if not publish_order_model(features, models, trained_before):
-            publish_order_model(features, models, date.max)
+    folder = folder or scratch_path(spark, "live-scoring")
+    models = OrderModelStore(spark, files.child(folder, "models"))
+    if not models.commits():
+        with scratch_scope(spark):
+            features = staged_model_inputs(spark, data_dir, DATE_ORDER)
+            if not publish_order_model(features, models, trained_before):
+                publish_order_model(features, models, date.max)
     hot = hot_order_ids(inputs.read(ORDERS), inputs.read(SHIPMENTS))
-    scoring = LiveOrderScoring(spark, scratch_path(spark, "live-scoring"), models)
-    scoring.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot).awaitTermination()
+    scoring = LiveOrderScoring(spark, folder, models)
+    wait_for(scoring.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot, every))
     return scoring.read()

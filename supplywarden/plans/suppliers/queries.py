@@ -35,8 +35,8 @@ def _flagged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_flagged_orders(data_dir: str, outputs: OutputFolder) -> str:
     table = scored_orders()
-    inputs = Inputs(outputs.spark, data_dir)
-    outputs.save(table.name, lambda: flagged_by_label(inputs.rule_flagged()).select(*table.schema.names))
+    flagged = flagged_by_label(Inputs(outputs.spark, data_dir).rule_flagged())
+    outputs.save(table.name, lambda: flagged.select(*table.schema.names))
     return outputs.path(table.name)
 
 

@@ -16,7 +16,8 @@ SELECT
     avg(label) AS anomaly_rate_model,
     late_orders / count(*) AS late_rate,
     coalesce(var_samp(arrival - ship_date), 0) AS var_lead_time,
-    avg(backorder_flag) + (1 - avg(backorder_flag)) * max(boost) * is_shocked::INT AS backorder_rate,
+    avg(backorder_flag) + (1 - avg(backorder_flag)) * max(boost) * is_shocked::INT
+        AS backorder_rate,
     avg(cold_chain_breach) AS cold_chain_rate,
     avg(damage_flag) AS damage_rate
 FROM moved

@@ -4,4 +4,5 @@ SELECT
     this.risk_rank - earlier.risk_rank AS risk_rank_delta
 FROM ranked_scenarios this
 LEFT JOIN ranked_scenarios earlier
-    ON earlier.supplier_id = this.supplier_id AND earlier.scenario = this.scenario - INTERVAL 1 MONTH
+    ON earlier.supplier_id = this.supplier_id
+    AND earlier.scenario = this.scenario - INTERVAL 1 MONTH

@@ -13,6 +13,9 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "supplywarden", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "supplywarden", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The active session, or a new one. Any other session works with the library too."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

@@ -32,6 +32,6 @@ CHUNK_ROWS = Setting("spark.supplywarden.chunkRows", 50_000)
 MODEL_BROADCAST_BYTES = Setting("spark.supplywarden.modelBroadcastBytes", 64 * MIB)
 
 # The neighbour index divides a cell that holds more training rows than this.
-CELL_ROWS = Setting("spark.supplywarden.cellRows", 16_384)
+CELL_ROWS = Setting("spark.supplywarden.cellRows", 32_768)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

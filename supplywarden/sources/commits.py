@@ -134,7 +134,7 @@ class KeyedTable(CommitLog):
         live = self._live(before)
         versions = self._scan(live)
         if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
+            versions = versions.join(matching.distinct(), matching.columns, "semi")
         return (self._resolve(versions) if len(live) > 1 else versions).drop(_COMMIT_NO)
 
     def _live(self, before: str | None = None) -> list[Commit]:

@@ -25,12 +25,16 @@ CODE_LIST_COLUMNS = ("validation_errors", "reason_codes", "reason_codes_rule")
 
 
 def write_csv(
-    table: DataFrame, path: str, *, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    table: DataFrame, path: str, *, partition_by: Sequence[str] = (), keep_others: bool = False
 ) -> None:
-    """Write ``table`` in parallel as a folder of CSV files with headers. NaN is left blank."""
+    """Write ``table`` in parallel as a folder of CSV files with headers. NaN is left blank.
+
+    Older output is replaced: all of it, or with ``keep_others`` only the partitions written.
+    """
     doubles = {name: nan_to_null(name) for name, kind in table.dtypes if kind == "double"}
-    writer = table.withColumns(doubles).write.mode(mode).options(**_WRITING)
-    writer.partitionBy(*partition_by).csv(path)
+    writer = table.withColumns(doubles).write.mode("overwrite").partitionBy(*partition_by)
+    scope = "dynamic" if keep_others else "static"
+    writer.options(**_WRITING, partitionOverwriteMode=scope).csv(path)
 
 
 def write_csv_report(report: DataFrame, path: str, order: Sequence[str | Column]) -> None:

@@ -8,7 +8,7 @@ its true size.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -78,6 +78,13 @@ def stage(table: DataFrame, name: str) -> DataFrame:
     return store(table, scratch_path(table.sparkSession, name))
 
 
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """:func:`stage` what ``build`` returns, and remove whatever it staged on the way."""
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        return store(build(), path)
+
+
 def input_bytes(table: DataFrame) -> int:
     """The stored size of everything ``table`` reads. A source of unknown size counts as huge."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()

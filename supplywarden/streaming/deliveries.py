@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.distributed.joins import HotKeys
 from supplywarden.functions.columns import code_list, has_text
-from supplywarden.operators.deliveries import HotOrderIds, order_deliveries
+from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds, order_deliveries
 from supplywarden.operators.keys import DELIVERY_KEY
 from supplywarden.sources import files
 from supplywarden.sources.commits import CommitLog
@@ -23,8 +23,6 @@ ALERT_FLAGS = {
     "OVERDUE": "late_flag",
 }
 
-NO_HOT_IDS = (HotKeys(), HotKeys())
-
 
 def matched_deliveries(
     orders: DataFrame, shipments: DataFrame, folder: str, hot: HotOrderIds = NO_HOT_IDS

@@ -36,7 +36,8 @@ class DemandMonitor:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = files.child(folder, "checkpoint")
-        self._series = RecentRows(spark, files.child(folder, "monitor"), SERIES, _ORDER, "order_qty")
+        path = files.child(folder, "monitor")
+        self._series = RecentRows(spark, path, SERIES, _ORDER, "order_qty")
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream of raw orders."""

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModelStore
 from supplywarden.distributed.threads import run_together
-from supplywarden.operators.deliveries import HotOrderIds
+from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds
 from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, ORDER_IDS, SERIES
 from supplywarden.operators.reports import select_available
 from supplywarden.operators.rolling import with_demand_features, with_lead_time_features
 from supplywarden.operators.rules import with_rule_flags
 from supplywarden.sources import files
 from supplywarden.sources.commits import AppendTable
-from supplywarden.streaming.deliveries import NO_HOT_IDS, matched_deliveries
+from supplywarden.streaming.deliveries import matched_deliveries
 from supplywarden.streaming.recent_rows import RecentRows
 from supplywarden.streaming.runner import for_each_batch
 

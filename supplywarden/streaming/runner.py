@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from supplywarden.settings import MIB, SHUFFLE_PARTITIONS
 from supplywarden.sources.schemas import Table
 from supplywarden.sources.scratch import scratch_path, scratch_scope
 
@@ -17,6 +18,9 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_BATCH_BYTES_PER_PARTITION = 64 * MIB
+_POLL_SECONDS = 5
+
 _starting = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -25,10 +29,16 @@ BatchHandler = Callable[[DataFrame, int], None]
 def stream_files(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in the folder ``path``, or that one file, as a stream."""
+    """The Parquet files arriving in the folder ``path``, or that one file, as a stream.
+
+    By default a backlog is taken in batches sized to the cluster, so a failure costs one batch.
+    """
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        batch_bytes = _BATCH_BYTES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a plain file, but accepts a pattern that matches only it.
     folder, slash, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
@@ -82,6 +92,17 @@ def for_each_batch(
     return _start(spark, writer, checkpoint, every)
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Block until all ``queries`` have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:

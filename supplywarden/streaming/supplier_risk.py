@@ -32,8 +32,11 @@ _KPIS = {
     "late_rate": "n_late / n_orders",
     "var_lead_time": """
         coalesce(try_divide(
-            double(n_lead_times::decimal(19) * lead_days_squared - lead_days::decimal(19) * lead_days),
-            double(n_lead_times) * (n_lead_times - 1)), 0)""",
+            double(
+                n_lead_times::decimal(19) * lead_days_squared - lead_days::decimal(19) * lead_days
+            ),
+            double(n_lead_times) * (n_lead_times - 1)
+        ), 0)""",
     "backorder_rate": "n_backorders / n_orders",
     "cold_chain_rate": "n_breaches / n_orders",
     "damage_rate": "n_damaged / n_orders",
@@ -43,8 +46,8 @@ _KPIS = {
 class LiveSupplierRisk:
     """Publishes a complete ranking after every batch of shipments.
 
-    ``orders`` are stored raw orders with an ``anomaly_flag``, and must stay the same for the life of
-    the folder. A valid one counts as one unshipped row until its first shipment replaces that row.
+    ``orders`` are stored raw orders with an ``anomaly_flag``, and must stay the same for the life
+    of the folder. A valid one counts as an unshipped row until its first shipment replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
@@ -65,13 +68,8 @@ class LiveSupplierRisk:
         label = str(batch_no)
         if self._ranking.has(label):
             return
-        first_shipped = shipments.select("order_id").dropna().distinct()
-        if self._shipped.commits(before=label):
-            first_shipped = first_shipped.join(self._shipped.read(label), "order_id", "left_anti")
-        first_shipped = stage(first_shipped, "first-shipped")
-        self._shipped.append(label, first_shipped)
-
-        replaced = join_lookup(self._orders, first_shipped, ["order_id"], ["order_row"], "left_semi")
+        first_shipped = self._record_first_shipments(shipments, label)
+        replaced = join_lookup(self._orders, first_shipped, ["order_id"], ["order_row"], "semi")
         added = order_deliveries(self._orders, shipments, how="inner").selectExpr(
             "supplier_id", *(f"{amount} AS {name}" for name, amount in _TOTALS.items())
         )
@@ -80,7 +78,19 @@ class LiveSupplierRisk:
 
     def read(self) -> DataFrame:
         """The latest ranking with its KPIs."""
-        return self._ranking.read().select("supplier_id", "n_orders", *_KPIS, "risk_score", "risk_rank")
+        ranking = self._ranking.read()
+        return ranking.select("supplier_id", "n_orders", *_KPIS, "risk_score", "risk_rank")
+
+    def _record_first_shipments(self, shipments: DataFrame, label: str) -> DataFrame:
+        """Store and return the order ids of the batch that no earlier batch had."""
+        order_ids = shipments.select("order_id").dropna().distinct()
+        if self._shipped.commits(before=label):
+            # Narrowing the history first lets a small batch be checked without shuffling it.
+            seen = self._shipped.read(before=label).join(order_ids, "order_id", "semi")
+            order_ids = order_ids.join(seen, "order_id", "anti")
+        order_ids = stage(order_ids, "first-shipped")
+        self._shipped.append(label, order_ids)
+        return order_ids
 
     def _publish(self, label: str, amounts: DataFrame) -> None:
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS)

@@ -27,14 +27,18 @@ NAN = float("nan")
 
 @contextmanager
 def session_settings(spark: SparkSession, changes: Mapping[str, object]):
-    """Apply settings that the test session does not otherwise set."""
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
     for key, value in changes.items():
         spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in changes:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def day(number: int) -> date:

@@ -13,7 +13,7 @@ from tests.builders import NAN, day, order, shipment, write_table
 
 BAD_DATES = [None, "", "tbd", "2024", "2024-02-30", "2024-1-5", "2024-01-05\n", "0000-01-01"]
 BAD_IDS = [None, "", " ", "s1", "S1 ", "é", "\U0001f48a", "～"]
-AWKWARD_TEXT = [None, "", " web ", 'say "hi", twice', "a\\", "one\ntwo", "cr\rlf\r\n", "NA", "#", "é"]
+AWKWARD_TEXT = [None, "", " web ", '"hi", twice', "a\\", "one\ntwo", "cr\rlf\r\n", "NA", "#", "é"]
 
 CSV_LINES = [
     "2024-01-01,O1,P1,S1,M1,10,2.5,2024-01-05,web,0,0,",
@@ -45,7 +45,7 @@ def write_odd_tables(folder: Path) -> None:
         schemas.ORDER_CSV_LINES: [
             (n, "a.csv", n + 1, text) for n, text in enumerate(["header", *CSV_LINES * 5])
         ],
-        schemas.SUPPLIERS: [(f"S{n}", f"Name {n}", ["DE", "", None][n % 3], 5, 0.5) for n in range(5)],
+        schemas.SUPPLIERS: [(f"S{n}", "Acme", ["DE", "", None][n % 3], 5, 0.5) for n in range(5)],
         schemas.PRODUCTS: [(f"M{n}", "Pill", [1, 1, 0, None][n], 90) for n in range(4)],
         schemas.PHARMACIES: [
             (f"P{n}", ["Ulm", "ulm", None][n % 3], "AB"[n % 2], multiplier)

@@ -16,7 +16,7 @@ MODELS = {"IsolationForest", "LOF", "OneClassSVM"}
 
 @pytest.fixture(scope="module")
 def datasets_dir(spark, tmp_path_factory):
-    """Two datasets with scattered anomalies, one too small to judge, and one of a single class."""
+    """Two datasets with scattered anomalies, one too small to rate, and one of a single class."""
     random, rows = np.random.default_rng(2), []
     for name, count, width in [("pumps", 400, 3), ("valves", 200, 6)]:
         for number in range(count):
@@ -58,6 +58,16 @@ def test_the_first_known_feature_and_label_columns_are_taken(spark):
         as_samples(raw.drop("target", "Label"))
 
 
+def test_raw_files_without_a_dataset_column_are_named_by_their_stems(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for name, width in [("pumps.v2", 2), ("valves", 3)]:
+        matrix = pd.DataFrame({"X": [[0.5] * width] * 4, "y": [0, 0, 0, 1]})
+        matrix.to_parquet(tmp_path / "raw" / f"{name}.parquet")
+    profiles = run_dataset_conversion(spark, str(tmp_path / "raw"), str(tmp_path / "csv"))
+    found = values(profiles, "dataset", "n_features", "anomaly_rate")
+    assert found == [("pumps.v2", 2, 0.25), ("valves", 3, 0.25)]
+
+
 def test_jobs_without_input_fail_clearly(spark, tmp_path):
     for job in (run_dataset_conversion, run_detector_benchmark, run_pr_curves):
         with pytest.raises(FileNotFoundError):
@@ -89,7 +99,7 @@ def test_metrics_follow_from_the_stored_scores(report_dir, results):
         assert row.precision_at_k == pytest.approx(ranked.label.head(row.k).mean())
 
 
-def test_curves_enclose_the_average_precision_of_the_benchmark(spark, datasets_dir, results, tmp_path):
+def test_curves_enclose_the_benchmarks_average_precision(spark, datasets_dir, results, tmp_path):
     curves = run_pr_curves(spark, datasets_dir, str(tmp_path)).toPandas().sort_values("point_no")
     written = {path.name for path in (tmp_path / "pr_curves").glob("dataset=*")}
     assert written == {"dataset=pumps", "dataset=valves"}

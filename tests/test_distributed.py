@@ -101,7 +101,7 @@ def test_salted_join_with_hot_keys_on_either_side_and_on_both(spark, cluster_pla
     assert rows_of(salted_join(left, right, "key", how)) == rows_of(plain)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
     lookup = frame(spark, "key string, name string", [("hot", "a"), ("5", "b"), ("unused", "c")])
     joined = join_lookup(skewed, lookup, ["key"], ["id"], how)

@@ -27,7 +27,13 @@ def labelled(spark, rows, positives, partitions=3):
 
 
 def test_every_group_gets_exact_and_proportional_test_sizes(spark):
-    sizes = {(1831, 176): (550, 53), (10, 5): (3, 2), (20, 1): (6, 0), (7, 0): (3, 0), (1, 1): (1, 1)}
+    sizes = {
+        (1831, 176): (550, 53),
+        (10, 5): (3, 2),
+        (20, 1): (6, 0),
+        (7, 0): (3, 0),
+        (1, 1): (1, 1),
+    }
     first, *others = (labelled(spark, *size) for size in sizes)
     for other in others:
         first = first.unionByName(other)
@@ -61,7 +67,7 @@ def test_the_split_depends_on_the_seed_but_not_on_position_or_partitioning(spark
         ("0", 0.9, Threshold(0.5, 3.0)),
     ],
 )
-def test_contamination_comes_from_request_or_labels_within_bounds(spark, label, requested, expected):
+def test_contamination_follows_request_or_labels_within_bounds(spark, label, requested, expected):
     train = spark.range(1, 6).toDF("score")
     learned = Threshold.learn(train, "score", F.expr(label) if label else None, requested)
     assert learned.contamination == expected.contamination

@@ -28,7 +28,8 @@ def test_unmet_sales_are_lost_and_quiet_days_are_filled_in(inventory):
 
 
 def test_episodes_run_through_quiet_days(inventory):
-    episodes = values(stockout_episodes(inventory), "first_day", "n_days", "lost_units", "is_ongoing")
+    shown = ("first_day", "n_days", "lost_units", "is_ongoing")
+    episodes = values(stockout_episodes(inventory), *shown)
     assert episodes == [(day(2), 2, 3, False), (day(6), 1, 4, False), (day(8), 1, 0, True)]
 
 

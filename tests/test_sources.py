@@ -101,14 +101,20 @@ def test_a_folder_without_datasets_or_labels_fails_clearly(spark, tmp_path):
         read_dataset_folder(spark, str(tmp_path)).collect()
 
 
-def test_writing_datasets_replaces_the_older_ones(spark, tmp_path):
-    schema = "dataset string, features array<double>, label int"
-    write_dataset_folder(frame(spark, schema, [("old", [1.0], 0)]), str(tmp_path))
-    write_dataset_folder(frame(spark, schema, [("a", [0.1], 0), ("b", [1.0, 2.0], 1)]), str(tmp_path))
-    assert {path.parent.name: path.read_text() for path in tmp_path.glob("*/part-*.csv")} == {
-        "dataset=a.csv": "x1,label\n0.1,0\n",
-        "dataset=b.csv": "x1,x2,label\n1.0,2.0,1\n",
-    }
+def test_a_written_dataset_replaces_its_older_version_and_nothing_else(spark, tmp_path):
+    def write(*rows):
+        schema = "dataset string, features array<double>, label int"
+        write_dataset_folder(frame(spark, schema, rows), str(tmp_path))
+
+    (tmp_path / "notes.txt").write_text("kept")
+    write(("a", [7.0, 8.0, 9.0], 1))
+    write(("a", [0.1], 0), ("b", [1.0, 2.0], 1))
+    written = sorted((path.parent.name, path.read_text()) for path in tmp_path.glob("*/part-*.csv"))
+    assert written == [
+        ("dataset=a.csv", "x1,label\n0.1,0\n"),
+        ("dataset=b.csv", "x1,x2,label\n1.0,2.0,1\n"),
+    ]
+    assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
 def test_a_commit_is_applied_once_and_a_broken_one_is_never_seen(spark, tmp_path):

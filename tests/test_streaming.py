@@ -11,11 +11,12 @@ from supplywarden.detectors.forest import IsolationForest
 from supplywarden.detectors.order_model import OrderModelStore
 from supplywarden.distributed.joins import HotKeys
 from supplywarden.jobs.saved_model import publish_order_model, staged_model_inputs
+from supplywarden.operators.deliveries import NO_HOT_IDS
 from supplywarden.operators.keys import DATE_ORDER
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.plans.statements import statement
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, STOCK_MOVEMENTS, STOCK_OPENING
-from supplywarden.streaming.deliveries import NO_HOT_IDS, DeliveryAlerts
+from supplywarden.streaming.deliveries import DeliveryAlerts
 from supplywarden.streaming.demand_monitor import DemandMonitor
 from supplywarden.streaming.live_scoring import LiveOrderScoring
 from supplywarden.streaming.order_intake import OrderIntake
@@ -24,7 +25,7 @@ from supplywarden.streaming.route_exceptions import RouteExceptions
 from supplywarden.streaming.runner import stream_files
 from supplywarden.streaming.stock_balance import StockBalance
 from supplywarden.streaming.supplier_risk import LiveSupplierRisk
-from tests.builders import arrow_table, day, order, shipment, values, write_table
+from tests.builders import arrow_table, day, order, session_settings, shipment, values, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 FILES = 3
@@ -78,7 +79,9 @@ class Arrivals:
 
 @pytest.fixture
 def arrivals(spark, odd_dir, tmp_path):
-    return Arrivals(spark, odd_dir, tmp_path)
+    # Every partition opens and commits its own state stores in every batch.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield Arrivals(spark, odd_dir, tmp_path)
 
 
 @pytest.fixture
@@ -94,8 +97,8 @@ def test_order_intake(spark, arrivals):
 
 def test_delivery_alerts_keep_waiting_rows_and_their_first_salting(spark, arrivals):
     alerts = DeliveryAlerts(spark, arrivals.job_dir)
-    saltings = iter([(HotKeys(["O1"], 3), HotKeys(["O0"], 5)), NO_HOT_IDS])
-    arrivals.run_with_a_crash(lambda *feeds: alerts.start(*feeds, next(saltings)), ORDERS, SHIPMENTS)
+    hot = iter([(HotKeys(["O1"], 3), HotKeys(["O0"], 5)), NO_HOT_IDS])
+    arrivals.run_with_a_crash(lambda *feeds: alerts.start(*feeds, next(hot)), ORDERS, SHIPMENTS)
     arrivals.assert_equals_sql(alerts.read(), "stream_delivery_alerts")
 
 
@@ -135,7 +138,8 @@ def test_probes_are_scored_once_by_the_models_saved_first(spark, arrivals, input
     results = scoring.read().toPandas()
     scored = results[results.is_scored]
     assert sorted(results.probe_id) == values(probes, "probe_id")
-    assert len(scored.merge(in_batch, on=["probe_id", "anomaly_score"])) == len(in_batch) == len(scored)
+    agreeing = scored.merge(in_batch, on=["probe_id", "anomaly_score"])
+    assert len(agreeing) == len(in_batch) == len(scored)
     assert scored.anomaly_flag.eq(scored.anomaly_score >= scored.threshold_train).all()
     assert results[~results.is_scored].iloc[:, 3:].isna().all(axis=None)
     for name, rows in forest.score(train, ["sample_id"]).toPandas().groupby("dataset"):
@@ -144,10 +148,8 @@ def test_probes_are_scored_once_by_the_models_saved_first(spark, arrivals, input
 
 
 def test_live_scores_equal_batch_scores_and_use_the_latest_model(spark, arrivals, tmp_path):
-    orders = [
-        order(row, pharmacy_id=f"P{row % 2}", order_qty=400.0 if row == 110 else 5.0 + row * row % 6)
-        for row in range(120)
-    ]
+    orders = [order(n, pharmacy_id=f"P{n % 2}", order_qty=5.0 + n * n % 6) for n in range(120)]
+    orders[110]["order_qty"] = 400.0
     shipments = [shipment(row, 1 + row * row % 3) for row in range(120)]
     write_table(tmp_path / "stored", ORDERS, orders)
     write_table(tmp_path / "stored", SHIPMENTS, shipments)

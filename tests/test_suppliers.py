@@ -4,8 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from supplywarden.operators.reports import overview, top_anomalies
-from supplywarden.operators.risk import DEFAULT_WEIGHTS, monthly_ranking, rank_suppliers, supplier_kpis
+from supplywarden.operators.risk import (
+    DEFAULT_WEIGHTS,
+    monthly_ranking,
+    rank_suppliers,
+    supplier_kpis,
+)
 from supplywarden.operators.shocks import Shock, expected_shock, shock_supplier
+from supplywarden.plans.inputs import flagged_by_label
 from supplywarden.plans.suppliers.queries import supplier_shock
 from tests.builders import day, deliveries, frame, order, shipment, values
 
@@ -22,7 +28,7 @@ def kpis(spark):
 
 
 def flagged(spark, orders, shipments):
-    return deliveries(spark, orders, shipments).withColumnRenamed("anomaly_flag_gen", "anomaly_flag")
+    return flagged_by_label(deliveries(spark, orders, shipments))
 
 
 def test_kpis_ignore_filled_in_lead_times_and_fall_back_to_the_model_flag(spark):
