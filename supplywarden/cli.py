@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.detectors.order_model import TrainingOptions
+from supplywarden.detectors.options import TrainingOptions
 from supplywarden.jobs.benchmark import run_benchmark_summary, run_detector_benchmark, run_pr_curves
 from supplywarden.jobs.datasets import run_dataset_conversion
 from supplywarden.jobs.demand_features import DemandFeatureTable
@@ -33,6 +33,8 @@ from supplywarden.sources.tables import read_path, read_with_fallback
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+_SUMMARY_ROWS = 20
+
 
 def _contamination(text: str) -> float | None:
     return None if text == "auto" else float(text)
@@ -60,6 +62,9 @@ _ARGUMENTS = {
     "--target-rate": {"type": float, "default": TARGET_LABEL_RATE},
     "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day not trained on"},
     "--fallback": {"help": "where to read instead if the source is missing"},
+    "--length": {"type": int, "default": 200, "help": "rows to list"},
+    "--include-unflagged": {"action": "store_true", "help": "fill the list with unflagged rows"},
+    "--by-rules": {"action": "store_true", "help": "list the rule-flagged rows instead"},
     "--output-dir": {"help": "store the result in this folder"},
 }
 _TRAINING = ("--contamination", "--seed", "--test-share")
@@ -137,6 +142,15 @@ def overview(spark: SparkSession, args: Arguments) -> DataFrame:
     return reports.overview(scored, args.anomaly_flag)
 
 
+@_command("source", "--length", "--include-unflagged", "--by-rules")
+def list_anomalies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the strangest rows of a Parquet table of scored orders, with their reasons."""
+    scored = spark.read.parquet(args.source)
+    if args.by_rules:
+        return reports.rule_anomaly_listing(scored, args.length)
+    return reports.top_anomalies(scored, args.length, only_flagged=not args.include_unflagged)
+
+
 @_command("source", "output_dir", "--anomaly-flag")
 def export_reports(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export a Parquet table of scored orders, and their supplier ranking, as CSV."""
@@ -225,4 +239,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("supplywarden").setLevel(logging.INFO)
-    args.run(build_session(), args).show(truncate=False)
+    args.run(build_session(), args).show(getattr(args, "length", _SUMMARY_ROWS), truncate=False)

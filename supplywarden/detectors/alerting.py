@@ -9,6 +9,7 @@ from supplywarden.detectors.forest import IsolationForest
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.distributed.quantiles import quantile_of_counts
 from supplywarden.functions.columns import flag
+from supplywarden.functions.draws import DEFAULT_SEED
 from supplywarden.operators.thresholds import resolve_contamination
 from supplywarden.sources import files
 from supplywarden.sources.scratch import stage, store
@@ -23,7 +24,7 @@ class AlertingForest:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, contamination: float | None = None, seed: int = 42
+        cls, train: DataFrame, contamination: float | None = None, seed: int = DEFAULT_SEED
     ) -> "AlertingForest":
         """Grow the forests and take the ``1 - contamination`` quantile of their training scores."""
         forest = IsolationForest.fit(train, seed=seed)

@@ -20,7 +20,7 @@ from supplywarden.detectors.scaler import Scaler
 from supplywarden.distributed.batches import to_lists, to_matrix
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.distributed.models import for_heavy_groups, map_with_models
-from supplywarden.functions.draws import uniform
+from supplywarden.functions.draws import DEFAULT_SEED, uniform
 from supplywarden.sources import files
 from supplywarden.sources.schemas import DOUBLE, INT, TEXT, columns
 from supplywarden.sources.scratch import stage, store
@@ -48,7 +48,7 @@ class IsolationForest:
         row_id: Sequence[str] = ("sample_id",),
         *,
         n_trees: int = DEFAULT_TREES,
-        seed: int = 42,
+        seed: int = DEFAULT_SEED,
         scaler: Scaler | None = None,
     ) -> "IsolationForest":
         """Grow ``n_trees`` trees per dataset on the standardised training rows."""

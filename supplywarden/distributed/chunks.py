@@ -23,7 +23,7 @@ _CHUNKS_PER_PARTITION = 16
 _SAMPLED_ROWS_PER_CHUNK = 512
 
 # A group of fewer chunks than this is well within one task's share, and is left whole.
-_MIN_CHUNKS_TO_CUT = 4
+_MIN_CHUNKS_TO_CUT = 2
 
 
 def with_search_result(

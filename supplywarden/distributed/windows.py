@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.joins import join_lookup
+from supplywarden.functions.columns import named
 from supplywarden.sources.scratch import is_small, stage
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns of a mapping, each under its name."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def with_trailing_window(
     rows: DataFrame,
     keys: Sequence[str],

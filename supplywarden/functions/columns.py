@@ -1,8 +1,8 @@
-"""Flags, ratios and pipe-joined code lists."""
+"""Flags, ratios, pipe-joined code lists, and choosing columns."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CODE_SEPARATOR = "|"
@@ -43,3 +43,13 @@ def code_list(conditions: Mapping[str, Column]) -> Column:
 def split_codes(name: str) -> Column:
     """The codes of a :func:`code_list` column as an array."""
     return F.array_remove(F.split(name, f"[{CODE_SEPARATOR}]"), "")
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def select_available(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Those of the named columns that ``rows`` has."""
+    return rows.select(*(name for name in names if name in rows.columns))

@@ -7,6 +7,7 @@ draw differently. Hashing the key gives every row the same draw on every attempt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
 _MANTISSA_BITS = 53
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplywarden.functions.draws import DEFAULT_SEED
 from supplywarden.operators.labels import TARGET_LABEL_RATE, with_thinned_labels, with_weak_labels
 from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.schemas import ORDERS, SHIPMENTS
@@ -14,7 +15,10 @@ log = logging.getLogger(__name__)
 
 
 def run_order_labelling(
-    input_dir: str, outputs: OutputFolder, target_rate: float = TARGET_LABEL_RATE, seed: int = 42
+    input_dir: str,
+    outputs: OutputFolder,
+    target_rate: float = TARGET_LABEL_RATE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write ``orders_labelled``: every order with its weak label and the thinned final one."""
     orders, shipments = (read_table(outputs.spark, input_dir, t) for t in (ORDERS, SHIPMENTS))

@@ -7,16 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.detectors.order_model import (
-    MODEL_FEATURES,
-    OrderModel,
-    OrderModelStore,
-    TrainingOptions,
-)
+from supplywarden.detectors.options import TrainingOptions
+from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModel, OrderModelStore
+from supplywarden.functions.columns import select_available
 from supplywarden.operators.features import fill_gaps, gap_medians, rolling_features
 from supplywarden.operators.keys import DELIVERY_KEY, STORED_ORDER
 from supplywarden.operators.labels import STORED_LABEL
-from supplywarden.operators.reports import select_available
 from supplywarden.sources import files
 from supplywarden.sources.commits import KeyedTable
 from supplywarden.sources.schemas import DATE, DOUBLE, INT, LONG, ORDERS, SHIPMENTS, TEXT, columns

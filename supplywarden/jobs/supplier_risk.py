@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.detectors.order_model import TrainingOptions
+from supplywarden.detectors.options import TrainingOptions
+from supplywarden.functions.draws import DEFAULT_SEED
 from supplywarden.jobs.order_scoring import SCORED_ORDERS, run_order_scoring
 from supplywarden.operators.risk import rank_suppliers, supplier_kpis
 from supplywarden.operators.shocks import Shock, compare_rankings, shock_supplier
@@ -37,7 +38,7 @@ def run_supplier_risk(
     weights: Mapping[str, float] | None = None,
     supplier_id: str | None = None,
     shock: Shock = Shock(),
-    seed: int = 42,
+    seed: int = DEFAULT_SEED,
 ) -> RiskResult:
     """Write ``supplier_kpis``, ``supplier_risk_rank`` and ``scenario_before_after``.
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.quantiles import exact_quantiles
+from supplywarden.functions.columns import select_available
 from supplywarden.operators.deliveries import hot_order_ids, order_deliveries
-from supplywarden.operators.keys import STORED_ORDER
-from supplywarden.operators.reports import select_available
+from supplywarden.operators.keys import DELIVERY_KEY, ORDER_IDS, STORED_ORDER
 from supplywarden.operators.rolling import (
+    DEMAND_FEATURES,
     DEMAND_STATISTICS,
+    LEAD_TIME_FEATURES,
     LEAD_TIME_STATISTICS,
     with_demand_features,
     with_lead_time_features,
@@ -22,6 +24,23 @@ from supplywarden.sources.scratch import stage
 # The features that can be missing, for lack of a shipment or of history.
 GAP_COLUMNS = ("lead_time", *DEMAND_STATISTICS, *LEAD_TIME_STATISTICS)
 
+# The published feature table: ids and features, without the raw attributes behind them.
+FEATURE_TABLE = (
+    *DELIVERY_KEY,
+    *ORDER_IDS,
+    "order_date",
+    "order_qty",
+    "unit_price",
+    "lead_time",
+    "on_time",
+    "fill_rate",
+    "backorder_flag",
+    "cold_chain_breach",
+    "damage_flag",
+    *DEMAND_FEATURES,
+    *LEAD_TIME_FEATURES,
+)
+
 
 def sampled_deliveries(orders: DataFrame, shipments: DataFrame) -> tuple[DataFrame, Sample]:
     """The delivery rows of the valid orders, with a sample for cutting long series into chunks.

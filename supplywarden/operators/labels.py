@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.distributed.quantiles import quantile_of_counts
 from supplywarden.functions.columns import flag, has_text, nan_to_null
-from supplywarden.functions.draws import uniform
+from supplywarden.functions.draws import DEFAULT_SEED, uniform
 from supplywarden.operators.shipments import lead_time, with_parsed_dates
 from supplywarden.sources.scratch import stage
 
@@ -72,7 +72,7 @@ def _cutoffs(matched: DataFrame, shipped: DataFrame) -> dict[str, Column]:
 
 
 def with_thinned_labels(
-    labelled: DataFrame, target_rate: float = TARGET_LABEL_RATE, seed: int = 42
+    labelled: DataFrame, target_rate: float = TARGET_LABEL_RATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``label_flag`` and ``label_type``: weak labels, cleared at random down to a target rate.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from supplywarden.distributed.batches import to_matrix
 from supplywarden.distributed.models import map_with_models
 from supplywarden.distributed.windows import numbered_list
-from supplywarden.functions.draws import uniform
+from supplywarden.functions.draws import DEFAULT_SEED, uniform
 from supplywarden.operators.keys import DELIVERY_KEY
 from supplywarden.operators.risk import (
     DEFAULT_WEIGHTS,
@@ -75,7 +75,7 @@ def shock_supplier(
     deliveries: DataFrame,
     supplier_id: str | None,
     shock: Shock = Shock(),
-    seed: int = 42,
+    seed: int = DEFAULT_SEED,
     start: date | None = None,
 ) -> DataFrame:
     """Apply ``shock`` to one supplier's rows, drawing its new backorders, and tag every row.

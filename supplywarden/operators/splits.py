@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import join_lookup
-from supplywarden.functions.draws import random_bits
+from supplywarden.functions.draws import DEFAULT_SEED, random_bits
 from supplywarden.sources.scratch import input_bytes, stage, stage_unless_small
 
 TEST_SHARE = 0.3
@@ -30,7 +30,7 @@ def with_split(
     *,
     by: Sequence[str] = (),
     test_share: float = TEST_SHARE,
-    seed: int = 42,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test'), stratified on the 0/1 column ``label``.
 

@@ -5,31 +5,15 @@ from pyspark.sql import functions as F
 
 from supplywarden.jobs.demand_features import DemandFeatureTable
 from supplywarden.operators import reports, rolling, rules, sketches
-from supplywarden.operators.features import sampled_deliveries
+from supplywarden.operators.features import FEATURE_TABLE, sampled_deliveries
 from supplywarden.operators.flag_metrics import flag_metrics
-from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, ORDER_IDS, STORED_ORDER
+from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, STORED_ORDER
 from supplywarden.operators.labels import STORED_LABEL, stored_label
 from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.schemas import ORDERS, PHARMACIES, PRODUCTS, SHIPMENTS, SUPPLIERS
 from supplywarden.sources.scratch import scratch_path
 
-FEATURE_TABLE = (
-    *DELIVERY_KEY,
-    *ORDER_IDS,
-    "order_date",
-    "order_qty",
-    "unit_price",
-    "lead_time",
-    "on_time",
-    "fill_rate",
-    "backorder_flag",
-    "cold_chain_breach",
-    "damage_flag",
-    *rolling.DEMAND_FEATURES,
-    *rolling.LEAD_TIME_FEATURES,
-)
-
 
 def rolling_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's quantity against its pharmacy's recent orders of the product."""

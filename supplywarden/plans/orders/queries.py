@@ -47,10 +47,10 @@ def orders_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.save("orders_validated", lambda: validated).drop(*LABEL_COLUMNS, "received_at")
 
 
-def shipment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Shipment rows with unreadable dates, negative lead times, unknown orders or repeated ids."""
     inputs = Inputs(spark, data_dir)
-    return shipments.audit_shipments(inputs.read(SHIPMENTS), inputs.read(ORDERS))
+    return shipments.audit_shipments(inputs.read(SHIPMENTS), inputs.read(ORDERS), strict=strict)
 
 
 def shipment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplywarden.functions.columns import select_available
 from supplywarden.jobs.exports import export_risk_reports
 from supplywarden.jobs.supplier_risk import run_orders_to_risk, run_supplier_risk
 from supplywarden.operators import reports, risk, rules, shocks, sketches
+from supplywarden.operators.features import FEATURE_TABLE
 from supplywarden.operators.keys import DELIVERY_KEY
 from supplywarden.operators.labels import STORED_LABEL
 from supplywarden.operators.shipments import SHIPMENT_DATES
-from supplywarden.plans.features.queries import FEATURE_TABLE
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.sources import files
 from supplywarden.sources.csv_files import number_in_file_order
@@ -137,7 +138,7 @@ def scenario_top_changes(
 def shock_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ranking under 30 growing disruptions of the busiest supplier."""
     needed = scored_orders().schema.names
-    flagged = reports.select_available(_flagged_deliveries(spark, data_dir), needed)
+    flagged = select_available(_flagged_deliveries(spark, data_dir), needed)
     deliveries = stage(flagged.drop(*DELIVERY_KEY), "deliveries")
     return shocks.sensitivity_grid(deliveries, shocks.busiest_supplier(deliveries)).select(
         "multiplier_pct",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
+from supplywarden.functions.columns import select_available
 from supplywarden.sources import files
 from supplywarden.sources.csv_files import csv_header, number_in_file_order, read_csv
 from supplywarden.sources.schemas import TEXT, Table, columns
@@ -81,7 +82,8 @@ def _read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Match CSV columns by header. An unreadable value becomes null, for validation to report."""
     header = csv_header(spark, path)
     text = read_csv(spark, path, columns(**dict.fromkeys(header, TEXT)))
-    text = text.withColumnsRenamed(HEADER_ALIASES)
+    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in header}
+    text = select_available(text.withColumnsRenamed(aliases), table.schema.names)
     if table.row_number and table.row_number not in header:
         text = number_in_file_order(text, table.row_number)
     fields = _present_fields(table, text.columns, path)

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModelStore
 from supplywarden.distributed.threads import run_together
+from supplywarden.functions.columns import select_available
 from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds
 from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, ORDER_IDS, SERIES
-from supplywarden.operators.reports import select_available
 from supplywarden.operators.rolling import with_demand_features, with_lead_time_features
 from supplywarden.operators.rules import with_rule_flags
 from supplywarden.sources import files
@@ -49,7 +49,8 @@ class LiveOrderScoring:
         hot: HotOrderIds = NO_HOT_IDS,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Start matching and scoring two raw streams."""
+        """Start matching and scoring two raw streams. Fails at once if there is no model."""
+        self._models.latest_version()
         deliveries = matched_deliveries(orders, shipments, self._folder, hot)
         needed = select_available(deliveries, [*_DESCRIPTION, *MODEL_FEATURES])
         return for_each_batch(needed, self.apply, files.child(self._folder, "checkpoint"), every)

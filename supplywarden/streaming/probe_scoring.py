@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.detectors.alerting import AlertingForest
+from supplywarden.functions.draws import DEFAULT_SEED
 from supplywarden.sources import files
 from supplywarden.sources.commits import AppendTable, CommitLog
 from supplywarden.streaming.runner import for_each_batch
@@ -18,7 +19,9 @@ class ProbeScoring:
         self._models = CommitLog(spark, files.child(folder, "models"))
         self._results = AppendTable(spark, files.child(folder, "results"))
 
-    def train(self, train: DataFrame, contamination: float | None = None, seed: int = 42) -> None:
+    def train(
+        self, train: DataFrame, contamination: float | None = None, seed: int = DEFAULT_SEED
+    ) -> None:
         """Fit and save the models, unless the folder has them: a restart keeps the same ones."""
         self._models.commit(
             "trained",

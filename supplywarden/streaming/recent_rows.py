@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.distributed.windows import first_per_group, named
+from supplywarden.distributed.windows import first_per_group
+from supplywarden.functions.columns import named
 from supplywarden.operators.rolling import FRAME_ROWS
 from supplywarden.sources.commits import KeyedTable
+from supplywarden.sources.scratch import stage_unless_small
 
 
 class RecentRows:
@@ -41,7 +43,9 @@ class RecentRows:
         self, batch: DataFrame, batch_no: int, summary: Mapping[str, Column] | None = None
     ) -> None:
         """Upsert the series of ``batch``, with ``summary`` aggregates of their new frames."""
-        rows = batch.select(*self._keys, *self._content).unionByName(self.before(batch, batch_no))
+        stored = stage_unless_small(self._stored(batch, batch_no), "recent-rows")
+        kept = stored.select(*self._keys, F.inline("recent"))
+        rows = batch.select(*self._keys, *self._content).unionByName(kept)
         frames = (
             first_per_group(rows, self._keys, list(map(F.desc, self._order)), FRAME_ROWS)
             .groupBy(*self._keys)
@@ -49,7 +53,7 @@ class RecentRows:
         )
         counts = (
             batch.select(*self._keys, F.lit(1).alias("n_rows"))
-            .unionByName(self._stored(batch, batch_no).select(*self._keys, "n_rows"))
+            .unionByName(stored.select(*self._keys, "n_rows"))
             .groupBy(*self._keys)
             .agg(F.sum("n_rows").alias("n_rows"))
         )

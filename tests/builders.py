@@ -1,11 +1,13 @@
 """Small hand-made inputs."""
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from supplywarden import settings
 from supplywarden.operators.deliveries import order_deliveries
+from supplywarden.plans.catalog import all_queries
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, Table
 
 CLUSTER_LIMITS = {
@@ -137,6 +140,14 @@ def values(rows: DataFrame, *names: str, by: str | None = None) -> list:
     return [row[1] if len(names) == 1 else tuple(row[1:]) for row in ordered]
 
 
+def run_queries(spark: SparkSession, folder: str, *names: str) -> dict[str, pd.DataFrame]:
+    """The results of the named queries, run side by side to save time."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda name: queries[name](spark, folder).toArrow().to_pandas(), names)
+        return dict(zip(names, results, strict=True))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

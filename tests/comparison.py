@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from supplywarden.plans.statements import statement
+
 TOLERANCE = 1e-9
 
 
@@ -25,6 +28,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of the library's SQL statement ``name``."""
+    return run_sql(data_dir, statement(name)).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order, with doubles equal up to ``TOLERANCE``."""
     assert actual.schema.names == expected.schema.names

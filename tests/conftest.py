@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

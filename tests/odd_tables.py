@@ -1,7 +1,7 @@
 """A complete set of small tables built to break things. All content is made up for the tests.
 
 A third of the rows share one supplier, series, order id, shipment id, movement or vector, and
-nearly every column holds some nulls and junk.
+nearly every column holds some nulls and junk. The labelled orders are the overpriced ones.
 """
 
 import random
@@ -79,7 +79,8 @@ def _orders(dice: random.Random) -> list[dict]:
     junk = {
         **dict.fromkeys(["order_date", "requested_delivery_date"], BAD_DATES),
         **dict.fromkeys(["order_id", "pharmacy_id", "supplier_id", "product_id"], BAD_IDS),
-        **dict.fromkeys(["order_qty", "unit_price"], [None, NAN, 0.0, -1.0, 0.5, 900.0]),
+        "order_qty": [None, NAN, 0.0, -1.0, 0.5, 900.0],
+        "unit_price": [None, NAN, 0.0, -1.0, 0.5],
     }
     rows = [order(0)]
     for number in range(1, 1200):
@@ -99,6 +100,8 @@ def _orders(dice: random.Random) -> list[dict]:
             anomaly_flag_gen=dice.choices([0, 1, None], [90, 5, 5])[0],
             received_at=_arrival(dice),
         )
+        if row["anomaly_flag_gen"]:
+            row["unit_price"] *= dice.uniform(5, 50)
         rows.append(_spoil(dice, row, junk))
     return rows
 

@@ -13,27 +13,40 @@ from supplywarden.jobs.demand_features import DemandFeatureTable
 from supplywarden.jobs.ingest import OrderIngest, ShipmentIngest
 from supplywarden.jobs.supplier_risk import run_orders_to_risk
 from supplywarden.operators.validation import valid_orders
-from supplywarden.plans.orders.queries import order_labelling_job
-from supplywarden.plans.scoring import queries as scoring
 from supplywarden.plans.statements import statement
-from supplywarden.plans.suppliers.queries import risk_report_export, supplier_risk_job
 from supplywarden.sources.schemas import ORDER_CSV_LINES, ORDERS, SHIPMENTS
 from tests import brute_force
-from tests.builders import day, frame, order, shipment, values
-from tests.comparison import assert_same_rows, run_sql
+from tests.builders import day, frame, order, run_queries, shipment, values
+from tests.comparison import assert_same_rows, expected, run_sql
 from tests.odd_tables import CSV_LINES
 
 KEY = ["order_row", "shipment_row"]
 
 
-def expected(data_dir, name):
-    return run_sql(data_dir, statement(name)).to_pandas()
+@pytest.fixture(scope="module")
+def results(spark, odd_dir):
+    return run_queries(
+        spark,
+        odd_dir,
+        "order_detector_comparison",
+        "orders_to_risk_job",
+        "order_scoring_job",
+        "order_scoring_unlabelled",
+        "order_holdout_report",
+        "order_contamination_sweep",
+        "top_anomalies",
+        "score_later_orders",
+        "order_split",
+        "supplier_risk_job",
+        "risk_report_export",
+        "order_labelling_job",
+    )
 
 
 @pytest.fixture(scope="module")
-def batch_dir(spark, data_dir, tmp_path_factory) -> Path:
+def batch_dir(spark, odd_dir, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("orders-to-risk")
-    run_orders_to_risk(spark, data_dir, str(folder))
+    run_orders_to_risk(spark, odd_dir, str(folder))
     return folder
 
 
@@ -50,8 +63,8 @@ def scored(batch_dir):
         ("orders_scored", "rule_anomalies"),
     ],
 )
-def test_stored_stages_agree_with_their_sql(spark, data_dir, batch_dir, output, name):
-    wanted = run_sql(data_dir, statement(name))
+def test_stored_stages_agree_with_their_sql(spark, odd_dir, batch_dir, output, name):
+    wanted = run_sql(odd_dir, statement(name))
     stored = spark.read.parquet(str(batch_dir / f"{output}.parquet"))
     assert_same_rows(stored.select(*wanted.column_names).toArrow(), wanted)
 
@@ -66,67 +79,79 @@ def test_the_threshold_comes_from_the_training_split(scored):
     assert scored.anomaly_flag.eq(scored.anomaly_score >= threshold).all()
 
 
-def test_the_model_ranks_held_out_incidents_high_and_equal_features_equally(scored):
-    test = scored[scored.split == "test"]
-    labels = (test.anomaly_flag_gen == 1).to_numpy()
-    assert brute_force.roc_auc(labels, test.anomaly_score.to_numpy()) > 0.8
+def test_the_model_ranks_the_held_out_incidents_of_the_stored_tables_high(spark, data_dir):
+    found = run_queries(spark, data_dir, "order_scoring_job", "order_detector_comparison")
+    labels = expected(data_dir, "valid_orders")[["order_row", "label"]]
+    test = found["order_scoring_job"].query("split == 'test'").merge(labels)
+    assert brute_force.roc_auc(test.label.to_numpy(), test.anomaly_score.to_numpy()) > 0.8
+    assert found["order_detector_comparison"].set_index("model").roc_auc["IsolationForest"] > 0.8
+
+
+def test_scores_are_in_range_and_equal_for_equal_features(scored):
     assert scored.anomaly_score.between(0, 1, inclusive="right").all()
     assert scored.groupby(list(MODEL_FEATURES)).anomaly_score.nunique().max() == 1
 
 
-def test_the_holdout_report_describes_the_same_model_as_the_job(spark, data_dir, scored):
+def test_the_holdout_report_describes_the_same_model_as_the_job(results, scored):
     test = scored[scored.split == "test"]
-    report = {row.detector: row for row in scoring.order_holdout_report(spark, data_dir).collect()}
+    report = {row.detector: row for row in results["order_holdout_report"].itertuples()}
     for detector, flags in {"model": test.anomaly_flag, "rule": test.anomaly_flag_rule}.items():
         row, hits = report[detector], flags[test.anomaly_flag_gen == 1].sum()
         assert (row.n_test, row.n_flagged, row.true_positives) == (len(test), flags.sum(), hits)
         assert row.threshold_train == scored.threshold_train[0]
 
 
-def test_top_anomalies_are_the_highest_flagged_rows_of_the_job(spark, data_dir, scored):
+def test_top_anomalies_are_the_highest_flagged_rows_of_the_job(results, scored):
     flagged = scored[scored.anomaly_flag == 1]
     ranked = flagged.sort_values(["anomaly_score", *KEY], ascending=[False, True, True])
-    listed = scoring.top_anomalies(spark, data_dir)
-    assert values(listed, "order_row", by="list_position") == list(ranked.order_row[:200])
+    listed = results["top_anomalies"].sort_values("list_position")
+    assert list(listed.order_row) == list(ranked.order_row[:200])
 
 
-def test_the_sweep_moves_only_the_threshold(spark, data_dir, scored):
+def test_the_sweep_moves_only_the_threshold(results, scored):
     by_split = dict(list(scored.groupby("split").anomaly_score))
-    sweep = scoring.order_contamination_sweep(spark, data_dir).collect()
+    sweep = results["order_contamination_sweep"]
     assert len(sweep) == 7
-    for row in sweep:
+    for row in sweep.itertuples():
         threshold = np.quantile(by_split["train"], 1 - row.contamination_permille / 1000)
         assert row.threshold_train == pytest.approx(threshold, rel=1e-12)
         assert row.n_flagged == (by_split["test"] >= row.threshold_train).sum()
 
 
-def test_the_split_query_gives_the_split_of_the_job(spark, data_dir, scored):
-    both = scoring.order_split(spark, data_dir).toPandas().merge(scored, on=[*KEY, "split"])
+def test_the_split_query_gives_the_split_of_the_job(results, scored):
+    both = results["order_split"].merge(scored, on=[*KEY, "split"])
     assert len(both) == len(scored)
 
 
-def test_suppliers_are_ranked_by_the_learned_flag(batch_dir, scored):
-    ranking = pd.read_parquet(batch_dir / "supplier_risk_rank.parquet").set_index("supplier_id")
-    assert list(ranking.risk_rank) == list(range(1, len(ranking) + 1))
-    rates = scored.groupby("supplier_id").anomaly_flag.mean()
-    assert ranking.anomaly_rate_model.to_dict() == pytest.approx(rates.to_dict())
+def test_suppliers_are_ranked_by_the_learned_flag(results, batch_dir, scored):
+    stored = pd.read_parquet(batch_dir / "supplier_risk_rank.parquet")
+    ranking = results["orders_to_risk_job"].sort_values("risk_rank").set_index("supplier_id")
+    flags = scored.groupby("supplier_id").anomaly_flag
+    assert list(stored.risk_rank) == list(range(1, len(stored) + 1))
+    assert list(stored.supplier_id) == list(ranking.index)
+    assert ranking.anomaly_rate_model.to_dict() == pytest.approx(flags.mean().to_dict())
+    assert ranking.n_flagged.to_dict() == flags.sum().to_dict()
+
+
+def test_a_second_run_gives_every_row_the_same_verdict(results, scored):
+    assert len(results["order_scoring_job"].merge(scored)) == len(scored)
 
 
-def test_a_restart_redoes_the_unfinished_stage_and_all_after_it(spark, data_dir, batch_dir):
+def test_a_restart_redoes_the_unfinished_stage_and_all_after_it(spark, odd_dir, batch_dir):
     def data_files():
         return {table.stem: set(table.glob("part-*")) for table in batch_dir.iterdir()}
 
     before, ranking = data_files(), pd.read_parquet(batch_dir / "supplier_risk_rank.parquet")
     for marker in (batch_dir / "orders_scored.parquet").glob("*_FINISHED*"):
         marker.unlink()
-    result = run_orders_to_risk(spark, data_dir, str(batch_dir))
+    result = run_orders_to_risk(spark, odd_dir, str(batch_dir))
     reused = {name for name, parts in data_files().items() if parts == before[name]}
     assert reused == {"orders_validated", "orders_features"}
     pd.testing.assert_frame_equal(result.ranking.orderBy("risk_rank").toPandas(), ranking)
 
 
-def test_unlabelled_orders_get_the_default_contamination(spark, odd_dir):
-    rows = scoring.order_scoring_unlabelled(spark, odd_dir).toPandas()
+def test_unlabelled_orders_get_the_default_contamination(results, odd_dir):
+    rows = results["order_scoring_unlabelled"]
     train = rows[rows.split == "train"]
     assert len(rows) == len(expected(odd_dir, "order_deliveries"))
     assert len(rows) - len(train) == np.ceil(0.3 * len(rows))
@@ -134,28 +159,31 @@ def test_unlabelled_orders_get_the_default_contamination(spark, odd_dir):
     assert rows.threshold_train[0] == pytest.approx(np.quantile(train.anomaly_score, 0.99))
 
 
-def test_all_detectors_and_the_rules_are_compared_on_the_same_rows(spark, data_dir, scored):
-    results = scoring.order_detector_comparison(spark, data_dir).toPandas().set_index("model")
+def test_all_detectors_and_the_rules_are_compared_on_the_same_rows(results, scored):
+    metrics = results["order_detector_comparison"].set_index("model")
     test = scored[scored.split == "test"]
     labels = (test.anomaly_flag_gen == 1).to_numpy()
-    assert set(results.index) == {"IsolationForest", "LOF", "OneClassSVM", "Rules"}
-    assert set(results.n_test) == {len(test)}
+    assert set(metrics.index) == {"IsolationForest", "LOF", "OneClassSVM", "Rules"}
+    assert set(metrics.n_test) == {len(test)}
     by_rules = brute_force.roc_auc(labels, test.anomaly_flag_rule.to_numpy())
-    assert results.roc_auc["Rules"] == pytest.approx(by_rules)
-    assert results.roc_auc["IsolationForest"] > 0.8
+    assert metrics.roc_auc["Rules"] == pytest.approx(by_rules)
+    assert metrics.roc_auc.idxmin() == "Rules"
 
 
-def test_later_orders_are_scored_from_the_saved_model_once(spark, data_dir, tmp_path, monkeypatch):
+def test_later_orders_are_scored_from_the_saved_model_once(
+    spark, odd_dir, results, tmp_path, monkeypatch
+):
     def run(cutoff):
-        return saved_model.run_later_scoring(spark, data_dir, str(tmp_path), cutoff).toPandas()
+        return saved_model.run_later_scoring(spark, odd_dir, str(tmp_path), cutoff).toPandas()
 
     cutoff = date(2024, 3, 1)
-    rows = expected(data_dir, "delivery_rows")
+    rows = expected(odd_dir, "delivery_rows")
     first = run(cutoff)
+    assert len(first.merge(results["score_later_orders"])) == len(first)
     assert len(first) == (rows.order_date >= cutoff).sum()
     assert set(first.contamination_used) == {rows[rows.order_date < cutoff].label.mean()}
     assert first.anomaly_flag.eq(first.anomaly_score >= first.threshold_train).all()
-    reasons = expected(data_dir, "rule_anomalies")
+    reasons = expected(odd_dir, "rule_anomalies")
     assert len(first.merge(reasons, on=[*KEY, "reason_codes"])) == len(first)
 
     monkeypatch.delattr(saved_model.OrderModel, "train")
@@ -163,9 +191,9 @@ def test_later_orders_are_scored_from_the_saved_model_once(spark, data_dir, tmp_
     assert run(date(2000, 1, 1)).empty
 
 
-def test_the_risk_job_shocks_only_the_riskiest_supplier(spark, data_dir):
-    before = expected(data_dir, "stream_supplier_risk")
-    rows = supplier_risk_job(spark, data_dir).toPandas().merge(before, on="supplier_id")
+def test_the_risk_job_shocks_only_the_riskiest_supplier(results, odd_dir):
+    before = expected(odd_dir, "stream_supplier_risk")
+    rows = results["supplier_risk_job"].merge(before, on="supplier_id")
     target, others = rows[rows.is_shocked], rows[~rows.is_shocked]
     assert len(rows) == len(before) and rows.risk_rank_before.eq(rows.risk_rank).all()
     assert list(target.risk_rank_before) == [1]
@@ -174,17 +202,17 @@ def test_the_risk_job_shocks_only_the_riskiest_supplier(spark, data_dir):
     assert rows.risk_rank_delta.sum() == 0
 
 
-def test_exports_reconcile_despite_awkward_ids(spark, odd_dir):
-    lines = risk_report_export(spark, odd_dir).toPandas()
+def test_exports_reconcile_despite_awkward_ids(results, odd_dir):
+    lines = results["risk_report_export"]
     ranking = expected(odd_dir, "stream_supplier_risk")
     assert len(lines.merge(ranking, on=["supplier_id", "risk_rank", "n_orders"])) == len(ranking)
     assert lines.line_no.eq(lines.risk_rank).all()
     assert lines.n_exported_orders.eq(lines.n_orders).all()
 
 
-def test_labelling_keeps_every_order_and_about_one_percent_of_labels(spark, data_dir):
-    rows = order_labelling_job(spark, data_dir).toPandas()
-    weak = expected(data_dir, "weak_labels")
+def test_labelling_keeps_every_order_and_about_one_percent_of_labels(results, odd_dir):
+    rows = results["order_labelling_job"]
+    weak = expected(odd_dir, "weak_labels")
     assert len(rows.merge(weak, on=["order_row", "weak_type"])) == len(weak) == len(rows)
     assert set(rows.keep_probability) == {0.01 / (weak.weak_flag.mean() + 1e-9)}
     assert rows.label_flag.mean() == pytest.approx(0.01, abs=0.007)

@@ -1,5 +1,6 @@
 """Reading, writing and committing tables."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from supplywarden.sources.commits import AppendTable, KeyedTable
 from supplywarden.sources.csv_files import write_csv_report
 from supplywarden.sources.dataset_folders import read_dataset_folder, write_dataset_folder
 from supplywarden.sources.order_exports import parse_order_lines, read_export_lines
+from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.schemas import ORDER_FIELDS, ORDERS, SHIPMENTS, STOCK_OPENING
 from supplywarden.sources.scratch import checkpoint_root, scratch_path, scratch_scope, store
 from supplywarden.sources.tables import read_table, read_with_fallback
@@ -74,6 +76,16 @@ def test_order_lines_follow_the_strict_grammar(spark):
     assert others[2:] == [(*[None] * 12, True)] * 11
 
 
+def test_any_text_and_any_double_survive_csv(spark, tmp_path):
+    # Made up for the test: every short string of the characters that trouble CSV parsers.
+    alphabet = ["a", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "\U0001f48a"]
+    texts = ["".join(chars) for n in (1, 2, 3) for chars in product(alphabet, repeat=n)]
+    rows = [(text, n, (-1.3) ** (n - 900), text[::-1]) for n, text in enumerate(texts)]
+    table = frame(spark, "first string, n long, x double, last string", rows)
+    stored = OutputFolder(spark, str(tmp_path), "csv").save("texts", lambda: table)
+    assert values(stored, *table.columns, by="n") == rows
+
+
 def test_a_report_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     path = tmp_path / "report.csv"
     write_csv_report(spark.range(9), str(path), ["id"])
@@ -144,6 +156,15 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     assert values(table.read(matching=frame(spark, "key string", [("a",)])), "n") == [5]
 
 
+def test_outputs_are_reused_only_by_a_run_with_the_same_key(spark, tmp_path):
+    def rows_after_saving(count, run_key):
+        outputs = OutputFolder(spark, str(tmp_path), run_key=run_key)
+        return outputs.save("table", lambda: spark.range(count)).count()
+
+    runs = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)]
+    assert [rows_after_saving(*run) for run in runs] == [1, 1, 3, 4, 5]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     lasting = Path(scratch_path(spark, "lasting"))
     store(spark.range(1), str(lasting))
