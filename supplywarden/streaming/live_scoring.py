@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModelStore
+from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.threads import run_together
 from supplywarden.functions.columns import select_available
 from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds
@@ -74,13 +75,14 @@ class LiveOrderScoring:
         return self.read().where("anomaly_flag = 1")
 
     def _score(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        features = batch
+        features, sample = batch, Sample(batch)
         for history, with_features in (
             (self._demand, with_demand_features),
             (self._lead_times, with_lead_time_features),
         ):
             known = features.unionByName(history.before(batch, batch_no), allowMissingColumns=True)
-            features = with_features(known, order=_ARRIVAL_ORDER).where(f"batch_no = {batch_no}")
+            framed = with_features(known, order=_ARRIVAL_ORDER, sample=sample)
+            features = framed.where(F.col("batch_no") == batch_no)
         version = self._models.latest_version()
         scored = self._models.load(version).score(features.select(*_DESCRIPTION, *MODEL_FEATURES))
         return with_rule_flags(scored).select(
