@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplywarden.distributed.joins import join_lookup
+from supplywarden.distributed.windows import first_per_group
 from supplywarden.operators.keys import SERIES
-from supplywarden.operators.rolling import with_demand_features
+from supplywarden.operators.rolling import FRAME_ROWS, with_demand_features
 from supplywarden.sources.commits import KeyedTable
-from supplywarden.sources.scratch import scratch_scope, stage_unless_small
+from supplywarden.sources.scratch import scratch_scope, stage, stage_unless_small
 
 _ORDER = ("order_date", "order_row")
 _INPUTS = (*SERIES, *_ORDER, "order_qty")
@@ -25,18 +27,27 @@ class DemandFeatureTable:
     def update(self, load_name: str, orders: DataFrame) -> None:
         """Merge valid orders of any date, unless a load of this name has been merged before.
 
-        Only the series of the new orders are recomputed, and only the rows with a new order in
-        their frame are written.
+        A series is recomputed only from its earliest new order on, and only the rows with a new
+        order in their frame are written.
         """
         if self._table.has(load_name):
             return
         with scratch_scope(orders.sparkSession):
             rows = orders.select(*_INPUTS, F.lit(True).alias("is_new"))
             if self._table.commits():
-                stored = self._table.read(matching=orders.select(*SERIES))
-                known = stored.select(*_INPUTS, F.lit(False).alias("is_new"))
-                unseen = rows.join(known, "order_row", "anti")
-                rows = stage_unless_small(known.unionByName(unseen), "touched-series")
+                rows = stage_unless_small(rows, "new-orders")
+                known = self._stored_around(rows).withColumn("is_new", F.lit(False))
+                rows = known.unionByName(rows.join(known, "order_row", "anti"))
             features = with_demand_features(rows, order=_ORDER, also={"affected": F.max("is_new")})
             changed = features.where("affected").drop("is_new", "affected")
             self._table.upsert(load_name, changed.withColumn("load_name", F.lit(load_name)))
+
+    def _stored_around(self, orders: DataFrame) -> DataFrame:
+        """Per series of ``orders``: the stored rows from its earliest day, and one frame before."""
+        earliest = orders.groupBy(*SERIES).agg(F.min("order_date").alias("earliest"))
+        touched = self._table.read(matching=orders.select(*SERIES)).select(*_INPUTS)
+        stored = join_lookup(touched, earliest, SERIES, ["order_row"])
+        before = stored.where("order_date < earliest")
+        lead_in = first_per_group(before, SERIES, list(map(F.desc, _ORDER)), FRAME_ROWS - 1)
+        needed = lead_in.unionByName(stored.where("order_date >= earliest"))
+        return stage(needed.select(*_INPUTS), "stored-orders")

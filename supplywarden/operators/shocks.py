@@ -5,29 +5,18 @@ lateness, the lead time KPIs and the backorder rate move; other suppliers' score
 normalisation.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplywarden.distributed.batches import to_matrix
-from supplywarden.distributed.models import map_with_models
 from supplywarden.distributed.windows import numbered_list
 from supplywarden.functions.draws import DEFAULT_SEED, uniform
 from supplywarden.operators.keys import DELIVERY_KEY
-from supplywarden.operators.risk import (
-    DEFAULT_WEIGHTS,
-    FLAT_RANGE,
-    SCORE_DECIMALS,
-    rank_suppliers,
-    supplier_kpis,
-)
+from supplywarden.operators.risk import SCORE_DECIMALS, rank_suppliers, supplier_kpis
 from supplywarden.operators.shipments import lead_time
-from supplywarden.sources.schemas import DOUBLE, LONG, TEXT, columns
 from supplywarden.sources.scratch import stage
 
 
@@ -152,16 +141,26 @@ def _stretched_kpis(deliveries: DataFrame, hit: Column, multipliers: Sequence[fl
     return stage(supplier_kpis(rows, by=["multiplier"]), "stretched-kpis")
 
 
+def kpis_before_and_after(
+    deliveries: DataFrame, hit: Column, shock: Shock
+) -> tuple[DataFrame, DataFrame]:
+    """The KPIs of all suppliers, and those of the ``hit`` suppliers under ``shock``.
+
+    Nothing is drawn: the shocked backorder rate is its expected value.
+    """
+    kpis = _stretched_kpis(deliveries, hit, [shock.lead_time_multiplier])
+    shocked = kpis.where("multiplier IS NOT NULL").withColumn(
+        "backorder_rate", _expected_backorder_rate(shock.backorder_probability)
+    )
+    return kpis.where("multiplier IS NULL"), shocked
+
+
 def expected_shock(
     deliveries: DataFrame, supplier_id: str | None, shock: Shock = Shock()
 ) -> DataFrame:
     """:func:`compare_rankings` for one shock, with the expected backorder rate and no draws."""
     hit = _is_supplier(supplier_id)
-    kpis = _stretched_kpis(deliveries, hit, [shock.lead_time_multiplier])
-    base = kpis.where("multiplier IS NULL")
-    shocked = kpis.where("multiplier IS NOT NULL").withColumn(
-        "backorder_rate", _expected_backorder_rate(shock.backorder_probability)
-    )
+    base, shocked = kpis_before_and_after(deliveries, hit, shock)
     after = base.where(~hit).unionByName(shocked)
     return compare_rankings(rank_suppliers(base), rank_suppliers(after))
 
@@ -187,73 +186,3 @@ def sensitivity_grid(
         .drop("multiplier")
     )
     return rank_suppliers(scenarios, by=["multiplier_pct", "boost_pct"])
-
-
-_STRESS_RESULT = columns(
-    supplier_id=TEXT,
-    risk_score_before=DOUBLE,
-    risk_rank_before=LONG,
-    risk_score_after=DOUBLE,
-    risk_rank_after=LONG,
-    extra_late_orders=LONG,
-    n_ranks_changed=LONG,
-)
-
-
-def stress_test(deliveries: DataFrame, shock: Shock = Shock()) -> DataFrame:
-    """Per supplier, what happens to its score, its rank and the ranking if it alone is shocked.
-
-    One pass gives every supplier's KPIs with and without the shock. A shock can move the
-    normalisation, so each scenario must rank all suppliers anew. Tasks do that against the
-    undisturbed KPIs, six numbers per supplier, and emit one row per scenario.
-    """
-    kpis = _stretched_kpis(deliveries, F.lit(True), [shock.lead_time_multiplier])
-
-    def vectors(variant: DataFrame) -> DataFrame:
-        return variant.select(
-            F.lit(0).alias("market"),
-            "supplier_id",
-            F.array(*DEFAULT_WEIGHTS).alias("kpis"),
-            F.expr("bigint(round(late_rate * n_orders)) AS late_orders"),
-        )
-
-    shocked = kpis.where("multiplier IS NOT NULL").withColumn(
-        "backorder_rate", _expected_backorder_rate(shock.backorder_probability)
-    )
-    base = kpis.where("multiplier IS NULL")
-    return map_with_models(
-        vectors(shocked), vectors(base), "market", ["supplier_id"], _load_market, _STRESS_RESULT
-    )
-
-
-def _load_market(base: pa.Table) -> Callable[[pa.Table], pa.Table]:
-    base = base.sort_by("supplier_id")
-    place_of = {supplier: place for place, supplier in enumerate(base["supplier_id"].to_pylist())}
-    kpis, late_orders = to_matrix(base["kpis"]), base["late_orders"].to_numpy()
-    scores_before, ranks_before = _scores_and_ranks(kpis)
-
-    def outcome(scenario: dict) -> dict:
-        place = place_of[scenario["supplier_id"]]
-        changed = kpis.copy()
-        changed[place] = scenario["kpis"]
-        scores, ranks = _scores_and_ranks(changed)
-        return {
-            "supplier_id": scenario["supplier_id"],
-            "risk_score_before": scores_before[place],
-            "risk_rank_before": ranks_before[place],
-            "risk_score_after": scores[place],
-            "risk_rank_after": ranks[place],
-            "extra_late_orders": scenario["late_orders"] - late_orders[place],
-            "n_ranks_changed": np.count_nonzero(ranks != ranks_before),
-        }
-
-    return lambda scenarios: pa.Table.from_pylist([outcome(row) for row in scenarios.to_pylist()])
-
-
-def _scores_and_ranks(kpis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`rank_suppliers` for a matrix of the default KPIs whose rows are in id order."""
-    spread = np.ptp(kpis, axis=0)
-    normalised = (kpis - kpis.min(axis=0)) / np.where(spread < FLAT_RANGE, np.inf, spread)
-    scores = (normalised * list(DEFAULT_WEIGHTS.values())).sum(axis=1)
-    riskiest_first = np.argsort(-scores.round(SCORE_DECIMALS), kind="stable")
-    return scores, np.argsort(riskiest_first) + 1

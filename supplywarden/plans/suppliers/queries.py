@@ -17,6 +17,7 @@ from supplywarden.operators.features import FEATURE_TABLE
 from supplywarden.operators.keys import DELIVERY_KEY
 from supplywarden.operators.labels import STORED_LABEL
 from supplywarden.operators.shipments import SHIPMENT_DATES
+from supplywarden.operators.stress import stress_test
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.sources import files
 from supplywarden.sources.csv_files import number_in_file_order
@@ -155,7 +156,7 @@ def shock_sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shock_every_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stress test: for each supplier, what changes if it alone is disrupted."""
-    return shocks.stress_test(_flagged_deliveries(spark, data_dir))
+    return stress_test(_flagged_deliveries(spark, data_dir))
 
 
 def supplier_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:

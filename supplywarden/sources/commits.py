@@ -13,6 +13,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplywarden.distributed.joins import join_lookup
 from supplywarden.sources import files
 
 _MARKERS = "_commits"
@@ -134,7 +135,8 @@ class KeyedTable(CommitLog):
         live = self._live(before)
         versions = self._scan(live)
         if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "semi")
+            wanted = join_lookup(versions, matching.distinct(), matching.columns, self.keys, "semi")
+            versions = wanted.select(*versions.columns)
         return (self._resolve(versions) if len(live) > 1 else versions).drop(_COMMIT_NO)
 
     def _live(self, before: str | None = None) -> list[Commit]:

@@ -110,6 +110,17 @@ def test_curves_enclose_the_benchmarks_average_precision(spark, datasets_dir, re
         assert [area, *set(curve.pr_auc)] == pytest.approx([row.pr_auc] * 2)
 
 
+def test_the_summary_accepts_spelled_out_headers(spark, tmp_path):
+    source = tmp_path / "results.csv"
+    source.write_text(
+        "dataset,model,anomaly_rate(test),ROC_AUC,PR_AUC,Precision@k,k,run.id\n"
+        "NA,A,0.1,0.9,0.4,0.5,10,x\n"
+        "NA,B,0.1,0.8,0.6,0.7,10,x\n"
+    )
+    best = run_benchmark_summary(spark, str(source), str(tmp_path))
+    assert tuple(best.first()) == ("NA", "B", 0.1, 0.6, 0.8, 0.7, 10, 0.9, 2)
+
+
 def test_the_summary_reads_the_results_file_of_the_benchmark(spark, report_dir, results, tmp_path):
     run_benchmark_summary(spark, str(report_dir / "results.csv"), str(tmp_path))
     best = pd.read_csv(tmp_path / "best_models.csv").set_index("dataset").pr_auc
