@@ -17,7 +17,7 @@ from supplywarden.sources.scratch import input_bytes, stage
 # Turns the rows of one key's model (none, if the key has no model) into a function of a batch.
 Loader = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
-_MODELS_KEPT_LOADED = 64
+_MODELS_KEPT_LOADED = 16
 
 
 def map_with_models(
@@ -40,8 +40,12 @@ def map_with_models(
         shards = rows.groupBy(key).agg(F.ceil(F.count("*") / batch_rows).alias("shards"))
         return map_in_shards(rows, models, key, row_id, load, schema, shards)
 
-    stored = models.toArrow()
-    by_key = spark.sparkContext.broadcast(dict(groups_of(stored, key)))
+    stored = models.toArrow().combine_chunks()
+    every_model = dict(groups_of(stored, key))
+    if len(every_model) > _MODELS_KEPT_LOADED:
+        # A task then meets each model once, instead of once in every batch.
+        rows = rows.sortWithinPartitions(key)
+    by_key = spark.sparkContext.broadcast(every_model)
     no_model = stored.schema.empty_table()
     output = to_arrow_schema(schema)
 

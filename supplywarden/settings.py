@@ -28,8 +28,9 @@ SMALL_TABLE_BYTES = Setting("spark.supplywarden.smallTableBytes", 10 * MIB)
 # Large window groups and join keys are divided into pieces of at least about this many rows.
 CHUNK_ROWS = Setting("spark.supplywarden.chunkRows", 50_000)
 
-# Fitted models are broadcast up to this stored size, and shuffled to their rows beyond it.
-MODEL_BROADCAST_BYTES = Setting("spark.supplywarden.modelBroadcastBytes", 64 * MIB)
+# Fitted models are broadcast up to this stored size, and shuffled to their rows beyond it. In
+# memory they take about five times as much, in every Python worker.
+MODEL_BROADCAST_BYTES = Setting("spark.supplywarden.modelBroadcastBytes", 32 * MIB)
 
 # The neighbour index divides a cell that holds more training rows than this.
 CELL_ROWS = Setting("spark.supplywarden.cellRows", 32_768)

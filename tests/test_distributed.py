@@ -1,8 +1,10 @@
 """The skew-proof building blocks give plain results, and really do divide hot groups."""
 
+import uuid
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import Window
@@ -137,3 +139,13 @@ def test_models_are_broadcast_only_within_their_limit(spark, cluster_plans, limi
         shifted = map_with_models(rows, models, "key", ["n"], load, rows.schema)
     assert operator in plan_of(shifted)
     assert values(shifted, "n") == [-1, *range(1000, 1100)]
+
+
+def test_a_task_loads_each_of_many_models_once(spark):
+    def load(model):
+        load_id = uuid.uuid4().hex
+        return lambda rows: pa.table({"key": rows["key"], "load_id": [load_id] * len(rows)})
+
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id % 100 AS key", "'' AS load_id")
+    loads = map_with_models(rows, spark.range(100).toDF("key"), "key", ["key"], load, rows.schema)
+    assert loads.distinct().count() == 100

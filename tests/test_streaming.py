@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from supplywarden.detectors.forest import IsolationForest
@@ -22,7 +23,7 @@ from supplywarden.streaming.live_scoring import LiveOrderScoring
 from supplywarden.streaming.order_intake import OrderIntake
 from supplywarden.streaming.probe_scoring import ProbeScoring
 from supplywarden.streaming.route_exceptions import RouteExceptions
-from supplywarden.streaming.runner import stream_files
+from supplywarden.streaming.runner import for_each_batch, stream_files, wait_for
 from supplywarden.streaming.stock_balance import StockBalance
 from supplywarden.streaming.supplier_risk import LiveSupplierRisk
 from tests.builders import arrow_table, day, order, session_settings, shipment, values, write_table
@@ -49,7 +50,9 @@ class Arrivals:
     def deliver(self, table, number: int) -> None:
         rows = pq.read_table(Path(self.source) / f"{table.name}.parquet")
         chosen = np.random.default_rng(0).permutation(len(rows))[number::FILES]
-        pq.write_table(rows.take(chosen), self.inbox(table) / f"{number}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(rows.take(chosen), self.folder / "upload")
+        (self.folder / "upload").rename(self.inbox(table) / f"{number}.parquet")
 
     def forget_last_batch(self) -> None:
         """As after a crash: the batch has been written, but the checkpoint does not know."""
@@ -95,6 +98,32 @@ def test_order_intake(spark, arrivals):
     arrivals.assert_equals_sql(intake.daily_counts(), "stream_order_validation")
 
 
+def test_with_an_interval_a_job_keeps_following_its_inbox(spark, arrivals):
+    routes = RouteExceptions(spark, arrivals.job_dir)
+    query = routes.start(stream_files(spark, arrivals.inbox(SHIPMENTS), SHIPMENTS), "1 second")
+    try:
+        query.processAllAvailable()
+        for number in range(FILES):
+            arrivals.deliver(SHIPMENTS, number)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    arrivals.assert_equals_sql(routes.read(), "stream_route_exceptions")
+
+
+def test_one_failing_query_stops_those_it_runs_with(arrivals, tmp_path):
+    def refuse(batch, batch_no):
+        raise ValueError("unusable batch")
+
+    arrivals.deliver(ORDERS, 0)
+    idle = for_each_batch(arrivals.stream(SHIPMENTS), refuse, str(tmp_path / "idle"), "1 second")
+    failing = for_each_batch(arrivals.stream(ORDERS), refuse, str(tmp_path / "failing"))
+    with pytest.raises(StreamingQueryException, match="unusable batch"):
+        wait_for(idle, failing)
+    assert not idle.isActive
+
+
 def test_delivery_alerts_keep_waiting_rows_and_their_first_salting(spark, arrivals):
     alerts = DeliveryAlerts(spark, arrivals.job_dir)
     hot = iter([(HotKeys(["O1"], 3), HotKeys(["O0"], 5)), NO_HOT_IDS])
