@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywarden.detectors.options import TrainingOptions
-from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModel, OrderModelStore
+from supplywarden.detectors.order_model import MODEL_INPUTS, OrderModel, OrderModelStore
 from supplywarden.functions.columns import select_available
 from supplywarden.operators.features import fill_gaps, gap_medians, rolling_features
-from supplywarden.operators.keys import DELIVERY_KEY, STORED_ORDER
-from supplywarden.operators.labels import STORED_LABEL
+from supplywarden.operators.keys import STORED_ORDER
 from supplywarden.sources import files
 from supplywarden.sources.commits import KeyedTable
 from supplywarden.sources.schemas import DATE, DOUBLE, INT, LONG, ORDERS, SHIPMENTS, TEXT, columns
@@ -39,8 +38,7 @@ def staged_model_inputs(
     """The model's features for all valid orders in ``input_dir``, gaps still open."""
     orders, shipments = (read_table(spark, input_dir, table) for table in (ORDERS, SHIPMENTS))
     features = rolling_features(orders, shipments, lead_time_order=lead_time_order)
-    needed = [*DELIVERY_KEY, "order_date", *MODEL_FEATURES, STORED_LABEL]
-    return stage(select_available(features, needed), "features")
+    return stage(select_available(features, [*MODEL_INPUTS, "order_date"]), "features")
 
 
 def publish_order_model(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywarden.detectors import order_model
+from supplywarden.detectors.order_model import MODEL_FEATURES, MODEL_INPUTS
 from supplywarden.jobs.order_scoring import run_order_scoring
 from supplywarden.jobs.saved_model import run_later_scoring
 from supplywarden.operators import reports
@@ -18,8 +19,6 @@ from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.scratch import scratch_path, stage
 
-_UNLABELLED = (*DELIVERY_KEY, *order_model.MODEL_FEATURES)
-_LABELLED = (*_UNLABELLED, STORED_LABEL)
 _VERDICT = (
     "split",
     "anomaly_score",
@@ -39,13 +38,13 @@ def order_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_scoring_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders scored without any label: a plain split and the default 1% contamination."""
-    scored = order_model.score_orders(Inputs(spark, data_dir).features(_UNLABELLED))
-    return scored.select(*DELIVERY_KEY, *_VERDICT)
+    features = Inputs(spark, data_dir).features([*DELIVERY_KEY, *MODEL_FEATURES])
+    return order_model.score_orders(features).select(*DELIVERY_KEY, *_VERDICT)
 
 
 def order_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rates, precision, recall and overlap of model and rules on the held-out orders."""
-    scored = order_model.score_orders(Inputs(spark, data_dir).features(_LABELLED))
+    scored = order_model.score_orders(Inputs(spark, data_dir).features(MODEL_INPUTS))
     return order_model.holdout_report(scored)
 
 
@@ -53,7 +52,7 @@ def top_anomalies(
     spark: SparkSession, data_dir: str, length: int = 200, only_flagged: bool = True
 ) -> DataFrame:
     """The model-flagged orders with the highest scores, with their reasons."""
-    features = Inputs(spark, data_dir).features([*_LABELLED, "order_date", *ORDER_IDS])
+    features = Inputs(spark, data_dir).features([*MODEL_INPUTS, "order_date", *ORDER_IDS])
     return reports.top_anomalies(order_model.score_orders(features), length, only_flagged)
 
 
@@ -61,7 +60,7 @@ def order_contamination_sweep(
     spark: SparkSession, data_dir: str, permilles: Sequence[int] = (1, 5, 10, 20, 50, 100, 500)
 ) -> DataFrame:
     """Threshold, alert volume, precision and recall at several alert budgets, from one model."""
-    scored = order_model.split_and_score(Inputs(spark, data_dir).features(_LABELLED))
+    scored = order_model.split_and_score(Inputs(spark, data_dir).features(MODEL_INPUTS))
     sweep = contamination_sweep(scored, "anomaly_score", stored_label(), permilles)
     shown = sweep.drop("label_rate", "flag_rate", "flag_overlap")
     return shown.withColumnRenamed("n_rows", "n_test")
@@ -69,7 +68,7 @@ def order_contamination_sweep(
 
 def order_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each detector, and the rules, rank the labelled incidents among held-out orders."""
-    return order_model.compare_order_detectors(Inputs(spark, data_dir).features(_LABELLED))
+    return order_model.compare_order_detectors(Inputs(spark, data_dir).features(MODEL_INPUTS))
 
 
 def score_later_orders(
