@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from supplywarden.settings import SHUFFLE_PARTITIONS
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One job compiles more than the default 100 classes, and its later stages reuse many.
@@ -20,4 +22,9 @@ def build_session(
 ) -> SparkSession:
     """The active session, or a new one. Any other session works with the library too."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 partitions makes one machine spend its time on empty tasks.
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS.key, None):
+        spark.conf.set(SHUFFLE_PARTITIONS.key, str(context.defaultParallelism))
+    return spark
