@@ -155,6 +155,8 @@ def _grow(samples: np.ndarray, random: np.random.Generator) -> pa.Table:
 
 
 def _load_forest(model: pa.Table) -> Callable[[pa.Table], pa.Table]:
+    if model.num_rows == 0:
+        raise ValueError("Cannot score rows of a dataset that had no training rows")
     paths = PathLengths(model["nodes"].combine_chunks())
 
     def score(rows: pa.Table) -> pa.Table:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from supplywarden.detectors.forest import IsolationForest
 from supplywarden.settings import MODEL_BROADCAST_BYTES
@@ -96,6 +97,12 @@ def test_a_far_outlier_scores_highest_and_uninformative_training_is_neutral(scor
     assert scores["equal", 1].anomaly_score == pytest.approx(0.5)
 
 
+def test_scoring_a_dataset_without_a_forest_fails_clearly(spark, forest):
+    unknown = probe_frame(spark, {"unknown": np.ones((1, 2))})
+    with pytest.raises(PythonException, match="no training rows"):
+        forest.score(unknown, ["probe_id"]).collect()
+
+
 def test_partitioning_saving_and_shuffled_models_change_no_score(spark, scores, tmp_path):
     IsolationForest.fit(training_frame(spark, TRAIN).repartition(5)).save(str(tmp_path))
     with session_settings(spark, {MODEL_BROADCAST_BYTES.key: 0}):
