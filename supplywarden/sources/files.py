@@ -33,6 +33,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each file directly inside ``folder``, by name."""
+    system, location = _locate(spark, folder)
+    found = (status for status in system.listStatus(location) if status.isFile())
+    return {status.getPath().getName(): status.getLen() for status in found}
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``source`` the unused path ``target`` on the same file system."""
+    system, location = _locate(spark, source)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder at ``path`` is replaced or added to."""
     system, location = _locate(spark, path)
