@@ -103,16 +103,20 @@ class _Characters:
 def fit_character_model(docs: DataFrame) -> np.ndarray:
     """The log probability of each symbol after each three, counted over every ``text``.
 
+    Doubtful characters are left out, or a popular disguise would come to count as plain language.
     Orders are interpolated by Witten and Bell's rule. The table always has 32^4 entries.
     """
 
     def grams(column: pa.Array) -> np.ndarray:
-        symbols = _Characters(column).symbols()
-        codes = symbols[:-_CONTEXT].astype(np.int32)
+        characters = _Characters(column)
+        symbols, is_plain = characters.symbols(), characters.doubts() == 0
+        codes, counted = symbols[:-_CONTEXT].astype(np.int32), is_plain[:-_CONTEXT].copy()
         for step in range(1, _CONTEXT + 1):
             codes *= _N_SYMBOLS
             codes += symbols[step : len(codes) + step]
-        return codes
+            counted &= is_plain[step : len(codes) + step]
+        # Four blanks are mostly the padding of a block, whose amount depends on the partitioning.
+        return codes[counted & (codes > 0)]
 
     counts = tally(docs, grams, _N_STATES * _N_SYMBOLS)
     chances = np.full(_N_SYMBOLS, 1 / _N_SYMBOLS)
