@@ -43,16 +43,16 @@ def sort_suffixes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sort each bucket of ``suffixes`` by their first ``depth`` bytes, which all must have.
 
-    Returns the suffix array, and for each entry whether a neighbour equals it to that depth.
+    Returns the suffix array, and for each entry whether it equals the one before to that depth.
     """
     order = suffixes.copy()
     buckets = _Groups(offsets_of(bucket_sizes)[:-1], bucket_sizes, np.zeros_like(bucket_sizes))
     shallow_depth = min(SHALLOW_DEPTH, depth - depth % _KEY_BYTES)
     deep = _multikey_quicksort(texts, order, buckets, shallow_depth)
     equal = _blind_trie_sort(texts, order, deep, depth)
-    repeated = np.zeros(len(order), bool)
-    repeated[ranges(equal.start, equal.size)] = True
-    return order, repeated
+    tied = np.zeros(len(order), bool)
+    tied[ranges(equal.start + 1, equal.size - 1)] = True
+    return order, tied
 
 
 def _multikey_quicksort(texts: Texts, order: np.ndarray, groups: _Groups, limit: int) -> _Groups:

@@ -5,18 +5,21 @@ of a corpus can be sorted in independent buckets, one per anchor. Consecutive su
 their anchor and travel as one segment, and only segments whose anchor occurs twice travel at all.
 Hashes decide nothing but the bucket; strings are found equal by comparing their bytes.
 
-A bucket that is too large for a task loses its identical segments, which are repeats as a whole.
-The distinct ones are then divided again by longer anchors.
+A bucket that is too large for a task is dealt into chunks, whose suffix arrays settle its frequent
+strings. Each chunk passes on one occurrence of every string it has, and these are sorted again in
+the buckets of longer anchors.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.llm.arrays import GOLDEN, minimizers, ranges, runs
+from supplywarden.llm.arrays import GOLDEN, minimizers, owners, ranges, runs
 from supplywarden.llm.corpus import Corpus
 from supplywarden.llm.deep_shallow import sort_suffixes
 from supplywarden.llm.spans import SPAN_SCHEMA, cut_out, merge_spans, with_span_text
@@ -36,6 +39,8 @@ _NARROWING = 12
 # Anchors are chosen this many positions at a time, which keeps the arrays in the processor cache.
 _STRIDE = 1 << 15
 
+_SEGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, uses int"
+
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     """Cut from ``text`` each byte inside a string of ``min_bytes`` that also starts elsewhere.
@@ -65,46 +70,32 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int) -> DataFra
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(block, length, anchor_bytes) for block in text_blocks(batches))
 
-    located = settle(texts.mapInArrow(locate, f"{SPAN_SCHEMA}, anchor long, uses int"), "anchors")
+    segments, spans, limit = settle(texts.mapInArrow(locate, _SEGMENT_SCHEMA), "anchors"), [], None
+    while True:
+        buckets = settle(_shared_anchors(segments, length), "buckets")
+        total, largest = buckets.agg(F.sum("load"), F.max("load")).first()
+        limit = limit or _chunk_limit(texts.sparkSession, total)
+        wanted = look_up(segments, buckets, "anchor", ["key", "start"])
+        if not spans:
+            wanted = with_span_text(wanted, texts)
+        anchor_bytes = length - (length - anchor_bytes) // _NARROWING
+        found = settle(_sort_buckets(wanted, limit, length, anchor_bytes), "sorted-buckets")
+        spans.append(found.where("text IS NULL").select("key", "start", "end"))
+        if (largest or 0) <= limit:
+            return reduce(DataFrame.union, spans)
+        segments = found.where("text IS NOT NULL")
+
+
+def _chunk_limit(spark: SparkSession, total: int | None) -> int:
+    """A chunk takes several segments at least, or copies of one string would never thin out."""
+    return max(8 * _EXTRA_SUFFIXES, group_limit(spark, total, BUCKET_SUFFIXES.get(spark), 16))
+
+
+def _shared_anchors(segments: DataFrame, length: int) -> DataFrame:
+    """The anchors that are used more than once, with the ``load`` of their buckets."""
     load = F.col("end") - F.col("start") - length + 1 + _EXTRA_SUFFIXES
-    buckets = located.groupBy("anchor").agg(F.sum("uses").alias("uses"), F.sum(load).alias("load"))
-    buckets = settle(buckets.where("uses > 1").drop("uses"), "buckets")
-    wanted = look_up(located, buckets, "anchor", ["key", "start"])
-    segments = settle(with_span_text(wanted, texts), "segments")
-
-    spark = texts.sparkSession
-    total, largest = buckets.agg(F.sum("load"), F.max("load")).first()
-    limit = group_limit(spark, total, BUCKET_SUFFIXES.get(spark), latitude=16)
-    spans = _sort_buckets(segments.where(F.col("load") <= limit), length)
-    if (largest or 0) <= limit:
-        return spans
-    return spans.union(_divide_further(segments.where(F.col("load") > limit), length, anchor_bytes))
-
-
-def _divide_further(segments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
-    """The repeated spans in the segments of oversized buckets."""
-    distinct = segments.groupBy("anchor", "uses", "text").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("origin")
-    )
-    distinct = settle(distinct.withColumn("key", F.monotonically_increasing_id()), "distinct")
-    digest = F.sha2("text", 256).alias("digest")
-    copied = look_up(
-        segments.select("key", "start", "end", digest),
-        distinct.where("copies > 1").select(digest),
-        "digest",
-        ["key", "start"],
-    )
-    if anchor_bytes < length:
-        longer = length - (length - anchor_bytes) // _NARROWING
-        within = _repeated_spans(distinct.select("key", "text"), length, longer)
-    else:
-        # The anchor is the whole string, so these buckets are left with hardly any segments.
-        within = _sort_buckets(distinct.withColumn("start", F.lit(0)), length)
-    origins = distinct.where("copies = 1").select("key", "origin").hint("shuffle_hash")
-    moved = within.join(origins, "key").select(
-        "origin.key", F.col("origin.start") + F.col("start"), F.col("origin.start") + F.col("end")
-    )
-    return copied.drop("digest").union(moved)
+    totals = (F.sum("uses").alias("uses"), F.sum(load).alias("load"))
+    return segments.groupBy("anchor").agg(*totals).where("uses > 1").drop("uses")
 
 
 def _segments(block: pa.RecordBatch, length: int, anchor_bytes: int) -> pa.RecordBatch:
@@ -158,43 +149,87 @@ def _rolling_hashes(texts: Texts, start: int, end: int, width: int) -> np.ndarra
     return hashes
 
 
-def _sort_buckets(segments: DataFrame, length: int) -> DataFrame:
+def _sort_buckets(
+    segments: DataFrame, limit: int, length: int, next_anchor_bytes: int
+) -> DataFrame:
+    """Repeated spans, which have no ``text``, and the segments that divided buckets pass on."""
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_repeats_in_buckets(block, length) for block in group_blocks(batches, "anchor"))
-
-    rows = segments.select("anchor", "uses", "key", "start", "text")
-    return grouped(rows, "anchor").mapInArrow(sort, SPAN_SCHEMA)
-
-
-def _repeats_in_buckets(block: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """The repeated spans in whole buckets. Identical segments enter the suffix array once."""
-    distinct = block["text"].dictionary_encode()
-    segment_of_row = distinct.indices.to_numpy()
-    _, row_of_segment, copies = np.unique(segment_of_row, return_index=True, return_counts=True)
-    texts = Texts(utf8(distinct.dictionary))
-
-    # There is nothing to learn in a bucket that uses its anchor once, or that holds only copies.
-    first, n_segments = runs(block["anchor"].to_numpy()[row_of_segment])
-    uses = np.add.reduceat(block["uses"].to_numpy()[row_of_segment], first)
-    undecided = (uses > 1) & (np.minimum.reduceat(copies, first) == 1)
-    n_suffixes = (texts.lengths - length + 1) * np.repeat(undecided, n_segments)
-    suffixes = ranges(texts.starts, n_suffixes)
-    order, repeated = sort_suffixes(texts, suffixes, np.add.reduceat(n_suffixes, first), length)
-
-    starts_repeat = np.zeros(len(texts.data), bool)
-    starts_repeat[order[repeated]] = True
-    edges = np.flatnonzero(np.diff(starts_repeat, prepend=False))
-    segment = texts.text_at(edges[::2])
-    copied = np.flatnonzero(copies[segment_of_row] > 1)
-    rows = np.append(row_of_segment[segment], copied)
-    starts = np.append(edges[::2] - texts.starts[segment], np.zeros_like(copied))
-    ends = edges[1::2] - texts.starts[segment] + length - 1
-    ends = np.append(ends, texts.lengths[segment_of_row[copied]])
-    origin = block["start"].to_numpy()[rows]
-    return pa.record_batch(
-        {
-            "key": block["key"].take(rows),
-            "start": (origin + starts).astype(np.int32),
-            "end": (origin + ends).astype(np.int32),
-        }
-    )
+        for block in group_blocks(batches, "chunk"):
+            chunks = _SortedChunks(block, length)
+            parts = [pa.table(chunks.repeated_spans()), chunks.passed_on(next_anchor_bytes)]
+            yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+    n_chunks = F.ceil(F.col("load") / limit)
+    chunk = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), n_chunks)).alias("chunk")
+    rows = segments.select(chunk, (n_chunks > 1).alias("divided"), "uses", "key", "start", "text")
+    return grouped(rows, "chunk").mapInArrow(sort, f"{_SEGMENT_SCHEMA}, text binary")
+
+
+class _SortedChunks:
+    """The suffix arrays of a block of whole chunks. Identical segments enter them once."""
+
+    def __init__(self, block: pa.RecordBatch, length: int):
+        self._block, self._length = block, length
+        wording = block["text"].dictionary_encode().indices.to_numpy()
+        chunk = owners(runs(block["chunk"].to_numpy())[1])
+        _, self._rows, segment_of_row, copies = np.unique(chunk << 32 | wording, True, True, True)
+        self._is_copy = copies[segment_of_row] > 1
+        self._texts = Texts(utf8(block["text"].take(self._rows)))
+        self._divided = block["divided"].to_numpy(zero_copy_only=False)[self._rows]
+
+        # A whole bucket has nothing to tell if it uses its anchor once, or holds only copies.
+        first, n_segments = runs(chunk[self._rows])
+        uses = np.add.reduceat(block["uses"].to_numpy()[self._rows], first)
+        undecided = (uses > 1) & (np.minimum.reduceat(copies, first) == 1) | self._divided[first]
+        n_suffixes = (self._texts.lengths - length + 1) * np.repeat(undecided, n_segments)
+        sizes = np.add.reduceat(n_suffixes, first)
+        suffixes = ranges(self._texts.starts, n_suffixes)
+        self._order, self._tied = sort_suffixes(self._texts, suffixes, sizes, length)
+        self._in_divided = np.repeat(self._divided[first], sizes)
+
+    def repeated_spans(self) -> pa.RecordBatch:
+        """All of each identical segment, and the runs of strings with an equal neighbour."""
+        rows, starts, ends = self._stretches(self._order[self._tied | np.roll(self._tied, -1)])
+        copied = np.flatnonzero(self._is_copy)
+        rows, starts = np.append(rows, copied), np.append(starts, np.zeros_like(copied))
+        ends = np.append(ends, pc.binary_length(self._block["text"]).to_numpy()[copied])
+        return self._in_documents(rows, starts, ends)
+
+    def passed_on(self, anchor_bytes: int) -> pa.Table:
+        """Segments with longer anchors that hold each distinct string of a divided bucket once."""
+        order, tied = self._order[self._in_divided], self._tied[self._in_divided]
+        rows, starts, ends = self._stretches(np.minimum.reduceat(order, np.flatnonzero(~tied)))
+        stretches = {"key": np.arange(len(rows)), "text": self._bytes(rows, starts, ends)}
+        found = _segments(pa.record_batch(stretches), self._length, anchor_bytes)
+        stretch = found["key"].to_numpy()
+        places = rows[stretch], *(starts[stretch] + found[side] for side in ("start", "end"))
+        spans = self._in_documents(*places)
+        columns = [*spans.columns, found["anchor"], found["uses"], self._bytes(*places)]
+        return pa.table(columns, [*found.schema.names, "text"])
+
+    def _stretches(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, start and end of the bytes that each run of these suffixes' strings covers."""
+        chosen = np.zeros(len(self._texts.data), bool)
+        chosen[suffixes] = True
+        edges = np.flatnonzero(np.diff(chosen, prepend=False))
+        segment = self._texts.text_at(edges[::2])
+        starts, ends = edges.reshape(-1, 2).T - self._texts.starts[segment]
+        return self._rows[segment], starts, ends + self._length - 1
+
+    def _bytes(self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        texts = utf8(self._block["text"].take(rows))
+        places = zip(texts, starts.tolist(), ends.tolist(), strict=True)
+        return pa.array([text[start:end] for text, start, end in places], pa.binary())
+
+    def _in_documents(
+        self, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.RecordBatch:
+        origin = self._block["start"].to_numpy()[rows]
+        return pa.record_batch(
+            {
+                "key": self._block["key"].take(rows),
+                "start": (origin + starts).astype(np.int32),
+                "end": (origin + ends).astype(np.int32),
+            }
+        )
