@@ -50,3 +50,11 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     padded_left = np.column_stack([left, left_norms, np.ones(len(left))])
     padded_right = np.column_stack([-2 * right, np.ones(len(right)), right_norms])
     return padded_left @ padded_right.T
+
+
+def on_grid(points: np.ndarray) -> np.ndarray:
+    """Standardised vectors rounded to 2 ** -16, so that their products add up exactly.
+
+    A matrix product then gives a row the same result wherever in a batch it stands.
+    """
+    return np.round(points * 2**16) / 2**16

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplywarden.detectors import lof
+from supplywarden.detectors.approximate import ApproximateIndex
 from supplywarden.detectors.forest import IsolationForest
 from supplywarden.detectors.neighbours import NeighbourIndex, listed, with_neighbour_columns
 from supplywarden.detectors.scaler import Scaler
@@ -91,7 +92,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the 35 nearest training rows of each new reading, from far fewer comparisons."""
     train, probes = _standardised(spark, data_dir)
-    found = NeighbourIndex.build(train).search(probes, _PROBE, exact=False)
+    found = ApproximateIndex.tuned(train, [probes]).search(probes, _PROBE)
     return listed(found).select(*_NEIGHBOUR)
 
 
