@@ -1,79 +1,111 @@
 """A stress test in which every supplier is shocked in turn."""
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplywarden.distributed.batches import to_matrix
-from supplywarden.distributed.models import map_with_models
-from supplywarden.operators.risk import DEFAULT_WEIGHTS, FLAT_RANGE, SCORE_DECIMALS
-from supplywarden.operators.shocks import Shock, kpis_before_and_after
-from supplywarden.settings import SHUFFLE_PARTITIONS
-from supplywarden.sources.schemas import DOUBLE, LONG, TEXT, columns
-
-_STRESS_RESULT = columns(
-    supplier_id=TEXT,
-    risk_score_before=DOUBLE,
-    risk_rank_before=LONG,
-    risk_score_after=DOUBLE,
-    risk_rank_after=LONG,
-    extra_late_orders=LONG,
-    n_ranks_changed=LONG,
+from supplywarden.distributed.joins import join_lookup
+from supplywarden.distributed.windows import with_group_aggregates, with_running_totals
+from supplywarden.operators.risk import (
+    DEFAULT_WEIGHTS,
+    rank_suppliers,
+    score_suppliers,
+    settled_score,
 )
+from supplywarden.operators.shocks import Shock, kpis_before_and_after
+from supplywarden.sources.scratch import stage
+
+_ID = ["supplier_id"]
+_KPIS = list(DEFAULT_WEIGHTS)
 
 
 def stress_test(deliveries: DataFrame, shock: Shock = Shock()) -> DataFrame:
-    """Per supplier, what happens to its score, its rank and the ranking if it alone is shocked.
+    """Per supplier, what happens to its score, its rank and the ranking if it alone is shocked."""
+    return stress_outcomes(*kpis_before_and_after(deliveries, F.lit(True), shock))
+
 
-    One pass gives every supplier's KPIs with and without the shock. A shock can move the
-    normalisation, so each scenario must rank all suppliers anew. Tasks do that against the
-    undisturbed KPIs, six numbers per supplier, and emit one row per scenario.
+def stress_outcomes(base: DataFrame, shocked: DataFrame) -> DataFrame:
+    """:func:`stress_test` from every supplier's undisturbed and shocked KPIs.
+
+    Most shocks leave the smallest and largest value of every KPI as they are. Then only the
+    supplier's own score moves, and one sort places all such scores among the undisturbed ones.
+    Everyone is ranked anew only for the shocks that move a bound.
     """
-    base, shocked = map(_as_vectors, kpis_before_and_after(deliveries, F.lit(True), shock))
-    scenarios = shocked.repartition(SHUFFLE_PARTITIONS.get(deliveries.sparkSession), "supplier_id")
-    return map_with_models(scenarios, base, "market", ["supplier_id"], _load_market, _STRESS_RESULT)
+    late_orders = F.expr("bigint(round(late_rate * n_orders))")
+    before = rank_suppliers(base).select(
+        *_ID,
+        F.struct(*_KPIS).alias("before"),
+        F.col("risk_score").alias("risk_score_before"),
+        F.col("risk_rank").alias("risk_rank_before"),
+        late_orders.alias("late_before"),
+    )
+    after = shocked.select(*_ID, F.struct(*_KPIS).alias("after"), late_orders.alias("late_after"))
+    suppliers = stage(_with_moves_bound(stage(before.join(after, _ID), "shocks")), "shocks")
+    outcomes = _within_bounds(suppliers).unionByName(_ranked_anew(suppliers))
+    return suppliers.join(outcomes, _ID).select(
+        *_ID,
+        "risk_score_before",
+        "risk_rank_before",
+        F.col("risk_score").alias("risk_score_after"),
+        F.col("risk_rank").alias("risk_rank_after"),
+        (F.col("late_after") - F.col("late_before")).alias("extra_late_orders"),
+        "n_ranks_changed",
+    )
 
 
-def _as_vectors(kpis: DataFrame) -> DataFrame:
-    return kpis.select(
-        F.lit(0).alias("market"),
-        "supplier_id",
-        F.array(*DEFAULT_WEIGHTS).alias("kpis"),
-        F.expr("bigint(round(late_rate * n_orders)) AS late_orders"),
+def _with_moves_bound(suppliers: DataFrame) -> DataFrame:
+    """A shock moves a bound by passing it, or by taking away the only supplier that is at it."""
+    ends = {f"{end}_{kpi}": (end, kpi) for kpi in _KPIS for end in ("min", "max")}
+    bounds = {name: F.expr(f"{end}(before.{kpi})") for name, (end, kpi) in ends.items()}
+    holders = {f"at_{n}": F.expr(f"count_if(before.{kpi} = {n})") for n, (_, kpi) in ends.items()}
+
+    def moves(name: str, end: str, kpi: str) -> Column:
+        passes = f"after.{kpi} {'<' if end == 'min' else '>'} {name}"
+        leaves = f"before.{kpi} = {name} AND after.{kpi} != {name}"
+        return F.expr(f"{passes} OR ({leaves} AND at_{name} = 1)")
+
+    bounded = with_group_aggregates(suppliers, [], bounds, _ID)
+    moves_bound = reduce(or_, (moves(name, *end) for name, end in ends.items()))
+    counted = with_group_aggregates(bounded, [], holders, _ID)
+    return counted.select(*suppliers.columns, moves_bound.alias("moves_bound"))
+
+
+def _within_bounds(suppliers: DataFrame) -> DataFrame:
+    """A supplier that passes some others changes their ranks and its own, and no more."""
+    kept = [*_ID, "risk_rank_before"]
+    undisturbed = suppliers.selectExpr(*kept, "before.*", "1 AS undisturbed")
+    shocked = suppliers.where("NOT moves_bound").selectExpr(*kept, "after.*", "0 AS undisturbed")
+    scored = score_suppliers(undisturbed.union(shocked)).withColumn("descending", -settled_score())
+    order = ["descending", *_ID, "undisturbed"]
+    placed = with_running_totals(scored, [], order, {"ahead": F.col("undisturbed")})
+    rank = "if(ahead < risk_rank_before, ahead + 1, ahead)"
+    return placed.where("undisturbed = 0").selectExpr(
+        *_ID,
+        "risk_score",
+        f"{rank} AS risk_rank",
+        f"if({rank} = risk_rank_before, 0, abs({rank} - risk_rank_before) + 1) AS n_ranks_changed",
     )
 
 
-def _load_market(base: pa.Table) -> Callable[[pa.Table], pa.Table]:
-    base = base.sort_by("supplier_id")
-    place_of = {supplier: place for place, supplier in enumerate(base["supplier_id"].to_pylist())}
-    kpis, late_orders = to_matrix(base["kpis"]), base["late_orders"].to_numpy()
-    scores_before, ranks_before = _scores_and_ranks(kpis)
-
-    def outcome(scenario: dict) -> dict:
-        place = place_of[scenario["supplier_id"]]
-        changed = kpis.copy()
-        changed[place] = scenario["kpis"]
-        scores, ranks = _scores_and_ranks(changed)
-        return {
-            "supplier_id": scenario["supplier_id"],
-            "risk_score_before": scores_before[place],
-            "risk_rank_before": ranks_before[place],
-            "risk_score_after": scores[place],
-            "risk_rank_after": ranks[place],
-            "extra_late_orders": scenario["late_orders"] - late_orders[place],
-            "n_ranks_changed": np.count_nonzero(ranks != ranks_before),
-        }
-
-    return lambda scenarios: pa.Table.from_pylist([outcome(row) for row in scenarios.to_pylist()])
-
-
-def _scores_and_ranks(kpis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`rank_suppliers` for a matrix of the default KPIs whose rows are in id order."""
-    spread = np.ptp(kpis, axis=0)
-    normalised = (kpis - kpis.min(axis=0)) / np.where(spread < FLAT_RANGE, np.inf, spread)
-    scores = (normalised * list(DEFAULT_WEIGHTS.values())).sum(axis=1)
-    riskiest_first = np.argsort(-scores.round(SCORE_DECIMALS), kind="stable")
-    return scores, np.argsort(riskiest_first) + 1
+def _ranked_anew(suppliers: DataFrame) -> DataFrame:
+    moving = suppliers.where("moves_bound").select(_ID)
+    numbered = stage(with_running_totals(moving, [], _ID, {"own_scenario": F.lit(1)}), "scenarios")
+    n_scenarios = numbered.count()
+    scenarios = (
+        join_lookup(suppliers, numbered, _ID, _ID, "left")
+        .withColumn("scenario", F.explode(F.sequence(F.lit(0), F.lit(n_scenarios))))
+        .where("scenario > 0")
+        .withColumn("is_shocked", F.expr("scenario <=> own_scenario"))
+        .withColumn("kpis", F.expr("if(is_shocked, after, before)"))
+        .select("scenario", *_ID, "is_shocked", "risk_rank_before", "kpis.*")
+    )
+    own = F.when(F.col("is_shocked"), F.struct(*_ID, "risk_score", "risk_rank"))
+    changed = F.count_if(F.col("risk_rank") != F.col("risk_rank_before"))
+    return (
+        rank_suppliers(stage(scenarios, "scenario-kpis"), by=["scenario"])
+        .groupBy("scenario")
+        .agg(F.max(own).alias("own"), changed.alias("n_ranks_changed"))
+        .select("own.*", "n_ranks_changed")
+    )
