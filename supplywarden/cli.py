@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywarden.detectors.options import TrainingOptions
+from supplywarden.jobs.backtest import run_backtest
 from supplywarden.jobs.benchmark import run_benchmark_summary, run_detector_benchmark, run_pr_curves
 from supplywarden.jobs.datasets import run_dataset_conversion
 from supplywarden.jobs.demand_features import DemandFeatureTable
 from supplywarden.jobs.exports import export_risk_reports
 from supplywarden.jobs.ingest import OrderIngest, ShipmentIngest
+from supplywarden.jobs.inventory import run_inventory
 from supplywarden.jobs.labelling import run_order_labelling
-from supplywarden.jobs.order_scoring import run_order_scoring
+from supplywarden.jobs.order_scoring import run_feature_building, run_order_scoring
+from supplywarden.jobs.review import read_scored_orders, run_anomaly_review
 from supplywarden.jobs.saved_model import run_later_scoring
 from supplywarden.jobs.supplier_risk import run_orders_to_risk, run_supplier_risk
 from supplywarden.operators import reports
 from supplywarden.operators.labels import TARGET_LABEL_RATE
 from supplywarden.operators.shocks import Shock
-from supplywarden.operators.validation import valid_orders
 from supplywarden.plans.catalog import all_queries
 from supplywarden.session import build_session
 from supplywarden.sources.order_exports import read_export_lines
 from supplywarden.sources.outputs import FORMATS, OutputFolder
 from supplywarden.sources.schemas import ORDERS, SHIPMENTS, scored_orders
-from supplywarden.sources.tables import read_path, read_with_fallback
+from supplywarden.sources.tables import read_path, read_table, read_with_fallback
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -54,6 +56,7 @@ _ARGUMENTS = {
     "--contamination": {"type": _contamination, "help": "expected share of anomalies, or auto"},
     "--seed": {"type": int, "default": TrainingOptions.seed},
     "--test-share": {"type": float, "default": TrainingOptions.test_share},
+    "--strict-dates": {"action": "store_true", "help": "fail on an unreadable shipment date"},
     "--anomaly-flag": {"default": "anomaly_flag", "help": "the 0/1 column that marks anomalies"},
     "--weights": {"type": json.loads, "help": 'KPI weights as JSON, such as {"late_rate": 1}'},
     "--supplier": {"help": "supplier to shock; by default the riskiest"},
@@ -89,10 +92,34 @@ def _outputs(spark: SparkSession, args: Arguments) -> OutputFolder:
     return OutputFolder(spark, args.output_dir, args.format)
 
 
-@_command("input_dir", "output_dir", "--format", *_TRAINING)
+@_command("input_dir", "output_dir", "--format", "--strict-dates")
+def build_features(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the valid orders' features, sorted by pharmacy, product and date."""
+    outputs = _outputs(spark, args)
+    features = run_feature_building(args.input_dir, outputs, strict_dates=args.strict_dates)
+    return features.agg(F.count("*").alias("n_rows"))
+
+
+@_command("input_dir", "output_dir", "--format", "--strict-dates", *_TRAINING)
 def score_orders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Validate orders, build their features and flag anomalies by model and by rules."""
-    return run_order_scoring(args.input_dir, _outputs(spark, args), _training(args)).report
+    return run_order_scoring(
+        args.input_dir, _outputs(spark, args), _training(args), strict_dates=args.strict_dates
+    ).report
+
+
+@_command("input_dir", "output_dir", "--format", "--contamination", "--seed")
+def backtest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replay monthly retraining, and measure each month's alerts against the labels."""
+    feeds = (read_table(spark, args.input_dir, table) for table in (ORDERS, SHIPMENTS))
+    options = TrainingOptions(args.contamination, args.seed)
+    return run_backtest(*feeds, _outputs(spark, args), options).report.orderBy("month_start")
+
+
+@_command("input_dir", "output_dir", "--format")
+def roll_inventory(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each pharmacy's stock of each product, day by day."""
+    return run_inventory(args.input_dir, _outputs(spark, args)).groupBy("stockout_flag").count()
 
 
 @_command("source", "output_dir", "--format", "--anomaly-flag", "--weights", *_SHOCK)
@@ -109,11 +136,12 @@ def rank_suppliers(spark: SparkSession, args: Arguments) -> DataFrame:
     ).comparison.orderBy(F.desc("risk_score_delta"))
 
 
-@_command("input_dir", "output_dir", "--format", *_TRAINING)
+@_command("input_dir", "output_dir", "--format", "--strict-dates", *_TRAINING)
 def orders_to_risk(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score orders and rank suppliers in one batch that resumes where it stopped."""
+    folders = args.input_dir, args.output_dir
     result = run_orders_to_risk(
-        spark, args.input_dir, args.output_dir, _training(args), args.format
+        spark, *folders, _training(args), args.format, strict_dates=args.strict_dates
     )
     return result.ranking.select("risk_rank", "supplier_id", "risk_score").orderBy("risk_rank")
 
@@ -142,19 +170,27 @@ def overview(spark: SparkSession, args: Arguments) -> DataFrame:
     return reports.overview(scored, args.anomaly_flag)
 
 
-@_command("source", "--length", "--include-unflagged", "--by-rules")
+@_command("source", "output_dir", "--fallback", "--length", "--include-unflagged")
+def review(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the headline figures, both anomaly lists and the exports for stored scored orders."""
+    listing = {"length": args.length, "only_flagged": not args.include_unflagged}
+    paths = args.source, args.output_dir
+    return run_anomaly_review(spark, *paths, fallback=args.fallback, **listing).overview
+
+
+@_command("source", "--fallback", "--length", "--include-unflagged", "--by-rules")
 def list_anomalies(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the strangest rows of a Parquet table of scored orders, with their reasons."""
-    scored = spark.read.parquet(args.source)
+    """List the strangest rows of stored scored orders, with their reasons."""
+    scored = read_scored_orders(spark, args.source, args.fallback)
     if args.by_rules:
         return reports.rule_anomaly_listing(scored, args.length)
     return reports.top_anomalies(scored, args.length, only_flagged=not args.include_unflagged)
 
 
-@_command("source", "output_dir", "--anomaly-flag")
+@_command("source", "output_dir", "--fallback", "--anomaly-flag")
 def export_reports(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Export a Parquet table of scored orders, and their supplier ranking, as CSV."""
-    scored = spark.read.parquet(args.source)
+    """Export stored scored orders, and their supplier ranking, as CSV."""
+    scored = read_scored_orders(spark, args.source, args.fallback)
     exports = export_risk_reports(scored, args.output_dir, args.anomaly_flag)
     return exports.ranking.select("risk_rank", "supplier_id", "risk_score")
 
@@ -179,7 +215,7 @@ def merge_shipments(spark: SparkSession, args: Arguments) -> DataFrame:
 def update_demand_features(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a load of new and late orders into the stored rolling demand features."""
     table = DemandFeatureTable(spark, args.output_dir)
-    table.update(args.load_name, valid_orders(read_path(spark, args.source, ORDERS)))
+    table.load(args.load_name, args.source)
     return table.read().groupBy("load_name").count()
 
 

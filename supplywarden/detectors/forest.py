@@ -6,12 +6,12 @@ maps the stored trees over the rows.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -84,9 +84,27 @@ class IsolationForest:
 
         The score lies in (0, 1].
         """
-        model = self.trees.join(self.scaler.stats.select("dataset", "means", "scales"), "dataset")
         schema = StructType([*rows.drop("features").schema, *_SCORES])
-        return map_with_models(rows, model, "dataset", row_id, _load_forest, schema)
+        return map_with_models(rows, self._model(), "dataset", row_id, _load_forest, schema)
+
+    def score_column(self, dataset: str, features: Column) -> Column:
+        """The ``anomaly_score`` of raw vectors of one dataset, whose one forest is broadcast.
+
+        Only the vectors leave the JVM, which suits rows with many other columns.
+        """
+        model = self._model().where(F.col("dataset") == dataset).toArrow()
+        shared = self.trees.sparkSession.sparkContext.broadcast(model)
+
+        @F.arrow_udf(DOUBLE)
+        def anomaly_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            score = _load_forest(shared.value)
+            for vectors in batches:
+                yield score(pa.table({"features": vectors}))["anomaly_score"].combine_chunks()
+
+        return anomaly_score(features)
+
+    def _model(self) -> DataFrame:
+        return self.trees.join(self.scaler.stats.select("dataset", "means", "scales"), "dataset")
 
     def save(self, path: str) -> None:
         """Store trees and scaler below ``path``, replacing an older copy."""

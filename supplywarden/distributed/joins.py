@@ -20,6 +20,9 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
 
+# A key that is frequent on both sides is hot once its pairs fill this many chunks.
+_CHUNKS_OF_PAIRS = 20
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -64,6 +67,40 @@ def find_hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     return HotKeys([row.key for row in hottest], min(math.ceil(hottest[0].chunks), most_salts))
 
 
+def find_hot_pairs(left: DataFrame, right: DataFrame, key: Column) -> tuple[HotKeys, HotKeys]:
+    """The keys that each side of a many-to-many join should deal out, however small the sides are.
+
+    Those are the keys with more than a chunk of rows and, on their larger side, the keys that are
+    modest on both sides but multiply to many chunks of pairs.
+    """
+    spark = left.sparkSession
+    chunk_rows = CHUNK_ROWS.get(spark)
+    rate = min(1.0, _CHUNKS_OF_PAIRS * _SAMPLED_ROWS_OF_A_HOT_KEY / chunk_rows)
+    first, second = (
+        rows.sample(rate, seed=side).select(key.alias("key"), F.lit(side).alias("side"))
+        for side, rows in enumerate((left, right))
+    )
+    sizes = F.array(*(F.count_if(F.col("side") == side) / rate for side in (0, 1)))
+    hottest = (
+        first.union(second)
+        .dropna()
+        .groupBy("key")
+        .agg(sizes.alias("sizes"))
+        .withColumn("chunks", F.expr("greatest(sizes[0], 1) * greatest(sizes[1], 1)") / chunk_rows)
+        .where((F.array_max("sizes") > chunk_rows) | (F.col("chunks") > _CHUNKS_OF_PAIRS))
+        .orderBy(F.desc("chunks"))
+        .take(MAX_HOT_KEYS)
+    )
+
+    def dealt_by(side: int) -> HotKeys:
+        own = [row for row in hottest if row.sizes[side] >= min(max(row.sizes), chunk_rows)]
+        chunks = math.ceil(own[0].chunks) if own else 1
+        most_salts = _SALTS_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
+        return HotKeys([row.key for row in own], min(chunks, most_salts))
+
+    return dealt_by(0), dealt_by(1)
+
+
 @dataclass(frozen=True)
 class JoinSide:
     """One input of :func:`salted_join`: its rows, the columns that identify one, its hot keys."""

@@ -30,9 +30,9 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def share(part: str, whole: str) -> Column:
+def share(part: Column | str, whole: Column | str) -> Column:
     """The count ``part`` over the count ``whole``, or 0 where ``whole`` is 0."""
-    return F.col(part) / F.greatest(whole, F.lit(1))
+    return F.try_divide(part, F.greatest(whole, F.lit(1)))
 
 
 def code_list(conditions: Mapping[str, Column]) -> Column:

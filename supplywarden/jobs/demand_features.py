@@ -7,10 +7,14 @@ from supplywarden.distributed.joins import join_lookup
 from supplywarden.distributed.windows import first_per_group
 from supplywarden.operators.keys import SERIES
 from supplywarden.operators.rolling import FRAME_ROWS, with_demand_features
-from supplywarden.sources.commits import KeyedTable
+from supplywarden.operators.validation import valid_orders
+from supplywarden.sources.keyed import KeyedTable
+from supplywarden.sources.schemas import ORDERS
 from supplywarden.sources.scratch import scratch_scope, stage, stage_unless_small
+from supplywarden.sources.tables import read_path
 
 _ORDER = ("order_date", "order_row")
+_KEY = [*SERIES, "order_row"]
 _INPUTS = (*SERIES, *_ORDER, "order_qty")
 
 
@@ -18,34 +22,45 @@ class DemandFeatureTable:
     """The demand features of every valid order, with the ``load_name`` that last wrote each."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["order_row"])
+        self._table = KeyedTable(spark, path, _KEY, bucket_by=SERIES)
 
     def read(self) -> DataFrame:
         """The current features, equal to those of a single run over all loads."""
         return self._table.read()
 
+    def load(self, load_name: str, path: str) -> None:
+        """:meth:`update` from raw orders. Those without an ``order_row`` follow all stored ones."""
+        spark = self._table.spark
+        with scratch_scope(spark):
+            self.update(load_name, valid_orders(read_path(spark, path, ORDERS, self._last_row())))
+
     def update(self, load_name: str, orders: DataFrame) -> None:
         """Merge valid orders of any date, unless a load of this name has been merged before.
 
         A series is recomputed only from its earliest new order on, and only the rows with a new
         order in their frame are written.
         """
-        if self._table.has(load_name):
+        if self._table.find(load_name):
             return
         with scratch_scope(orders.sparkSession):
-            rows = orders.select(*_INPUTS, F.lit(True).alias("is_new"))
-            if self._table.commits():
-                rows = stage_unless_small(rows, "new-orders")
+            rows = stage_unless_small(orders.selectExpr(*_INPUTS, "true AS is_new"), "new-orders")
+            last_row = max(self._last_row(), rows.agg(F.max("order_row")).first()[0] or 0)
+            if self._table.count():
                 known = self._stored_around(rows).withColumn("is_new", F.lit(False))
-                rows = known.unionByName(rows.join(known, "order_row", "anti"))
+                rows = known.unionByName(rows.join(known, _KEY, "anti"))
             features = with_demand_features(rows, order=_ORDER, also={"affected": F.max("is_new")})
             changed = features.where("affected").drop("is_new", "affected")
-            self._table.upsert(load_name, changed.withColumn("load_name", F.lit(load_name)))
+            changed = changed.withColumn("load_name", F.lit(load_name))
+            self._table.upsert(load_name, changed, last_row=last_row)
+
+    def _last_row(self) -> int:
+        """The highest ``order_row`` so far, which is committed together with each load."""
+        return self._table.latest().notes["last_row"] if self._table.count() else 0
 
     def _stored_around(self, orders: DataFrame) -> DataFrame:
         """Per series of ``orders``: the stored rows from its earliest day, and one frame before."""
         earliest = orders.groupBy(*SERIES).agg(F.min("order_date").alias("earliest"))
-        touched = self._table.read(matching=orders.select(*SERIES)).select(*_INPUTS)
+        touched = self._table.read(matching=orders).select(*_INPUTS)
         stored = join_lookup(touched, earliest, SERIES, ["order_row"])
         before = stored.where("order_date < earliest")
         lead_in = first_per_group(before, SERIES, list(map(F.desc, _ORDER)), FRAME_ROWS - 1)

@@ -8,9 +8,11 @@ from supplywarden.distributed.threads import run_together
 from supplywarden.functions.columns import has_text
 from supplywarden.operators.shipments import fold_versions, latest_shipments
 from supplywarden.sources import files
-from supplywarden.sources.commits import AppendTable, KeyedTable
+from supplywarden.sources.commits import AppendTable
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.sources.order_exports import parse_order_lines
 from supplywarden.sources.scratch import scratch_scope, stage
+from supplywarden.sources.tables import require_columns
 
 
 class OrderIngest:
@@ -19,20 +21,22 @@ class OrderIngest:
     def __init__(self, spark: SparkSession, folder: str):
         self.orders = AppendTable(spark, files.child(folder, "orders"))
         self.quarantine = AppendTable(spark, files.child(folder, "quarantine"))
+        self._versions = KeyedTable(spark, files.child(folder, "files"), ["file_name"])
 
     def load(self, lines: DataFrame) -> None:
         """Load rows of ``file_name``, ``line_no`` and ``line_text``.
 
         Each table skips the files it already holds, so a repeated or interrupted load adds nothing
-        twice.
+        twice. A known ``file_name`` with other content is refused, and nothing is loaded.
         """
         spark = lines.sparkSession
-        malformed = F.col("is_malformed")
+        malformed, digest = F.col("is_malformed"), F.xxhash64("line_no", "line_text")
         with scratch_scope(spark):
-            parsed = parse_order_lines(lines)
+            parsed = parse_order_lines(lines).withColumn("digest", digest)
             text_if_needed = F.when(malformed, F.col("line_text"))
             parsed = stage(parsed.withColumn("line_text", text_if_needed), "lines")
-            sound = parsed.where(~malformed).drop("line_text", "is_malformed")
+            self._register(parsed.groupBy("file_name").agg(F.bit_xor("digest").alias("digest")))
+            sound = parsed.where(~malformed).drop("line_text", "is_malformed", "digest")
             set_aside = parsed.where(malformed).select(*lines.columns)
             run_together(
                 spark,
@@ -40,9 +44,17 @@ class OrderIngest:
                 lambda: _append_new_files(self.quarantine, set_aside),
             )
 
+    def _register(self, versions: DataFrame) -> None:
+        loads = self._versions.count()
+        if loads:
+            known = self._versions.read(matching=versions).withColumnRenamed("digest", "loaded")
+            if changed := versions.join(known, "file_name").where("digest != loaded").first():
+                raise ValueError(f"{changed.file_name} has changed since it was loaded")
+        self._versions.upsert(f"load-{loads}", versions)
+
 
 def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
-    loads, new_rows = len(table.commits()), rows
+    loads, new_rows = table.count(), rows
     if loads:
         loaded = stage(table.read().select("file_name").distinct(), "loaded-files")
         new_rows = join_lookup(rows, loaded, ["file_name"], ["line_no"], "anti")
@@ -63,18 +75,20 @@ class ShipmentIngest:
 
     def merge(self, load_name: str, shipments: DataFrame) -> None:
         """Merge raw shipment rows, unless a load of this name has been merged before."""
+        latest = latest_shipments(shipments)
         unidentified = shipments.where(~has_text("shipment_id").eqNullSafe(True))
         run_together(
             shipments.sparkSession,
             lambda: self.quarantine.append(load_name, unidentified),
-            lambda: self.current.upsert(load_name, latest_shipments(shipments)),
+            lambda: self.current.upsert(load_name, latest),
         )
 
     def backfill(self, shipments: DataFrame) -> None:
         """Merge a finished history in one load per calendar month of arrival."""
+        require_columns(shipments, ["received_at"], "A backfill by month")
         month = F.date_format("received_at", "yyyy-MM").alias("month")
         span = (end("received_at").cast("string") for end in (F.min, F.max))
         for name, first, last in sorted(shipments.groupBy(month).agg(*span).collect()):
             self.merge(name, shipments.where(F.col("received_at").between(first, last)))
-        if not self.current.commits():
+        if not self.current.count():
             self.merge("empty", shipments)

@@ -1,7 +1,5 @@
 """Train the order model once, and score later orders from the saved copy."""
 
-from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +8,13 @@ from pyspark.sql import functions as F
 from supplywarden.detectors.options import TrainingOptions
 from supplywarden.detectors.order_model import MODEL_INPUTS, OrderModel, OrderModelStore
 from supplywarden.functions.columns import select_available
-from supplywarden.operators.features import fill_gaps, gap_medians, rolling_features
-from supplywarden.operators.keys import STORED_ORDER
+from supplywarden.operators.deliveries import arrived_deliveries
+from supplywarden.operators.features import arrival_features, gap_medians, rolling_features
+from supplywarden.operators.keys import SERIES
 from supplywarden.sources import files
-from supplywarden.sources.commits import KeyedTable
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.sources.schemas import DATE, DOUBLE, INT, LONG, ORDERS, SHIPMENTS, TEXT, columns
-from supplywarden.sources.scratch import scratch_scope, stage
+from supplywarden.sources.scratch import scratch_scope, stage, stage_unless_small
 from supplywarden.sources.tables import input_version, read_table
 
 MIN_HISTORY_ROWS = 2
@@ -32,35 +31,53 @@ LATER_SCORES = columns(
 )
 
 
-def staged_model_inputs(
-    spark: SparkSession, input_dir: str, lead_time_order: Sequence[str] = STORED_ORDER
-) -> DataFrame:
-    """The model's features for all valid orders in ``input_dir``, gaps still open."""
-    orders, shipments = (read_table(spark, input_dir, table) for table in (ORDERS, SHIPMENTS))
-    features = rolling_features(orders, shipments, lead_time_order=lead_time_order)
-    return stage(select_available(features, [*MODEL_INPUTS, "order_date"]), "features")
+def model_version(cutoff: date, options: TrainingOptions = TrainingOptions()) -> str:
+    """The name under which the model of the history before ``cutoff`` is published."""
+    return f"before_{cutoff}_seed_{options.seed}_contamination_{options.contamination or 'auto'}"
+
+
+def staged_live_inputs(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The model's features as live scoring sees them, gaps still open, with ``arrived_at``."""
+    kept = [*MODEL_INPUTS, "arrived_at"]
+    arrived = arrived_deliveries(orders, shipments)
+    arrived = select_available(arrived, [*kept, *SERIES, "supplier_id"])
+    features = arrival_features(stage_unless_small(arrived, "deliveries"))
+    return stage(select_available(features, kept), "features")
 
 
-def publish_order_model(
-    features: DataFrame,
+def train_live_model(
+    features: DataFrame, cutoff: date, options: TrainingOptions = TrainingOptions()
+) -> OrderModel | None:
+    """A model of the :func:`staged_live_inputs` that had arrived before ``cutoff``.
+
+    Nothing later has a say, not even in the medians. None if there is too little history.
+    """
+    history = features.where(F.col("arrived_at") < cutoff)
+    return OrderModel.train(history, options, gap_medians(history)) if _is_enough(history) else None
+
+
+def publish_live_model(
+    orders: DataFrame,
+    shipments: DataFrame,
     store: OrderModelStore,
     cutoff: date,
     options: TrainingOptions = TrainingOptions(),
-) -> str | None:
-    """Publish a model of the rows ordered before ``cutoff``, unless ``store`` already has it.
+) -> str:
+    """Publish :func:`train_live_model` for two raw feeds, and return its version.
 
-    Returns its version, or None if there is too little history to learn from.
+    If the feeds start after ``cutoff``, all that they hold so far is the history.
     """
-    version = f"before_{cutoff}_seed_{options.seed}_contamination_{options.contamination or 'auto'}"
-    if store.has(version):
-        return version
-    history = features.where(F.col("order_date") < cutoff)
-    if history.limit(MIN_HISTORY_ROWS).count() < MIN_HISTORY_ROWS:
-        return None
-    medians = gap_medians(features)
-    model = OrderModel.train(fill_gaps(history, medians), options)
-    store.publish(version, replace(model, medians=medians))
-    return version
+    with scratch_scope(orders.sparkSession):
+        features = staged_live_inputs(orders, shipments)
+        for end in (cutoff, date.max):
+            if model := train_live_model(features, end, options):
+                store.publish(model_version(end, options), model)
+                return model_version(end, options)
+    raise ValueError(f"A model needs at least {MIN_HISTORY_ROWS} deliveries to learn from")
+
+
+def _is_enough(history: DataFrame) -> bool:
+    return history.limit(MIN_HISTORY_ROWS).count() == MIN_HISTORY_ROWS
 
 
 def run_later_scoring(
@@ -77,11 +94,16 @@ def run_later_scoring(
     """
     store = OrderModelStore(spark, files.child(output_dir, "models"))
     scores = KeyedTable(spark, files.child(output_dir, "later_scores"), ["order_row"])
+    version = model_version(cutoff, options)
     with scratch_scope(spark):
-        features = staged_model_inputs(spark, input_dir)
-        version = publish_order_model(features, store, cutoff, options)
-        if version is None:
-            return spark.createDataFrame([], LATER_SCORES)
+        feeds = (read_table(spark, input_dir, table) for table in (ORDERS, SHIPMENTS))
+        features = select_available(rolling_features(*feeds), [*MODEL_INPUTS, "order_date"])
+        features = stage(features, "features")
+        if not store.find(version):
+            history = features.where(F.col("order_date") < cutoff)
+            if not _is_enough(history):
+                return spark.createDataFrame([], LATER_SCORES)
+            store.publish(version, OrderModel.train(history, options, gap_medians(features)))
         scored = store.load(version).score(features.where(F.col("order_date") >= cutoff))
         label = f"{version}_input_{input_version(spark, input_dir, ORDERS, SHIPMENTS)}"
         scores.upsert(label, scored.select(*LATER_SCORES.names))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from supplywarden.detectors.options import TrainingOptions
 from supplywarden.functions.draws import DEFAULT_SEED
-from supplywarden.jobs.order_scoring import SCORED_ORDERS, run_order_scoring
+from supplywarden.jobs.order_scoring import run_order_scoring
 from supplywarden.operators.risk import rank_suppliers, supplier_kpis
 from supplywarden.operators.shocks import Shock, compare_rankings, shock_supplier
 from supplywarden.sources.outputs import OutputFolder
-from supplywarden.sources.schemas import ORDERS, SHIPMENTS, scored_orders
+from supplywarden.sources.schemas import ORDERS, SCORED_ORDERS, SHIPMENTS, scored_orders
 from supplywarden.sources.tables import input_version, read_path
 
 _SHOCKED_KPIS = ("late_rate", "var_lead_time", "backorder_rate")
@@ -43,9 +43,11 @@ def run_supplier_risk(
     """Write ``supplier_kpis``, ``supplier_risk_rank`` and ``scenario_before_after``.
 
     The shock hits ``supplier_id``, by default the riskiest supplier. Only that supplier's rows are
-    aggregated a second time.
+    aggregated a second time. A supplier without orders is an error.
     """
     scored = read_path(outputs.spark, scored_path, scored_orders(anomaly_flag))
+    if supplier_id is not None and scored.where(F.col("supplier_id") == supplier_id).isEmpty():
+        raise ValueError(f"Cannot shock {supplier_id!r}: it has no orders in {scored_path}")
     kpis = outputs.save("supplier_kpis", lambda: supplier_kpis(scored, anomaly_flag))
     ranking = outputs.save(
         "supplier_risk_rank", lambda: rank_suppliers(kpis, weights).orderBy("risk_rank")
@@ -71,6 +73,8 @@ def run_orders_to_risk(
     output_dir: str,
     options: TrainingOptions = TrainingOptions(),
     file_format: str = "parquet",
+    *,
+    strict_dates: bool = False,
 ) -> RiskResult:
     """Score the orders, then rank suppliers by the learned flag, as one restartable batch.
 
@@ -78,5 +82,5 @@ def run_orders_to_risk(
     """
     run_key = f"{input_version(spark, input_dir, ORDERS, SHIPMENTS)} {options}"
     outputs = OutputFolder(spark, output_dir, file_format, run_key)
-    run_order_scoring(input_dir, outputs, options)
-    return run_supplier_risk(outputs.path(SCORED_ORDERS), outputs, seed=options.seed)
+    run_order_scoring(input_dir, outputs, options, strict_dates=strict_dates)
+    return run_supplier_risk(outputs.path(SCORED_ORDERS.name), outputs, seed=options.seed)

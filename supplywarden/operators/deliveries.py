@@ -1,15 +1,17 @@
 """Orders joined to their shipments, and how well each was served."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplywarden.distributed.joins import HotKeys, JoinSide, find_hot_keys, salted_join
-from supplywarden.distributed.threads import run_together
+from supplywarden.distributed.joins import HotKeys, JoinSide, find_hot_pairs, salted_join
 from supplywarden.distributed.windows import first_per_group
 from supplywarden.functions.columns import clamp, flag, has_text
 from supplywarden.operators.shipments import lead_time, with_parsed_dates
 from supplywarden.operators.validation import valid_orders
-from supplywarden.sources.scratch import is_small
+from supplywarden.sources.scratch import fanned_out, is_small
+from supplywarden.sources.tables import require_columns
 
 SHIPMENT_COLUMNS = (
     "shipment_row",
@@ -22,22 +24,20 @@ SHIPMENT_COLUMNS = (
 )
 
 HotOrderIds = tuple[HotKeys, HotKeys]
-NO_HOT_IDS = (HotKeys(), HotKeys())
 
 
 def hot_order_ids(orders: DataFrame, shipments: DataFrame) -> HotOrderIds:
     """The order ids that are too frequent for one task among the orders and among the shipments."""
-    order_id = F.nullif("order_id", F.lit(""))
-    in_orders, in_shipments = run_together(
-        orders.sparkSession,
-        lambda: find_hot_keys(orders, order_id),
-        lambda: find_hot_keys(shipments, order_id),
-    )
-    return in_orders, in_shipments
+    return find_hot_pairs(orders, shipments, F.nullif("order_id", F.lit("")))
 
 
 def order_deliveries(
-    orders: DataFrame, shipments: DataFrame, *, how: str = "left", hot: HotOrderIds | None = None
+    orders: DataFrame,
+    shipments: DataFrame,
+    *,
+    how: str = "left",
+    hot: HotOrderIds | None = None,
+    shipment_columns: Sequence[str] = SHIPMENT_COLUMNS,
 ) -> DataFrame:
     """From the raw feeds, one row per valid order and shipment with its id, with their measures.
 
@@ -45,23 +45,21 @@ def order_deliveries(
     row, which is neither on time, late nor backordered and has fill rate 0.
     """
     shipped = with_parsed_dates(shipments.where(has_text("order_id")))
-    shipped = shipped.select("order_id", *SHIPMENT_COLUMNS)
-    if shipments.isStreaming:
-        hot_in_orders, hot_in_shipments = hot or NO_HOT_IDS
-    elif is_small(shipments) and not is_small(orders):
+    shipped = shipped.select("order_id", *shipment_columns)
+    hot_in_orders, hot_in_shipments = hot or hot_order_ids(orders, shipments)
+    is_skewed = hot_in_orders or hot_in_shipments
+    if is_small(shipments) and not is_small(orders) and not is_skewed:
         shipped = F.broadcast(shipped)
-        hot_in_orders, hot_in_shipments = NO_HOT_IDS
     else:
         # Two facts of like size are shuffled, however well their files happen to compress.
         shipped = shipped.hint("merge")
-        hot_in_orders, hot_in_shipments = hot or hot_order_ids(orders, shipments)
     joined = salted_join(
         JoinSide(valid_orders(orders), ["order_row"], hot_in_orders),
         JoinSide(shipped, ["shipment_row"], hot_in_shipments),
         "order_id",
         how,
     )
-    return joined.withColumns(
+    return (fanned_out(joined) if is_skewed else joined).withColumns(
         {
             **timing_measures(),
             **quantity_measures(),
@@ -71,6 +69,19 @@ def order_deliveries(
     )
 
 
+def arrived_deliveries(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The shipped :func:`order_deliveries`, with ``arrived_at``: when both records were there."""
+    for feed in (orders, shipments):
+        require_columns(feed, ["received_at"], "Ordering deliveries by arrival")
+    matched = order_deliveries(
+        orders,
+        shipments.withColumnRenamed("received_at", "arrived_at"),
+        how="inner",
+        shipment_columns=[*SHIPMENT_COLUMNS, "arrived_at"],
+    )
+    return matched.withColumn("arrived_at", F.greatest("received_at", "arrived_at"))
+
+
 def timing_measures() -> dict[str, Column]:
     """Lead time and timeliness from the ship, delivery and requested dates."""
     return {

@@ -9,7 +9,7 @@ from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.quantiles import exact_quantiles
 from supplywarden.functions.columns import select_available
 from supplywarden.operators.deliveries import hot_order_ids, order_deliveries
-from supplywarden.operators.keys import DELIVERY_KEY, ORDER_IDS, STORED_ORDER
+from supplywarden.operators.keys import ARRIVAL_ORDER, DELIVERY_KEY, ORDER_IDS, STORED_ORDER
 from supplywarden.operators.rolling import (
     DEMAND_FEATURES,
     DEMAND_STATISTICS,
@@ -46,7 +46,7 @@ def sampled_deliveries(orders: DataFrame, shipments: DataFrame) -> tuple[DataFra
     """The delivery rows of the valid orders, with a sample for cutting long series into chunks.
 
     Every valid order gives at least one row, so sampling the raw orders spares a second validation
-    and join. Only where one order id draws a flood of shipments are the joined rows sampled.
+    and join. Only for the hot order ids, whose rows multiply, are the joined rows sampled.
     """
     hot_in_orders, hot_in_shipments = hot_order_ids(orders, shipments)
     deliveries = order_deliveries(orders, shipments, hot=(hot_in_orders, hot_in_shipments))
@@ -54,8 +54,8 @@ def sampled_deliveries(orders: DataFrame, shipments: DataFrame) -> tuple[DataFra
 
     def draw(rate: float) -> DataFrame:
         rows = valid_orders(orders.sample(rate, seed=0))
-        if hot_in_shipments:
-            flooded = F.col("order_id").isin(*hot_in_shipments.values)
+        if hot_in_orders or hot_in_shipments:
+            flooded = F.col("order_id").isin(*hot_in_orders.values, *hot_in_shipments.values)
             flood = deliveries.where(flooded).sample(rate, seed=0).select(*positions)
             rows = rows.where(~flooded).unionByName(flood, allowMissingColumns=True)
         return select_available(rows, positions)
@@ -63,13 +63,19 @@ def sampled_deliveries(orders: DataFrame, shipments: DataFrame) -> tuple[DataFra
     return deliveries, Sample(deliveries, draw)
 
 
-def rolling_features(
-    orders: DataFrame, shipments: DataFrame, *, lead_time_order: Sequence[str] = STORED_ORDER
-) -> DataFrame:
+def rolling_features(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Delivery rows with the rolling demand and lead time features, gaps still open."""
     deliveries, sample = sampled_deliveries(orders, shipments)
-    with_demand = with_demand_features(deliveries, sample=sample)
-    return with_lead_time_features(with_demand, order=lead_time_order, sample=sample)
+    return with_lead_time_features(with_demand_features(deliveries, sample=sample), sample=sample)
+
+
+def arrival_features(arrived: DataFrame) -> DataFrame:
+    """Add the rolling features to stored ``arrived_deliveries``, each from those that came before.
+
+    These are the features that live scoring sees. No later record can change them.
+    """
+    framing = {"order": ARRIVAL_ORDER, "sample": Sample(arrived)}
+    return with_lead_time_features(with_demand_features(arrived, **framing), **framing)
 
 
 def gap_medians(features: DataFrame) -> dict[str, float | None]:

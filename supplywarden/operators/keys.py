@@ -9,6 +9,9 @@ SERIES = ("pharmacy_id", "product_id")
 # Delivery rows in time; the key settles the order within a day.
 DATE_ORDER = ("order_date", *DELIVERY_KEY)
 
+# Delivery rows as a stream meets them: by when the later of their two records was received.
+ARRIVAL_ORDER = ("arrived_at", *DELIVERY_KEY)
+
 # The order in which feature tables are stored and listed.
 STORED_ORDER = (*SERIES, *DATE_ORDER)
 

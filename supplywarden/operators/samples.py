@@ -73,10 +73,14 @@ def label_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(samples: DataFrame) -> DataFrame:
+def sound_rows(labelled: DataFrame) -> DataFrame:
     """The 'OK' rows of :func:`label_samples`, in the shape that the detectors take."""
-    ok = label_samples(samples).where("status = 'OK'")
-    return ok.select("dataset", "sample_id", "features", "label")
+    return labelled.where("status = 'OK'").select("dataset", "sample_id", "features", "label")
+
+
+def training_rows(samples: DataFrame) -> DataFrame:
+    """The :func:`sound_rows` of raw samples."""
+    return sound_rows(label_samples(samples))
 
 
 def dataset_profiles(labelled: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from supplywarden.distributed.joins import join_lookup
 from supplywarden.functions.columns import CODE_SEPARATOR, code_list, has_text
 from supplywarden.functions.dates import iso_date
 from supplywarden.sources.scratch import stage_unless_small
+from supplywarden.sources.tables import require_columns
 
 SHIPMENT_DATES = ("ship_date", "delivery_date")
 
@@ -21,24 +22,32 @@ def lead_time() -> Column:
     return F.datediff("delivery_date", "ship_date")
 
 
-def audit_shipments(shipments: DataFrame, orders: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The shipment rows that would distort features, each with the codes of its ``problems``.
-
-    With ``strict``, an unreadable date raises ``ValueError`` instead of being listed.
-    """
-    unreadable = {
+def _unreadable_dates() -> dict[str, Column]:
+    return {
         f"BAD_{name.upper()}": has_text(name) & iso_date(name).isNull() for name in SHIPMENT_DATES
     }
-    if strict and (example := shipments.where(code_list(unreadable) != "").first()):
+
+
+def require_readable_dates(shipments: DataFrame) -> None:
+    """Raise ``ValueError`` if any shipment has a date that is neither empty nor a real day."""
+    if example := shipments.where(code_list(_unreadable_dates()) != "").first():
         raise ValueError(
             f"Shipment row {example.shipment_row} has an unreadable date: "
             f"shipped {example.ship_date!r}, delivered {example.delivery_date!r}"
         )
+
+
+def audit_shipments(shipments: DataFrame, orders: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The shipment rows that would distort features, each with the codes of its ``problems``.
+
+    With ``strict``, an unreadable date raises ``ValueError`` instead of being listed.
+    """
+    if strict:
+        require_readable_dates(shipments)
     reversed_dates = iso_date("delivery_date") < iso_date("ship_date")
+    date_problems = code_list({**_unreadable_dates(), "NEGATIVE_LEAD_TIME": reversed_dates})
     ids = ["shipment_row", "shipment_id", "order_id"]
-    checked = shipments.select(
-        *ids, code_list({**unreadable, "NEGATIVE_LEAD_TIME": reversed_dates}).alias("date_problems")
-    )
+    checked = shipments.select(*ids, date_problems.alias("date_problems"))
 
     repeated_ids = (
         shipments.where(has_text("shipment_id"))
@@ -59,6 +68,7 @@ def audit_shipments(shipments: DataFrame, orders: DataFrame, *, strict: bool = F
 
 def latest_shipments(shipments: DataFrame) -> DataFrame:
     """The latest version of every identified shipment, with parsed dates and ``n_versions``."""
+    require_columns(shipments, ["received_at"], "Telling the latest version of a shipment")
     versions = shipments.where(has_text("shipment_id")).withColumn("n_versions", F.lit(1))
     return with_parsed_dates(fold_versions(versions))
 

@@ -1,6 +1,6 @@
 """One-pass estimates from mergeable sketches, for tables too large for the exact operators."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.operators.features import GAP_COLUMNS
@@ -28,6 +28,14 @@ def approx_gap_medians(features: DataFrame) -> DataFrame:
     return features.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def _per_supplier_and_overall(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """A rollup that has its overall row even without rows, thanks to one row of nulls."""
+    nulls = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("supplier_id"))
+    totals = rows.unionByName(nulls, allowMissingColumns=True).rollup("supplier_id")
+    totals = totals.agg(F.grouping("supplier_id").alias("is_overall"), *aggregates)
+    return totals.where("is_overall = 1 OR supplier_id IS NOT NULL").drop("is_overall")
+
+
 def approx_supplier_quantiles(deliveries: DataFrame) -> DataFrame:
     """Estimated lead time and quantity quantiles per supplier, and overall under a null id."""
     probabilities = list(SUPPLIER_QUANTILES.values())
@@ -42,8 +50,7 @@ def approx_supplier_quantiles(deliveries: DataFrame) -> DataFrame:
         for name in ("lead_time", "order_qty")
     ]
     return (
-        deliveries.rollup("supplier_id")
-        .agg(F.array(*summaries).alias("summaries"))
+        _per_supplier_and_overall(deliveries, F.array(*summaries).alias("summaries"))
         .select("supplier_id", F.inline("summaries"))
         .select(
             "measure_name",
@@ -69,8 +76,9 @@ def approx_supplier_reach(orders: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(n) for n, value in counted.items()),
     )
-    return sketches.rollup("supplier_id").agg(
-        F.sum("n_rows").alias("n_rows"),
+    return _per_supplier_and_overall(
+        sketches,
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
         *(
             F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)).alias(name)
             for name in counted

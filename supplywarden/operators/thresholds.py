@@ -37,8 +37,13 @@ class Threshold:
         """The exact ``1 - contamination`` quantile of the training scores."""
         label_share = F.lit(UNLABELLED_CONTAMINATION) if label is None else F.avg(label)
         used = train.agg(resolve_contamination(label_share, contamination)).first()[0]
-        (value,) = exact_quantiles(train, [(score, 1 - used)])
-        return cls(None if value is None else used, value)
+        return cls.at(train, score, used)
+
+    @classmethod
+    def at(cls, train: DataFrame, score: str, contamination: float) -> "Threshold":
+        """:meth:`learn` for a contamination that is already resolved."""
+        (value,) = exact_quantiles(train, [(score, 1 - contamination)])
+        return cls(None if value is None else contamination, value)
 
     def apply(self, rows: DataFrame, score: str) -> DataFrame:
         """Add both values, and ``anomaly_flag`` for the rows that reach the threshold."""

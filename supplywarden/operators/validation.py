@@ -34,12 +34,14 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return checked.withColumn("is_valid", F.col("validation_errors") == "")
 
 
-def valid_orders(orders: DataFrame) -> DataFrame:
-    """The orders that pass every check, with their dates parsed.
+def is_valid_order() -> Column:
+    """True for raw orders that pass every check. As a filter, its simple parts reach the scan."""
+    return reduce(and_, _requirements().values())
 
-    Filtering on the requirements themselves lets the simple ones reach the scan.
-    """
-    valid = orders.where(reduce(and_, _requirements().values()))
+
+def valid_orders(orders: DataFrame) -> DataFrame:
+    """The orders that pass every check, with their dates parsed."""
+    valid = orders.where(is_valid_order())
     return valid.withColumns({name: F.col(name).try_cast("date") for name in ORDER_DATES})
 
 

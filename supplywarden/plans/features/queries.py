@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywarden.jobs.demand_features import DemandFeatureTable
+from supplywarden.jobs.order_scoring import run_feature_building
 from supplywarden.operators import reports, rolling, rules, sketches
 from supplywarden.operators.features import FEATURE_TABLE, sampled_deliveries
 from supplywarden.operators.flag_metrics import flag_metrics
-from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, STORED_ORDER
+from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY
 from supplywarden.operators.labels import STORED_LABEL, stored_label
 from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
@@ -47,11 +48,8 @@ def lead_time_features_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-filled feature table, stored in pharmacy, product and date order."""
-    inputs = Inputs(spark, data_dir)
     outputs = OutputFolder(spark, scratch_path(spark, "features"))
-    return outputs.save(
-        "orders_features", lambda: inputs.features(FEATURE_TABLE).orderBy(*STORED_ORDER)
-    )
+    return run_feature_building(data_dir, outputs, FEATURE_TABLE)
 
 
 def incremental_demand_features(
@@ -81,7 +79,8 @@ def rule_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_anomaly_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 300 rule-flagged orders in stored order, with their reasons."""
-    return reports.rule_anomaly_listing(Inputs(spark, data_dir).rule_flagged())
+    flagged = Inputs(spark, data_dir).rule_flagged()
+    return reports.rule_anomaly_listing(flagged).drop("anomaly_flag_rule")
 
 
 def reason_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:

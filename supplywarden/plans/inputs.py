@@ -36,9 +36,9 @@ class Inputs:
         """The raw table."""
         return read_table(self.spark, self.folder, table)
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, whole_backlog: bool = False) -> DataFrame:
         """The raw table's files as a stream."""
-        return stream_files(self.spark, self.path(table), table)
+        return stream_files(self.spark, self.path(table), table, whole_backlog=whole_backlog)
 
     def valid_orders(self) -> DataFrame:
         """The orders that pass validation."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplywarden.jobs.inventory import run_inventory
 from supplywarden.operators import demand, inventory
 from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
@@ -15,8 +16,7 @@ def _daily_inventory(inputs: Inputs) -> DataFrame:
 
 def inventory_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each pharmacy's stock of each product, day by day."""
-    outputs = OutputFolder(spark, scratch_path(spark, "inventory"))
-    return outputs.save("inventory_daily", lambda: _daily_inventory(Inputs(spark, data_dir)))
+    return run_inventory(data_dir, OutputFolder(spark, scratch_path(spark, "inventory")))
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from supplywarden.detectors import order_model
 from supplywarden.detectors.order_model import MODEL_FEATURES, MODEL_INPUTS
+from supplywarden.jobs.backtest import run_backtest
 from supplywarden.jobs.order_scoring import run_order_scoring
+from supplywarden.jobs.review import run_anomaly_review
 from supplywarden.jobs.saved_model import run_later_scoring
 from supplywarden.operators import reports
 from supplywarden.operators.keys import DELIVERY_KEY, ORDER_IDS
@@ -17,6 +19,7 @@ from supplywarden.operators.splits import is_train, with_split
 from supplywarden.operators.thresholds import Threshold, contamination_sweep
 from supplywarden.plans.inputs import Inputs
 from supplywarden.sources.outputs import OutputFolder
+from supplywarden.sources.schemas import ORDERS, SCORED_ORDERS, SHIPMENTS, STORED_POSITION
 from supplywarden.sources.scratch import scratch_path, stage
 
 _VERDICT = (
@@ -53,14 +56,48 @@ def top_anomalies(
 ) -> DataFrame:
     """The model-flagged orders with the highest scores, with their reasons."""
     features = Inputs(spark, data_dir).features([*MODEL_INPUTS, "order_date", *ORDER_IDS])
-    return reports.top_anomalies(order_model.score_orders(features), length, only_flagged)
+    listed = reports.top_anomalies(order_model.score_orders(features), length, only_flagged)
+    return listed.drop("anomaly_flag") if only_flagged else listed
+
+
+def anomaly_review_job(
+    spark: SparkSession, data_dir: str, length: int = 500, only_flagged: bool = False
+) -> DataFrame:
+    """Scored orders read back from their CSV, with their list places and their supplier's rank."""
+    outputs = OutputFolder(spark, scratch_path(spark, "scoring"), "csv")
+    run_order_scoring(data_dir, outputs)
+    paths = outputs.path(SCORED_ORDERS.name), scratch_path(spark, "review")
+    review = run_anomaly_review(spark, *paths, length=length, only_flagged=only_flagged)
+    return review.annotated_orders().select(
+        *DELIVERY_KEY,
+        STORED_POSITION,
+        "order_id",
+        "supplier_id",
+        "pharmacy_id",
+        "product_id",
+        "anomaly_score",
+        "anomaly_flag",
+        "reason_codes",
+        "anomaly_flag_rule",
+        "reason_codes_rule",
+        "model_position",
+        "rule_position",
+        "risk_rank",
+    )
+
+
+def order_model_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how the rules and a model of all earlier arrivals do against the labels."""
+    feeds = map(Inputs(spark, data_dir).read, (ORDERS, SHIPMENTS))
+    return run_backtest(*feeds, OutputFolder(spark, scratch_path(spark, "backtest"))).report
 
 
 def order_contamination_sweep(
     spark: SparkSession, data_dir: str, permilles: Sequence[int] = (1, 5, 10, 20, 50, 100, 500)
 ) -> DataFrame:
     """Threshold, alert volume, precision and recall at several alert budgets, from one model."""
-    scored = order_model.split_and_score(Inputs(spark, data_dir).features(MODEL_INPUTS))
+    scored = order_model.score_orders(Inputs(spark, data_dir).features(MODEL_INPUTS))
+    scored = stage(scored.select("split", STORED_LABEL, "anomaly_score"), "scores")
     sweep = contamination_sweep(scored, "anomaly_score", stored_label(), permilles)
     shown = sweep.drop("label_rate", "flag_rate", "flag_overlap")
     return shown.withColumnRenamed("n_rows", "n_test")

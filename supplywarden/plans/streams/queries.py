@@ -9,9 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplywarden.detectors.order_model import OrderModelStore
-from supplywarden.jobs.saved_model import publish_order_model, staged_model_inputs
-from supplywarden.operators.deliveries import hot_order_ids
-from supplywarden.operators.keys import DATE_ORDER
+from supplywarden.jobs.saved_model import publish_live_model
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.sources import files
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, STOCK_MOVEMENTS, STOCK_OPENING
@@ -41,9 +39,8 @@ def stream_delivery_alerts(
 ) -> DataFrame:
     """An alert for each warm, damaged, short or overdue delivery in the two feeds."""
     inputs = Inputs(spark, data_dir)
-    hot = hot_order_ids(inputs.read(ORDERS), inputs.read(SHIPMENTS))
     alerts = DeliveryAlerts(spark, folder or scratch_path(spark, "delivery-alerts"))
-    wait_for(alerts.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot, every))
+    wait_for(alerts.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), every))
     return alerts.read()
 
 
@@ -108,18 +105,15 @@ def stream_live_order_scoring(
 ) -> DataFrame:
     """Every delivery scored on arrival, with flags and reasons.
 
-    If the folder has no model yet, one learns from the orders before ``trained_before``, or from
-    all orders if there are none so early.
+    If the folder has no model yet, one learns from what had arrived before ``trained_before``.
+    Those deliveries are scored too, as they fill the first frames; ``arrived_at`` tells them apart.
     """
     inputs = Inputs(spark, data_dir)
     folder = folder or scratch_path(spark, "live-scoring")
     models = OrderModelStore(spark, files.child(folder, "models"))
-    if not models.commits():
-        with scratch_scope(spark):
-            features = staged_model_inputs(spark, data_dir, DATE_ORDER)
-            if not publish_order_model(features, models, trained_before):
-                publish_order_model(features, models, date.max)
-    hot = hot_order_ids(inputs.read(ORDERS), inputs.read(SHIPMENTS))
+    feeds = (ORDERS, SHIPMENTS)
+    if not models.count():
+        publish_live_model(*map(inputs.read, feeds), models, trained_before)
     scoring = LiveOrderScoring(spark, folder, models)
-    wait_for(scoring.start(inputs.stream(ORDERS), inputs.stream(SHIPMENTS), hot, every))
+    wait_for(scoring.start(*(inputs.stream(feed, whole_backlog=True) for feed in feeds), every))
     return scoring.read()

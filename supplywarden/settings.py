@@ -32,7 +32,10 @@ CHUNK_ROWS = Setting("spark.supplywarden.chunkRows", 50_000)
 # memory they take about five times as much, in every Python worker.
 MODEL_BROADCAST_BYTES = Setting("spark.supplywarden.modelBroadcastBytes", 32 * MIB)
 
-# The neighbour index divides a cell that holds more training rows than this.
+# The exact neighbour index divides a cell that holds more training rows than this.
 CELL_ROWS = Setting("spark.supplywarden.cellRows", 32_768)
 
+# A table that is looked up by key is stored in buckets of up to about this many bytes.
+BUCKET_BYTES = Setting("spark.supplywarden.bucketBytes", 16 * MIB)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -1,33 +1,32 @@
 """Parquet tables that change in labelled, all-or-nothing commits.
 
-A commit writes a new folder and then an empty marker file. Readers follow the markers, so they
+A commit writes a new numbered folder and then a marker file. Readers follow the markers, so they
 never see half a commit, and a label that is already committed is skipped, so a load or micro-batch
-can safely run again. A table has one writer at a time.
+can safely run again. Markers are looked up by name and never listed, so a commit costs the same
+however many came before. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
-from urllib.parse import quote, unquote
+import hashlib
+import json
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from supplywarden.distributed.joins import join_lookup
 from supplywarden.sources import files
 
-_MARKERS = "_commits"
-_COMMIT_NO = "_commit_no"
+# A reader may still be busy with one of this many snapshots before the latest.
+_EARLIER_SNAPSHOTS_KEPT = 8
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished change. A ``snapshot`` holds everything before it; ``changes`` do not."""
+    """One change, with whatever ``notes`` its writer returned."""
 
     number: int
-    kind: str
     label: str
     path: str
+    notes: Mapping = field(default_factory=dict)
 
 
 class CommitLog:
@@ -36,34 +35,66 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._n_seen = 0
+        self._own_folders: dict[int, files.OwnFolder] = {}
+
+    def count(self, before: str | None = None) -> int:
+        """The number of finished commits, or of those before the one labelled ``before``."""
+        count, step = self._n_seen, 1
+        while step:
+            if files.exists(self.spark, self._marker(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._n_seen = count
+        boundary = None if before is None else self.find(before)
+        return boundary.number if boundary else count
+
+    def at(self, number: int) -> Commit:
+        """The finished commit with this number."""
+        marker = json.loads(files.read_text(self.spark, self._marker(number)))
+        return Commit(number, marker["label"], self._folder(number), marker["notes"])
+
+    def latest(self, before: str | None = None) -> Commit:
+        """The last finished commit, or the last before the one labelled ``before``."""
+        if not (count := self.count(before)):
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+        return self.at(count - 1)
 
-    def commits(self, before: str | None = None) -> list[Commit]:
-        """The finished commits, oldest first, up to but excluding the one labelled ``before``."""
-        markers = files.names_in(self.spark, files.child(self.path, _MARKERS))
-        parts = (marker.split("-", 2) for marker in markers)
-        commits = (self._entry(int(number), kind, unquote(label)) for number, kind, label in parts)
-        return list(takewhile(lambda commit: commit.label != before, commits))
-
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+    def find(self, label: str) -> Commit | None:
+        """The finished commit with this label, if there is one."""
+        for number in map(int, files.names_in(self.spark, self._attempts(label))):
+            if files.exists(self.spark, self._marker(number)) and self.at(number).label == label:
+                return self.at(number)
+        return None
 
-    def commit(self, label: str, write: Callable[[Commit], None], kind: str = "changes") -> None:
+    def commit(self, label: str, write: Callable[[Commit], Mapping | None]) -> None:
         """Let ``write`` fill the next folder and then publish it, unless ``label`` is known."""
-        if self.has(label):
+        if self.find(label):
             return
-        commit = self._entry(len(self.commits()), kind, label)
-        write(commit)
-        marker = f"{commit.number:010d}-{kind}-{quote(label, safe='')}"
-        files.write_text(self.spark, files.child(self.path, _MARKERS, marker))
+        spark, number = self.spark, self.count()
+        folder, marker = self._folder(number), self._marker(number)
+        if not files.exists(spark, folder):
+            self._own_folders[number] = files.OwnFolder(spark, folder, lasting=True)
+        notes = write(Commit(number, label, folder)) or {}
+        files.write_text(spark, files.child(self._attempts(label), str(number)))
+        files.write_text(spark, f"{marker}.draft", json.dumps({"label": label, "notes": notes}))
+        files.rename(spark, f"{marker}.draft", marker)
 
-    def _entry(self, number: int, kind: str, label: str) -> Commit:
-        return Commit(number, kind, label, files.child(self.path, f"{number:010d}"))
+    def _retire_all_but(self, needed: Collection[int]) -> None:
+        """Remove the other folders that this object made. Those of earlier runs are left alone."""
+        for number in self._own_folders.keys() - needed:
+            self._own_folders.pop(number).remove()
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+    def _folder(self, number: int) -> str:
+        return files.child(self.path, f"{number:010d}")
+
+    def _marker(self, number: int) -> str:
+        return files.child(self.path, "_commits", f"{number:010d}")
+
+    def _attempts(self, label: str) -> str:
+        """The folder that names the numbers under which ``label`` was about to be published."""
+        return files.child(self.path, "_labels", hashlib.sha256(label.encode()).hexdigest()[:32])
 
 
 class AppendTable(CommitLog):
@@ -75,7 +106,7 @@ class AppendTable(CommitLog):
 
     def read(self, before: str | None = None) -> DataFrame:
         """All committed rows, or those committed before the label ``before``."""
-        return self._scan(self.commits(before))
+        return self.spark.read.parquet(*map(self._folder, range(self.latest(before).number + 1)))
 
 
 class SnapshotTable(CommitLog):
@@ -83,68 +114,9 @@ class SnapshotTable(CommitLog):
 
     def publish(self, label: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, once under ``label``."""
-        writer = rows.write.mode("overwrite")
-        self.commit(label, lambda commit: writer.parquet(commit.path), "snapshot")
+        self.commit(label, lambda commit: rows.write.mode("overwrite").parquet(commit.path))
+        self._retire_all_but(range(self.count() - _EARLIER_SNAPSHOTS_KEPT - 1, self.count()))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The latest content, or the latest before the label ``before``."""
-        return self._scan(self.commits(before)[-1:])
-
-
-class KeyedTable(CommitLog):
-    """A table in which an upsert replaces the rows of some keys, and writes only those.
-
-    Reading folds the versions of each key with ``resolve``; by default the latest commit wins.
-    After ``compact_every`` commits the folded table is written as a snapshot, which bounds the
-    versions a reader meets. Folders before the latest snapshot are never read again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = 16,
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self._resolve = resolve or self._latest
-        self._compact_every = compact_every
-
-    def upsert(self, label: str, rows: DataFrame) -> None:
-        """Insert or update the keys of ``rows``, once under ``label``."""
-        live = self._live()
-        compacting = len(live) >= self._compact_every
-
-        def write(commit: Commit) -> None:
-            number = F.lit(commit.number)
-            content = rows.withColumn(_COMMIT_NO, number)
-            if compacting:
-                content = self._resolve(self._scan(live).unionByName(content))
-            content.withColumn(_COMMIT_NO, number).write.mode("overwrite").parquet(commit.path)
-
-        self.commit(label, write, "snapshot" if compacting else "changes")
-
-    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the label ``before``.
-
-        ``matching`` keeps the rows that equal one of its rows in its columns. Those columns must
-        be the same in all versions of a key, because the filter is applied before folding.
-        """
-        live = self._live(before)
-        versions = self._scan(live)
-        if matching is not None:
-            wanted = join_lookup(versions, matching.distinct(), matching.columns, self.keys, "semi")
-            versions = wanted.select(*versions.columns)
-        return (self._resolve(versions) if len(live) > 1 else versions).drop(_COMMIT_NO)
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        commits = self.commits(before)
-        snapshots = [commit.number for commit in commits if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT_NO))
-        aged = versions.withColumn("_age", F.rank().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
+        return self.spark.read.parquet(self.latest(before).path)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplywarden.functions.columns import nan_to_null
+from supplywarden.settings import SHUFFLE_PARTITIONS
 from supplywarden.sources import files
-from supplywarden.sources.scratch import scratch_path, scratch_scope, stage
+from supplywarden.sources.scratch import is_small, scratch_path, scratch_scope, stage
 
 _DIALECT = {
     "header": True,
@@ -22,6 +23,11 @@ _DIALECT = {
 _WRITING = {**_DIALECT, "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+# A field is quoted, with its own quotes doubled, or else free of quotes and commas.
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = '[^",]*+'
+_FIELD_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+
 # CSV cannot tell empty text from null. In these code lists a blank field means "no codes".
 CODE_LIST_COLUMNS = ("validation_errors", "reason_codes", "reason_codes_rule")
 
@@ -58,12 +64,42 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV whose header matches ``schema``. A value of the wrong type fails the read."""
-    table = spark.read.schema(schema).options(**_READING).csv(path)
+    """Read CSV whose header matches ``schema``. A value of the wrong type fails the read.
+
+    A large file is read by many tasks, unless it has line breaks inside quotes.
+    """
+    options = {**_READING, "multiLine": not _worth_splitting(spark, path)}
+    table = spark.read.schema(schema).options(**options).csv(path)
     code_lists = [name for name in CODE_LIST_COLUMNS if name in schema.names]
     return table.withColumns({name: F.coalesce(name, F.lit("")) for name in code_lists})
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a file exceeds a task's share, and a parallel scan finds one record on every line."""
+    lines = spark.read.text(path)
+    if is_small(lines):
+        return False
+    listing = spark.read.format("binaryFile").load(path)
+    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
+    if largest * SHUFFLE_PARTITIONS.get(spark) <= 2 * total:
+        return False
+    return lines.where(F.col("value").contains('"') & ~is_record("value")).count() == 0
+
+
+def is_record(line: str, n_fields: int | None = None) -> Column:
+    """Whether the column ``line`` is a record with sound quotes, and ``n_fields`` if given."""
+    repeats = "++" if n_fields is None else f"{{{n_fields}}}"
+    field = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),'
+    return F.concat(line, F.lit(",")).rlike(rf"\A(?:{field}){repeats}\z")
+
+
+def record_fields(line: str) -> Column:
+    """The unquoted fields of a line for which :func:`is_record` holds."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_TEXT))
+    unquoted = F.transform(fields, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
+    return F.when(F.col(line).contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def number_in_file_order(scan: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a file scan from 1, by file path and then by place in the file.
 
@@ -83,4 +119,5 @@ def number_in_file_order(scan: DataFrame, name: str, within: Sequence[str] = ())
         .select(*split, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
     )
     number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, split).select(number.alias(name), *scan.columns)
+    numbered = placed.join(shifts, split).select(number.alias(name), "*")
+    return numbered.drop(*places, "_shift")

@@ -40,6 +40,12 @@ def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in found}
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give the file ``source`` the unused path ``target`` on the same file system."""
     system, location = _locate(spark, source)
@@ -86,19 +92,30 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the file or folder ``source`` to ``target``."""
+    system, location = _locate(spark, source)
+    if system.getFileStatus(location).isFile():
+        copy_file(spark, source, target)
+        return
+    for name in names_in(spark, source):
+        copy(spark, child(source, name), child(target, name))
+
+
 class OwnFolder:
-    """A new folder that is removed on request, or at the latest when the application ends.
+    """A new folder that is removed on request or, unless ``lasting``, when the application ends.
 
     It refuses a path that already exists, so it can only ever remove what this run put there.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lasting: bool = False):
         self.path = path
         self._system, self._location = _locate(spark, path)
         if self._system.exists(self._location):
             raise FileExistsError(path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if not lasting:
+            self._system.mkdirs(self._location)
+            self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder and everything in it."""

@@ -10,22 +10,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplywarden.sources.csv_files import number_in_file_order
+from supplywarden.sources.csv_files import is_record, number_in_file_order, record_fields
 from supplywarden.sources.schemas import DOUBLE, INT, ORDER_FIELDS
 from supplywarden.sources.tables import NULL_WORDS
 
-# A field is quoted, with its own quotes doubled, or else free of quotes and commas.
-_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
-_PLAIN_TEXT = '[^",]*+'
-_ALL_FIELDS = rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),){{{len(ORDER_FIELDS)}}}\z'
-_FIELD_TEXT = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
-
 _PLAIN_NUMBER = {DOUBLE: r"\A-?[0-9]+(\.[0-9]+)?\z", INT: r"\A-?[0-9]+\z"}
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at ``path`` as rows of ``line_no``, ``line_text`` and ``file_name``."""
-    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_name"))
+    """Text files as rows of ``line_no``, ``line_text`` and ``file_name``, the full path."""
+    lines = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_path"))
     numbered = number_in_file_order(lines, "line_no", within=["file_name"])
     return numbered.withColumnRenamed("value", "line_text")
 
@@ -36,9 +30,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     A line is malformed if its quotes are broken, it has too few or too many fields, or a number
     field holds anything but a plain number. All its fields are then null.
     """
-    terminated = F.concat("line_text", F.lit(","))
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD_TEXT)), _field_value)
-    texts = {name: F.get("_fields", place) for place, name in enumerate(ORDER_FIELDS)}
+    texts = {name: _value(F.get("_fields", place)) for place, name in enumerate(ORDER_FIELDS)}
     typed = {name: text.try_cast(ORDER_FIELDS[name]) for name, text in texts.items()}
     numbers = [
         texts[name].isNull() | (texts[name].rlike(_PLAIN_NUMBER[kind]) & typed[name].isNotNull())
@@ -47,13 +39,13 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     ]
     return (
         lines.where("line_no != 1 AND line_text != ''")
-        .withColumn("_fields", fields)
-        .withColumn("is_malformed", ~reduce(and_, numbers, terminated.rlike(_ALL_FIELDS)))
+        .withColumn("_fields", record_fields("line_text"))
+        .withColumn("is_malformed", ~reduce(and_, numbers, is_record("line_text", len(texts))))
         .withColumn("_fields", F.expr("if(is_malformed, NULL, _fields)"))
         .withColumns(typed)
         .drop("_fields")
     )
 
 
-def _field_value(text: Column) -> Column:
-    return F.when(~text.isin("", *NULL_WORDS), F.replace(text, F.lit('""'), F.lit('"')))
+def _value(field: Column) -> Column:
+    return F.when(~field.isin("", *NULL_WORDS), field)

@@ -29,8 +29,9 @@ class Table:
     """A named table and its schema.
 
     ``row_number`` is the column that identifies a row by its place in the feed; it is filled in
-    when a CSV export lacks it. ``optional`` columns may be missing from the files. ``verbatim``
+    when the files lack it. ``optional`` columns may be missing from the files. ``verbatim``
     columns are names that are never missing, so in CSV even a blank or ``NA`` is taken as written.
+    With ``keeps_others`` the undeclared columns are read too, from CSV as text.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     row_number: str | None = None
     optional: tuple[str, ...] = ()
     verbatim: tuple[str, ...] = ()
+    keeps_others: bool = False
 
 
 LABEL_COLUMNS = ("anomaly_flag_gen", "anomaly_type_gen")
@@ -145,23 +147,53 @@ BENCHMARK_RESULTS = Table(
     verbatim=("dataset", "model"),
 )
 
+STORED_POSITION = "stored_position"
+
+# What supplier risk needs of scored orders, besides a flag.
+RISK_INPUTS = {
+    "supplier_id": TEXT,
+    "requested_delivery_date": DATE,
+    "ship_date": DATE,
+    "delivery_date": DATE,
+    "fill_rate": DOUBLE,
+    "backorder_flag": INT,
+    "cold_chain_breach": INT,
+    "damage_flag": INT,
+}
+
+_NAMES_AND_REASONS = (
+    "order_id",
+    "pharmacy_id",
+    "supplier_id",
+    "product_id",
+    "reason_codes",
+    "reason_codes_rule",
+)
+_SCORED_FIELDS = {
+    **dict.fromkeys([STORED_POSITION, "order_row", "shipment_row"], LONG),
+    **dict.fromkeys(_NAMES_AND_REASONS, TEXT),
+    **RISK_INPUTS,
+    "order_date": DATE,
+    "anomaly_score": DOUBLE,
+    "anomaly_flag": INT,
+    "anomaly_flag_rule": INT,
+}
+
+# Scored orders with whichever columns they were saved with.
+SCORED_ORDERS = Table(
+    "orders_scored",
+    columns(**_SCORED_FIELDS),
+    row_number=STORED_POSITION,
+    optional=tuple(_SCORED_FIELDS),
+    verbatim=_NAMES_AND_REASONS,
+    keeps_others=True,
+)
+
 
 def scored_orders(anomaly_flag: str = "anomaly_flag", flag_required: bool = True) -> Table:
     """The columns of stored scored orders that supplier risk needs, with the named flag."""
-    fields = {
-        "order_row": LONG,
-        "shipment_row": LONG,
-        "supplier_id": TEXT,
-        "requested_delivery_date": DATE,
-        "ship_date": DATE,
-        "delivery_date": DATE,
-        "fill_rate": DOUBLE,
-        "backorder_flag": INT,
-        "cold_chain_breach": INT,
-        "damage_flag": INT,
-        "anomaly_flag_rule": INT,
-        anomaly_flag: INT,
-    }
+    flags = {"anomaly_flag_rule": INT, anomaly_flag: INT}
+    fields = {"order_row": LONG, "shipment_row": LONG, **RISK_INPUTS, **flags}
     optional = {"shipment_row", "anomaly_flag_rule", anomaly_flag}
     if flag_required:
         optional.remove(anomaly_flag)

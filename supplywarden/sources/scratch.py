@@ -19,6 +19,8 @@ from supplywarden.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FANNED_OUT = "supplywarden_fanned_out"
+
 _scope: ContextVar[files.OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, files.OwnFolder] = {}
 _lock = threading.Lock()
@@ -91,9 +93,16 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def fanned_out(table: DataFrame) -> DataFrame:
+    """Name ``table`` as far larger than its input, so that nothing built on it counts as small."""
+    return table.alias(_FANNED_OUT)
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether all of the input of ``table`` is less than one task would normally read."""
-    return input_bytes(table) <= SMALL_TABLE_BYTES.get(table.sparkSession)
+    """Whether ``table`` comes from less input than one task would normally read, and stays so."""
+    if input_bytes(table) > SMALL_TABLE_BYTES.get(table.sparkSession):
+        return False
+    return _FANNED_OUT not in table._jdf.queryExecution().analyzed().treeString()
 
 
 def stage_unless_small(table: DataFrame, name: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Reading declared tables from Parquet or CSV."""
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from supplywarden.functions.columns import select_available
+from supplywarden.functions.columns import named, select_available
 from supplywarden.sources import files
 from supplywarden.sources.csv_files import csv_header, number_in_file_order, read_csv
 from supplywarden.sources.schemas import TEXT, Table, columns
@@ -46,19 +47,39 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_path(spark, table_path(spark, folder, table), table)
 
 
-def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_path(spark: SparkSession, path: str, table: Table, rows_before: int = 0) -> DataFrame:
     """Read the declared columns of ``table`` from ``path``: CSV if it ends so, else Parquet.
 
     Optional columns that the files lack are left out, so that callers can tell orders without
-    labels from orders whose labels are null. A missing required column is an error.
+    labels from orders whose labels are null. A missing required column is an error. Rows that have
+    no row number get one in file order, counting on from ``rows_before``. In CSV an unreadable
+    value becomes null, for validation to report.
     """
-    if path.rstrip("/").endswith(".csv"):
-        return _read_export(spark, path, table)
-    stored = spark.read.parquet(path)
-    fields = _present_fields(table, stored.columns, path)
-    if stored.dtypes == [(field.name, field.dataType.simpleString()) for field in fields]:
+    is_text = path.rstrip("/").endswith(".csv")
+    stored = _read_export(spark, path) if is_text else spark.read.parquet(path)
+    if table.row_number and table.row_number not in stored.columns:
+        needed = stored if table.keeps_others else select_available(stored, table.schema.names)
+        stored = number_in_file_order(needed, table.row_number)
+        stored = stored.withColumn(table.row_number, F.col(table.row_number) + rows_before)
+    required = [name for name in table.schema.names if name not in table.optional]
+    require_columns(stored, required, f"Reading {path} as {table.name}")
+    fields = [field for field in table.schema if field.name in stored.columns]
+    if not is_text and stored.dtypes == [(f.name, f.dataType.simpleString()) for f in fields]:
         return stored
-    return stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+
+    def typed(field: StructField) -> Column:
+        if is_text:
+            return _parsed(field, field.name in table.verbatim)
+        return F.col(field.name).cast(field.dataType)
+
+    declared = {field.name: typed(field) for field in fields}
+    return stored.withColumns(declared) if table.keeps_others else stored.select(named(declared))
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:
+    """Raise ``ValueError`` if ``rows`` lacks any of the named columns."""
+    if missing := [name for name in names if name not in rows.columns]:
+        raise ValueError(f"{purpose} needs these columns, which are missing: {', '.join(missing)}")
 
 
 def read_with_fallback(spark: SparkSession, path: str, fallback: str, table: Table) -> DataFrame:
@@ -71,31 +92,20 @@ def read_with_fallback(spark: SparkSession, path: str, fallback: str, table: Tab
     return read_path(spark, fallback, table)
 
 
-def _present_fields(table: Table, found: list[str], path: str) -> list[StructField]:
-    missing = [name for name in table.schema.names if name not in (*found, *table.optional)]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)} of {table.name}")
-    return [field for field in table.schema if field.name in found]
-
-
-def _read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Match CSV columns by header. An unreadable value becomes null, for validation to report."""
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text, under its header or the name that this stands for."""
     header = csv_header(spark, path)
     text = read_csv(spark, path, columns(**dict.fromkeys(header, TEXT)))
     aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in header}
-    text = select_available(text.withColumnsRenamed(aliases), table.schema.names)
-    if table.row_number and table.row_number not in header:
-        text = number_in_file_order(text, table.row_number)
-    fields = _present_fields(table, text.columns, path)
-    return text.select(*(_typed(field, field.name in table.verbatim) for field in fields))
+    return text.withColumnsRenamed(aliases)
 
 
-def _typed(field: StructField, verbatim: bool) -> Column:
+def _parsed(field: StructField, verbatim: bool) -> Column:
     written = F.col(field.name).cast("string")
     if verbatim:
-        return F.coalesce(written, F.lit("")).alias(field.name)
+        return F.coalesce(written, F.lit(""))
     text = F.when(~written.isin(*NULL_WORDS), written)
     if isinstance(field.dataType, IntegralType):
         # Spreadsheets and data frames write a whole-number column with gaps as 1.0, 2.0, ...
         text = F.regexp_replace(text, r"\.0*$", "")
-    return text.try_cast(field.dataType).alias(field.name)
+    return text.try_cast(field.dataType)

@@ -1,19 +1,21 @@
 """Matching the order and shipment streams, and alerting on bad deliveries."""
 
-import json
-from dataclasses import asdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplywarden.distributed.joins import HotKeys
+from supplywarden.distributed.threads import run_together
 from supplywarden.functions.columns import code_list, has_text
-from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds, order_deliveries
+from supplywarden.operators.deliveries import arrived_deliveries
 from supplywarden.operators.keys import DELIVERY_KEY
+from supplywarden.operators.validation import is_valid_order
 from supplywarden.sources import files
-from supplywarden.sources.commits import CommitLog
-from supplywarden.streaming.runner import append_to_files
+from supplywarden.sources.commits import AppendTable
+from supplywarden.sources.keyed import KeyedTable, every_version
+from supplywarden.sources.scratch import stage_unless_small
+from supplywarden.streaming.runner import BatchHandler, for_each_batch
 
 # Each alert code with the flag that raises it, in reporting order.
 ALERT_FLAGS = {
@@ -23,48 +25,85 @@ ALERT_FLAGS = {
     "OVERDUE": "late_flag",
 }
 
+_FREE_TEXT = ("order_channel", "anomaly_type_gen", "shipment_id")
 
-def matched_deliveries(
-    orders: DataFrame, shipments: DataFrame, folder: str, hot: HotOrderIds = NO_HOT_IDS
-) -> DataFrame:
-    """Join two raw streams into delivery rows, whichever side comes first and however late.
 
-    ``hot`` order ids are salted. Waiting rows are stored under their salt, so the choice made at
-    the first start is kept in ``folder`` and overrides any later one.
-    """
-    spark = orders.sparkSession
-    salting = CommitLog(spark, files.child(folder, "salting"))
-    chosen = json.dumps([asdict(side) for side in hot])
-    salting.commit("first_start", lambda commit: files.write_text(spark, commit.path, chosen))
-    in_orders, in_shipments = json.loads(files.read_text(spark, salting.commits()[0].path))
-    kept = (HotKeys(**in_orders), HotKeys(**in_shipments))
-    return order_deliveries(orders, shipments, how="inner", hot=kept)
+def by_order_id(spark: SparkSession, path: str, row_number: str) -> KeyedTable:
+    """A table that keeps every row of a feed, to be looked up by ``order_id``."""
+    return KeyedTable(spark, path, ["order_id", row_number], every_version, bucket_by=["order_id"])
 
 
-class DeliveryAlerts:
-    """Appends one alert for each warm, damaged, short or overdue delivery."""
+class DeliveryMatcher:
+    """Pairs two raw feeds into delivery rows, whichever side comes first and however late.
+
+    Rows wait in tables that are bucketed by order id, and each batch joins its own rows to those of
+    the buckets it touches. A stream-stream join would pin an id to one state partition for good.
+    These joins are planned anew for every batch, so an id is salted from the batch it turns hot in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._alerts = files.child(folder, "alerts")
+        self._checkpoint = files.child(folder, "checkpoint")
+        self._orders = by_order_id(spark, files.child(folder, "orders"), "order_row")
+        self._shipments = by_order_id(spark, files.child(folder, "shipments"), "shipment_row")
 
     def start(
         self,
         orders: DataFrame,
         shipments: DataFrame,
-        hot: HotOrderIds = NO_HOT_IDS,
+        handle: BatchHandler,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Start matching two raw streams; see :func:`matched_deliveries`."""
-        codes = code_list({code: F.col(name) == 1 for code, name in ALERT_FLAGS.items()})
-        alerts = (
-            matched_deliveries(orders, shipments, self._folder, hot)
-            .select(*DELIVERY_KEY, "order_id", "supplier_id", codes.alias("alert_codes"))
-            .where(has_text("alert_codes"))
+        """Call ``handle`` with the deliveries that each batch of the two streams completes."""
+        feeds = {
+            "order": orders.where(is_valid_order()),
+            "shipment": shipments.where(has_text("order_id")),
+        }
+        first, second = (
+            rows.drop(*_FREE_TEXT).select(F.struct("*").alias(name)) for name, rows in feeds.items()
+        )
+        records = first.unionByName(second, allowMissingColumns=True)
+        return for_each_batch(records, partial(self._match, handle), self._checkpoint, every)
+
+    def _match(self, handle: BatchHandler, records: DataFrame, batch_no: int) -> None:
+        label = str(batch_no)
+        orders, shipments = (
+            records.where(F.col(name).isNotNull()).select(f"{name}.*") for name in records.columns
+        )
+
+        def earlier(table: KeyedTable, matching: DataFrame) -> DataFrame:
+            return stage_unless_small(table.read(before=label, matching=matching), "waiting")
+
+        pairs = [arrived_deliveries(orders, shipments)]
+        if self._orders.count(before=label):
+            pairs.append(arrived_deliveries(orders, earlier(self._shipments, orders)))
+            pairs.append(arrived_deliveries(earlier(self._orders, shipments), shipments))
+        run_together(
+            records.sparkSession,
+            lambda: handle(reduce(DataFrame.unionByName, pairs), batch_no),
+            lambda: self._orders.upsert(label, orders),
+            lambda: self._shipments.upsert(label, shipments),
         )
-        return append_to_files(alerts, self._alerts, files.child(self._folder, "checkpoint"), every)
+
+
+class DeliveryAlerts:
+    """Appends one alert for each warm, damaged, short or overdue delivery."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._matcher = DeliveryMatcher(spark, folder)
+        self._alerts = AppendTable(spark, files.child(folder, "alerts"))
+
+    def start(
+        self, orders: DataFrame, shipments: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Start matching two raw streams."""
+        return self._matcher.start(orders, shipments, self._raise_alerts, every)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
-        return self._spark.read.parquet(self._alerts)
+        return self._alerts.read()
+
+    def _raise_alerts(self, deliveries: DataFrame, batch_no: int) -> None:
+        codes = code_list({code: F.col(name) == 1 for code, name in ALERT_FLAGS.items()})
+        ids = (*DELIVERY_KEY, "order_id", "supplier_id")
+        coded = deliveries.select(*ids, codes.alias("alert_codes"))
+        self._alerts.append(str(batch_no), coded.where(has_text("alert_codes")))

@@ -8,57 +8,53 @@ from supplywarden.detectors.order_model import MODEL_FEATURES, OrderModelStore
 from supplywarden.distributed.chunks import Sample
 from supplywarden.distributed.threads import run_together
 from supplywarden.functions.columns import select_available
-from supplywarden.operators.deliveries import NO_HOT_IDS, HotOrderIds
-from supplywarden.operators.keys import DATE_ORDER, DELIVERY_KEY, ORDER_IDS, SERIES
+from supplywarden.operators.keys import ARRIVAL_ORDER, DELIVERY_KEY, ORDER_IDS, SERIES
 from supplywarden.operators.rolling import with_demand_features, with_lead_time_features
 from supplywarden.operators.rules import with_rule_flags
 from supplywarden.sources import files
 from supplywarden.sources.commits import AppendTable
-from supplywarden.streaming.deliveries import matched_deliveries
+from supplywarden.sources.scratch import stage
+from supplywarden.streaming.deliveries import DeliveryMatcher
 from supplywarden.streaming.recent_rows import RecentRows
-from supplywarden.streaming.runner import for_each_batch
 
-# A delivery is compared with what was known when it came: earlier batches, then earlier dates.
-_ARRIVAL_ORDER = ("batch_no", *DATE_ORDER)
-
-_DESCRIPTION = (*DELIVERY_KEY, "order_date", *ORDER_IDS)
+_DESCRIPTION = (*DELIVERY_KEY, "arrived_at", "order_date", *ORDER_IDS)
 _VERDICT = ("anomaly_score", "threshold_train", "anomaly_flag", "anomaly_flag_rule", "reason_codes")
 
 
 class LiveOrderScoring:
     """Appends a score, flags and reasons for every delivery, once both its records have arrived.
 
-    The rolling features come from one stored frame per series and per supplier. Each batch uses the
-    latest model in ``models``, so publishing a new one takes effect without a restart. Train it on
-    lead time features in ``DATE_ORDER``, which like the stream look only into the past.
+    A delivery is compared only with those that arrived before it, from one stored frame per series
+    and per supplier. So feeds that come in order of ``received_at`` score the same however they
+    are batched. A back-dated record takes its place among the rows still stored.
+
+    Each batch uses the latest model in ``models``, so publishing a new one takes effect without a
+    restart. Train it on ``arrival_features``, which are the features computed here.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: OrderModelStore):
         def history(name: str, keys: tuple[str, ...], value: str) -> RecentRows:
-            return RecentRows(spark, files.child(folder, name), keys, _ARRIVAL_ORDER, value)
+            return RecentRows(spark, files.child(folder, name), keys, ARRIVAL_ORDER, value)
 
-        self._folder = folder
+        self._matcher = DeliveryMatcher(spark, folder)
         self._models = models
         self._scores = AppendTable(spark, files.child(folder, "scores"))
         self._demand = history("demand_history", SERIES, "order_qty")
         self._lead_times = history("lead_time_history", ("supplier_id",), "lead_time")
 
     def start(
-        self,
-        orders: DataFrame,
-        shipments: DataFrame,
-        hot: HotOrderIds = NO_HOT_IDS,
-        every: str | None = None,
+        self, orders: DataFrame, shipments: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Start matching and scoring two raw streams. Fails at once if there is no model."""
+        """Start matching and scoring two raw streams. Fails at once if there is no model.
+
+        Give it streams that take their whole backlog at once, or one would run ahead of the other.
+        """
         self._models.latest_version()
-        deliveries = matched_deliveries(orders, shipments, self._folder, hot)
-        needed = select_available(deliveries, [*_DESCRIPTION, *MODEL_FEATURES])
-        return for_each_batch(needed, self.apply, files.child(self._folder, "checkpoint"), every)
+        return self._matcher.start(orders, shipments, self.apply, every)
 
     def apply(self, deliveries: DataFrame, batch_no: int) -> None:
         """Score one batch of deliveries and remember them; a batch number is applied only once."""
-        batch = deliveries.withColumn("batch_no", F.lit(batch_no).cast("long"))
+        batch = stage(select_available(deliveries, [*_DESCRIPTION, *MODEL_FEATURES]), "deliveries")
         run_together(
             batch.sparkSession,
             lambda: self._scores.append(str(batch_no), self._score(batch, batch_no)),
@@ -75,14 +71,13 @@ class LiveOrderScoring:
         return self.read().where("anomaly_flag = 1")
 
     def _score(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        features, sample = batch, Sample(batch)
+        features, sample = batch.withColumn("is_new", F.lit(True)), Sample(batch)
         for history, with_features in (
             (self._demand, with_demand_features),
             (self._lead_times, with_lead_time_features),
         ):
             known = features.unionByName(history.before(batch, batch_no), allowMissingColumns=True)
-            framed = with_features(known, order=_ARRIVAL_ORDER, sample=sample)
-            features = framed.where(F.col("batch_no") == batch_no)
+            features = with_features(known, order=ARRIVAL_ORDER, sample=sample).where("is_new")
         version = self._models.latest_version()
         scored = self._models.load(version).score(features.select(*_DESCRIPTION, *MODEL_FEATURES))
         return with_rule_flags(scored).select(

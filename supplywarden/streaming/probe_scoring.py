@@ -30,10 +30,9 @@ class ProbeScoring:
 
     def start(self, probes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start scoring a stream of readings with the saved models."""
-        saved = self._models.commits()
-        if not saved:
+        if not self._models.count():
             raise FileNotFoundError(f"Train the models first: {self._models.path} has none")
-        model = AlertingForest.load(self._spark, saved[0].path)
+        model = AlertingForest.load(self._spark, self._models.latest().path)
 
         def score(batch: DataFrame, batch_no: int) -> None:
             self._results.append(str(batch_no), model.flag(batch))

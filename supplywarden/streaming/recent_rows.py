@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from supplywarden.distributed.windows import first_per_group
 from supplywarden.functions.columns import named
 from supplywarden.operators.rolling import FRAME_ROWS
-from supplywarden.sources.commits import KeyedTable
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.sources.scratch import stage_unless_small
 
 
@@ -30,8 +30,8 @@ class RecentRows:
     def _stored(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The state of the batch's series as it was before that batch, also if it comes again."""
         label = str(batch_no)
-        if self.table.commits(before=label):
-            return self.table.read(before=label, matching=batch.select(*self._keys))
+        if self.table.count(before=label):
+            return self.table.read(before=label, matching=batch)
         state = {"n_rows": F.lit(0), "recent": F.array(F.struct(*self._content))}
         return batch.limit(0).select(*self._keys, *named(state))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplywarden.functions.dates import iso_date
 from supplywarden.operators.shipments import route_week_exceptions
 from supplywarden.sources import files
-from supplywarden.sources.commits import KeyedTable
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.streaming.runner import for_each_batch, thin_out_copies
 
 

@@ -27,16 +27,21 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    files_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """The Parquet files arriving in the folder ``path``, or that one file, as a stream.
 
     By default a backlog is taken in batches sized to the cluster, so a failure costs one batch.
+    With ``whole_backlog`` every batch takes all that has arrived, on any cluster.
     """
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif not whole_backlog:
         batch_bytes = _BATCH_BYTES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark)
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a plain file, but accepts a pattern that matches only it.

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplywarden.operators.inventory import current_balances, daily_movements, placed_movements
 from supplywarden.operators.keys import SERIES
 from supplywarden.sources import files
-from supplywarden.sources.commits import KeyedTable
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.streaming.runner import for_each_batch, thin_out_copies
 
 
@@ -15,16 +15,22 @@ class StockBalance:
 
     The stream maintains daily totals. Because stock is floored at zero each day, a back-dated
     movement can change every later day, so a touched series is rolled forward again from them.
+    The ``opening`` counts are copied at the first start, to be looked up by series as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str, opening: DataFrame):
+        def by_series(name: str, *key: str) -> KeyedTable:
+            return KeyedTable(spark, files.child(folder, name), [*SERIES, *key], bucket_by=SERIES)
+
         self._opening = opening
         self._checkpoint = files.child(folder, "checkpoint")
-        self._days = KeyedTable(spark, files.child(folder, "days"), [*SERIES, "stock_date"])
-        self._balances = KeyedTable(spark, files.child(folder, "balances"), SERIES)
+        self._counts = by_series("opening")
+        self._days = by_series("days", "stock_date")
+        self._balances = by_series("balances")
 
     def start(self, movements: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream of raw movements."""
+        self._counts.upsert("opening", self._opening)
         days = daily_movements(thin_out_copies(placed_movements(movements)))
         return for_each_batch(days, self._revise, self._checkpoint, every, "update")
 
@@ -34,5 +40,5 @@ class StockBalance:
 
     def _revise(self, changed_days: DataFrame, batch_no: int) -> None:
         self._days.upsert(str(batch_no), changed_days)
-        days = self._days.read(matching=changed_days.select(*SERIES))
-        self._balances.upsert(str(batch_no), current_balances(days, self._opening))
+        days, opening = (table.read(matching=changed_days) for table in (self._days, self._counts))
+        self._balances.upsert(str(batch_no), current_balances(days, opening))

@@ -6,13 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from supplywarden.distributed.joins import join_lookup
 from supplywarden.operators.deliveries import order_deliveries
+from supplywarden.operators.keys import ORDER_IDS
 from supplywarden.operators.risk import rank_suppliers
-from supplywarden.operators.validation import valid_orders
+from supplywarden.operators.validation import ORDER_DATES, is_valid_order
 from supplywarden.sources import files
-from supplywarden.sources.commits import AppendTable, SnapshotTable
+from supplywarden.sources.commits import SnapshotTable
+from supplywarden.sources.keyed import KeyedTable, every_version
 from supplywarden.sources.scratch import scratch_scope, stage
+from supplywarden.streaming.deliveries import by_order_id
 from supplywarden.streaming.runner import for_each_batch
 
+_INDEXED = ("order_row", *ORDER_IDS, *ORDER_DATES, "order_qty", "unit_price", "anomaly_flag")
+
 # Whole-number totals per supplier, each with what one delivery row adds to it. They can be added
 # and subtracted without error, so the KPIs do not depend on how the rows were batched.
 _TOTALS = {
@@ -46,31 +51,36 @@ _KPIS = {
 class LiveSupplierRisk:
     """Publishes a complete ranking after every batch of shipments.
 
-    ``orders`` are stored raw orders with an ``anomaly_flag``, and must stay the same for the life
-    of the folder. A valid one counts as an unshipped row until its first shipment replaces it.
+    ``orders`` are stored raw orders with an ``anomaly_flag``. The first start copies the valid ones
+    into a narrow index, of which a batch reads only the buckets of its own order ids. An order
+    counts as an unshipped row until its first shipment replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         self._orders = orders
         self._checkpoint = files.child(folder, "checkpoint")
         self._ranking = SnapshotTable(spark, files.child(folder, "ranking"))
-        self._shipped = AppendTable(spark, files.child(folder, "shipped_orders"))
+        self._index = by_order_id(spark, files.child(folder, "orders"), "order_row")
+        shipped_path = files.child(folder, "shipped_orders")
+        self._shipped = KeyedTable(spark, shipped_path, ["order_id"], every_version)
 
     def start(self, shipments: DataFrame, every: str | None = None) -> StreamingQuery:
         """Publish the ranking of the unshipped orders, then follow a stream of raw shipments."""
-        if not self._ranking.commits():
+        self._index.upsert("orders", self._orders.where(is_valid_order()).select(*_INDEXED))
+        if not self._ranking.count():
             with scratch_scope(shipments.sparkSession):
-                self._publish("unshipped", _unshipped(self._orders, sign=1))
+                self._publish("unshipped", _unshipped(self._index.read(), sign=1))
         return for_each_batch(shipments, self.apply, self._checkpoint, every)
 
     def apply(self, shipments: DataFrame, batch_no: int) -> None:
         """Take in one batch of raw shipments; a batch number is applied only once."""
         label = str(batch_no)
-        if self._ranking.has(label):
+        if self._ranking.find(label):
             return
+        orders = stage(self._index.read(matching=shipments), "served-orders")
         first_shipped = self._record_first_shipments(shipments, label)
-        replaced = join_lookup(self._orders, first_shipped, ["order_id"], ["order_row"], "semi")
-        added = order_deliveries(self._orders, shipments, how="inner").selectExpr(
+        replaced = join_lookup(orders, first_shipped, ["order_id"], ["order_row"], "semi")
+        added = order_deliveries(orders, shipments, how="inner").selectExpr(
             "supplier_id", *(f"{amount} AS {name}" for name, amount in _TOTALS.items())
         )
         so_far = self._ranking.read().select(*added.columns)
@@ -84,12 +94,11 @@ class LiveSupplierRisk:
     def _record_first_shipments(self, shipments: DataFrame, label: str) -> DataFrame:
         """Store and return the order ids of the batch that no earlier batch had."""
         order_ids = shipments.select("order_id").dropna().distinct()
-        if self._shipped.commits(before=label):
-            # Narrowing the history first lets a small batch be checked without shuffling it.
-            seen = self._shipped.read(before=label).join(order_ids, "order_id", "semi")
+        if self._shipped.count(before=label):
+            seen = self._shipped.read(before=label, matching=shipments)
             order_ids = order_ids.join(seen, "order_id", "anti")
         order_ids = stage(order_ids, "first-shipped")
-        self._shipped.append(label, order_ids)
+        self._shipped.upsert(label, order_ids)
         return order_ids
 
     def _publish(self, label: str, amounts: DataFrame) -> None:
@@ -100,8 +109,8 @@ class LiveSupplierRisk:
 
 
 def _unshipped(orders: DataFrame, sign: int) -> DataFrame:
-    """What adding (1) or removing (-1) the unshipped rows of ``orders`` does to the totals."""
+    """What adding (1) or removing (-1) the unshipped rows of valid orders does to the totals."""
     amounts = dict.fromkeys(_TOTALS, 0) | {"n_orders": sign, "n_flagged": f"{sign} * anomaly_flag"}
-    return valid_orders(orders).selectExpr(
+    return orders.selectExpr(
         "supplier_id", *(f"{amount} AS {name}" for name, amount in amounts.items())
     )

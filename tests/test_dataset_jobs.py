@@ -4,9 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from supplywarden.jobs.benchmark import run_benchmark_summary, run_detector_benchmark, run_pr_curves
+from supplywarden.jobs.benchmark import (
+    read_datasets,
+    run_benchmark_summary,
+    run_detector_benchmark,
+    run_pr_curves,
+)
 from supplywarden.jobs.datasets import run_dataset_conversion
 from supplywarden.operators.samples import as_samples, label_samples
+from supplywarden.sources.dataset_folders import read_dataset_folder
 from supplywarden.sources.schemas import SAMPLES
 from tests import brute_force
 from tests.builders import frame, values, write_table
@@ -68,6 +74,31 @@ def test_raw_files_without_a_dataset_column_are_named_by_their_stems(spark, tmp_
     assert found == [("pumps.v2", 2, 0.25), ("valves", 3, 0.25)]
 
 
+def test_a_rejected_dataset_is_retired_until_it_converts_again(spark, tmp_path):
+    def datasets_after_converting(second_label: float) -> list[str]:
+        rows = [("a/b", 0.0), ("a/b", second_label), ("c", 0.0), ("c", 1.0)]
+        rows += [(f"unmixed{number}", 0.0) for number in range(30)]
+        samples = [(number, name, [1.0], label) for number, (name, label) in enumerate(rows)]
+        run_dataset_conversion(spark, write_table(tmp_path, SAMPLES, samples), f"{tmp_path}/csv")
+        return sorted(set(values(read_dataset_folder(spark, str(tmp_path / "csv")), "dataset")))
+
+    found = [datasets_after_converting(label) for label in (1.0, 0.0, 1.0)]
+    assert found == [["a/b", "c"], ["c"], ["a/b", "c"]]
+    assert pd.read_parquet(tmp_path / "csv" / "dataset_profiles.parquet").not_binary.sum() == 30
+
+
+def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
+    bodies = {"good": "1,0\n2,1\nx,1\n", "header": "", "unlabelled": "1,\n2,\n"}
+    for name, body in bodies.items():
+        (tmp_path / f"{name}.csv").write_text(f"x,label\n{body}")
+    _, profiles = read_datasets(spark, str(tmp_path))
+    assert values(profiles, "dataset", "converted", "n_rows", "n_rejected") == [
+        ("good", True, 2, 1),
+        ("header", False, 0, 0),
+        ("unlabelled", False, 0, 2),
+    ]
+
+
 def test_jobs_without_input_fail_clearly(spark, tmp_path):
     for job in (run_dataset_conversion, run_detector_benchmark, run_pr_curves):
         with pytest.raises(FileNotFoundError):

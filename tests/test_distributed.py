@@ -21,7 +21,17 @@ from supplywarden.distributed.windows import (
     with_trailing_window,
 )
 from supplywarden.settings import CHUNK_ROWS, MODEL_BROADCAST_BYTES, SMALL_TABLE_BYTES
-from tests.builders import NAN, frame, plan_of, session_settings, values
+from supplywarden.sources.scratch import is_small
+from tests.builders import (
+    NAN,
+    deliveries,
+    frame,
+    order,
+    plan_of,
+    session_settings,
+    shipment,
+    values,
+)
 
 ROWS = 30_000
 
@@ -149,3 +159,14 @@ def test_a_task_loads_each_of_many_models_once(spark):
     rows = spark.range(0, 30_000, 1, 1).selectExpr("id % 100 AS key", "'' AS load_id")
     loads = map_with_models(rows, spark.range(100).toDF("key"), "key", ["key"], load, rows.schema)
     assert loads.distinct().count() == 100
+
+
+def test_small_feeds_whose_rows_multiply_are_salted_and_no_longer_count_as_small(spark):
+    def joined(order_id_of):
+        orders = [order(row, order_id=order_id_of(row)) for row in range(3000)]
+        shipments = [shipment(row, order_id=order_id_of(row)) for row in range(3000)]
+        return deliveries(spark, orders, shipments)
+
+    plain, multiplied = joined(str), joined(lambda row: "O1")
+    assert is_small(plain) and "_salt" not in plan_of(plain)
+    assert not is_small(multiplied.select("order_row")) and "_salt" in plan_of(multiplied)

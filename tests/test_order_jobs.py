@@ -11,12 +11,16 @@ from supplywarden.detectors.order_model import MODEL_FEATURES
 from supplywarden.jobs import saved_model
 from supplywarden.jobs.demand_features import DemandFeatureTable
 from supplywarden.jobs.ingest import OrderIngest, ShipmentIngest
-from supplywarden.jobs.supplier_risk import run_orders_to_risk
+from supplywarden.jobs.order_scoring import run_order_scoring
+from supplywarden.jobs.supplier_risk import run_orders_to_risk, run_supplier_risk
+from supplywarden.operators.keys import STORED_ORDER
 from supplywarden.operators.validation import valid_orders
 from supplywarden.plans.statements import statement
+from supplywarden.sources.order_exports import read_export_lines
+from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.schemas import ORDER_CSV_LINES, ORDERS, SHIPMENTS
 from tests import brute_force
-from tests.builders import day, frame, order, run_queries, shipment, values
+from tests.builders import day, frame, order, run_queries, shipment, values, write_table
 from tests.comparison import assert_same_rows, expected, run_sql
 from tests.odd_tables import CSV_LINES
 
@@ -29,6 +33,7 @@ def results(spark, odd_dir):
         spark,
         odd_dir,
         "order_detector_comparison",
+        "anomaly_review_job",
         "orders_to_risk_job",
         "order_scoring_job",
         "order_scoring_unlabelled",
@@ -69,6 +74,46 @@ def test_stored_stages_agree_with_their_sql(spark, odd_dir, batch_dir, output, n
     assert_same_rows(stored.select(*wanted.column_names).toArrow(), wanted)
 
 
+@pytest.mark.parametrize("output", ["orders_features", "orders_scored"])
+def test_features_and_scores_are_stored_by_pharmacy_product_and_date(batch_dir, output):
+    parts = sorted((batch_dir / f"{output}.parquet").glob("part-*"))
+    stored = pd.concat(map(pd.read_parquet, parts), ignore_index=True)
+    assert stored.sort_values(list(STORED_ORDER)).index.is_monotonic_increasing
+
+
+def test_the_review_shows_the_jobs_rows_with_their_list_places(results, scored, odd_dir):
+    review = results["anomaly_review_job"].sort_values("stored_position", ignore_index=True)
+    shared = [name for name in review.columns if name in scored.columns]
+    in_order = scored.sort_values(list(STORED_ORDER), ignore_index=True)
+    pd.testing.assert_frame_equal(review[shared], in_order[shared], check_exact=True)
+    assert list(review.stored_position) == list(range(1, len(scored) + 1))
+
+    by_score = scored.sort_values(["anomaly_score", *KEY], ascending=[False, True, True])[:500]
+    by_rules = expected(odd_dir, "rule_anomaly_listing").sort_values("list_position")
+    for position, wanted in (("model_position", by_score), ("rule_position", by_rules)):
+        listed = review.dropna(subset=position).sort_values(position)
+        assert list(listed[position]) == list(range(1, len(wanted) + 1))
+        np.testing.assert_array_equal(listed[KEY], wanted[KEY])
+    ranks = results["orders_to_risk_job"].set_index("supplier_id").risk_rank
+    assert review.risk_rank.eq(review.supplier_id.map(ranks)).all()
+
+
+def test_a_lone_order_is_returned_unflagged_unless_its_dates_must_be_readable(spark, tmp_path):
+    write_table(tmp_path, ORDERS, [order(1)])
+    write_table(tmp_path, SHIPMENTS, [shipment(1, ship_date="01/02/2024")])
+    outputs = OutputFolder(spark, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="unreadable date"):
+        run_order_scoring(str(tmp_path), outputs, strict_dates=True)
+    result = run_order_scoring(str(tmp_path), outputs)
+    assert values(result.scored, "split", "anomaly_score", "anomaly_flag") == [("test", 0.5, 0)]
+
+
+def test_an_unknown_supplier_cannot_be_shocked(spark, batch_dir, tmp_path):
+    source, outputs = str(batch_dir / "orders_scored.parquet"), OutputFolder(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="Cannot shock 'nobody'"):
+        run_supplier_risk(source, outputs, supplier_id="nobody")
+
+
 def test_the_threshold_comes_from_the_training_split(scored):
     train = scored[scored.split == "train"]
     contamination = (train.anomaly_flag_gen == 1).mean()
@@ -168,6 +213,8 @@ def test_all_detectors_and_the_rules_are_compared_on_the_same_rows(results, scor
     by_rules = brute_force.roc_auc(labels, test.anomaly_flag_rule.to_numpy())
     assert metrics.roc_auc["Rules"] == pytest.approx(by_rules)
     assert metrics.roc_auc.idxmin() == "Rules"
+    in_production = brute_force.roc_auc(labels, test.anomaly_score.to_numpy())
+    assert metrics.roc_auc["IsolationForest"] == pytest.approx(in_production)
 
 
 def test_later_orders_are_scored_from_the_saved_model_once(
@@ -232,6 +279,35 @@ def test_loading_a_file_again_adds_no_rows(spark, tmp_path):
     assert set_aside == [("a", 4, "broken"), ("b", 4, "broken")]
 
 
+def test_exports_are_known_by_their_full_path_and_must_not_change(spark, tmp_path):
+    def rows_after_loading(folder: str, n_orders: int) -> int:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "orders.csv").write_text("header\n" + f"{CSV_LINES[0]}\n" * n_orders)
+        ingest.load(read_export_lines(spark, str(tmp_path / folder)))
+        return ingest.orders.read().count()
+
+    ingest = OrderIngest(spark, str(tmp_path / "table"))
+    assert [rows_after_loading(folder, 5) for folder in ("d1", "d2", "d1")] == [5, 10, 10]
+    with pytest.raises(ValueError, match="d2/orders.csv has changed"):
+        rows_after_loading("d2", 6)
+
+
+def test_two_csv_loads_without_row_numbers_equal_one_run_over_both(spark, tmp_path):
+    orders = [order(n, pharmacy_id=f"P{n % 3 // 2}", order_qty=1.0 + n % 7) for n in range(1, 31)]
+    in_loads, at_once = (DemandFeatureTable(spark, str(tmp_path / name)) for name in "ab")
+    for name, rows in (("first", orders[:14]), ("second", orders[14:])):
+        pd.DataFrame(rows).drop(columns="order_row").to_csv(tmp_path / f"{name}.csv", index=False)
+        in_loads.load(name, str(tmp_path / f"{name}.csv"))
+    at_once.update("both", valid_orders(frame(spark, ORDERS, orders)))
+    assert_same_rows(*(table.read().drop("load_name").toArrow() for table in (in_loads, at_once)))
+
+
+def test_shipments_without_a_time_of_receipt_cannot_be_merged(spark, tmp_path):
+    untimed = frame(spark, SHIPMENTS, [shipment(1)]).drop("received_at")
+    with pytest.raises(ValueError, match="missing: received_at"):
+        ShipmentIngest(spark, str(tmp_path)).merge("load", untimed)
+
+
 def test_shipment_loads_merge_in_any_order_and_only_once(spark, tmp_path):
     correction = shipment(2, shipment_id="H1", route_id=None, received_at=datetime(2024, 2, 1))
     loads = {"old": [shipment(1), shipment(3, shipment_id="")], "new": [correction]}

@@ -8,10 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from supplywarden.settings import BUCKET_BYTES, SMALL_TABLE_BYTES
 from supplywarden.sources import files
-from supplywarden.sources.commits import AppendTable, KeyedTable
-from supplywarden.sources.csv_files import write_csv_report
+from supplywarden.sources.commits import AppendTable, SnapshotTable
+from supplywarden.sources.csv_files import read_csv, write_csv_report
 from supplywarden.sources.dataset_folders import read_dataset_folder, write_dataset_folder
+from supplywarden.sources.keyed import KeyedTable
 from supplywarden.sources.order_exports import parse_order_lines, read_export_lines
 from supplywarden.sources.outputs import OutputFolder
 from supplywarden.sources.schemas import ORDER_FIELDS, ORDERS, SHIPMENTS, STOCK_OPENING
@@ -86,6 +88,21 @@ def test_any_text_and_any_double_survive_csv(spark, tmp_path):
     assert values(stored, *table.columns, by="n") == rows
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a, ""b""', True), ("two\nlines", False)])
+def test_one_large_file_is_read_by_many_tasks_unless_records_span_lines(
+    spark, tmp_path, note, is_split
+):
+    path = tmp_path / "stock.csv"
+    rows = "".join(f'P{n},"{note}",{n}\n' for n in range(1000))
+    path.write_text(f"{','.join(STOCK_OPENING.schema.names)}\n{rows}")
+    small_splits = {"spark.sql.files.maxPartitionBytes": 2000, SMALL_TABLE_BYTES.key: 0}
+    with session_settings(spark, small_splits):
+        table = read_csv(spark, str(path), STOCK_OPENING.schema)
+        assert (table.rdd.getNumPartitions() > 5) == is_split
+        found = values(table, "product_id", "opening_inventory", by="opening_inventory")
+    assert found == [(note.replace('""', '"'), n) for n in range(1000)]
+
+
 def test_a_report_is_one_sorted_file_that_replaces_the_last(spark, tmp_path):
     path = tmp_path / "report.csv"
     write_csv_report(spark.range(9), str(path), ["id"])
@@ -104,6 +121,16 @@ def test_a_folder_of_plain_csv_files_is_one_collection(spark, tmp_path):
     ]
 
 
+def test_quoted_headers_and_hidden_names_lose_no_dataset(spark, tmp_path):
+    (tmp_path / "quoted.csv").write_text('"temp, C","say ""b""",label\n1,"2",0\n3,"4,1\n')
+    (tmp_path / "_under 5%.csv").write_text("x,label\n5,1\n")
+    assert sorted(map(tuple, read_dataset_folder(spark, str(tmp_path)).collect())) == [
+        ("_under 5%", 2, ["x"], [5.0], 1),
+        ("quoted", 2, ["temp, C", 'say "b"'], [1.0, 2.0], 0),
+        ("quoted", 3, ["temp, C", 'say "b"'], None, None),
+    ]
+
+
 def test_a_folder_without_datasets_or_labels_fails_clearly(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
         with pytest.raises(FileNotFoundError, match="No CSV datasets"):
@@ -150,12 +177,43 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     loads = [[("a", 1), ("a", 2), (None, 3)], [("b", 4)], [("a", 5)], [(None, 6), (None, 7)]]
     for number, rows in enumerate(loads):
         table.upsert(str(number), frame(spark, "key string, n long", rows))
-    assert [commit.kind for commit in table.commits()].index("snapshot") == 2
+    assert [commit.number for commit in table.live_commits()] == [2, 3]
     assert values(table.read(), "n") == [4, 5, 6, 7]
     assert values(table.read(before="2"), "n") == [1, 2, 3, 4]
     assert values(table.read(matching=frame(spark, "key string", [("a",)])), "n") == [5]
 
 
+def test_a_few_keys_touch_only_a_small_part_of_a_large_table(spark, tmp_path):
+    def rows(keys: range, n: int):
+        return frame(spark, "key long, n long", [(key, n) for key in keys])
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3)
+    with session_settings(spark, {BUCKET_BYTES.key: 20_000}):
+        table.upsert("all", rows(range(20_000), 0))
+        large = set(table.read().inputFiles())
+        for number in range(1, 8):
+            table.upsert(str(number), rows(range(number, number + 1), number))
+    found = table.read(matching=rows(range(5, 6), 0))
+    assert values(found, "key", "n") == [(5, 5)]
+    assert len(large) >= 16 and len(large.intersection(found.inputFiles())) == 1
+    assert large <= set(table.read().inputFiles())
+    assert table.read().count() == 20_000
+
+
+def test_superseded_folders_are_retired_by_the_run_that_wrote_them(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path / "keyed"), ["id"]).upsert("earlier run", spark.range(1))
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], compact_every=2)
+    snapshots = SnapshotTable(spark, str(tmp_path / "snapshots"))
+    for number in range(1, 12):
+        keyed.upsert(str(number), spark.range(number, number + 1))
+        snapshots.publish(str(number), spark.range(number))
+    kept = sorted(int(path.name) for path in (tmp_path / "keyed").glob("0*"))
+    assert kept[0] == 0 and len(kept) <= 5
+    assert values(keyed.read(), "id") == list(range(12))
+    assert values(keyed.read(before="11"), "id") == list(range(11))
+    assert len(list((tmp_path / "snapshots").glob("0*"))) < snapshots.read().count() == 11
+
+
 def test_outputs_are_reused_only_by_a_run_with_the_same_key(spark, tmp_path):
     def rows_after_saving(count, run_key):
         outputs = OutputFolder(spark, str(tmp_path), run_key=run_key)

@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result through shuffled arrivals, a restart and a replay."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,15 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from supplywarden.detectors.forest import IsolationForest
+from supplywarden.detectors.options import TrainingOptions
 from supplywarden.detectors.order_model import OrderModelStore
-from supplywarden.distributed.joins import HotKeys
-from supplywarden.jobs.saved_model import publish_order_model, staged_model_inputs
-from supplywarden.operators.deliveries import NO_HOT_IDS
-from supplywarden.operators.keys import DATE_ORDER
+from supplywarden.jobs.saved_model import publish_live_model, staged_live_inputs
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.plans.statements import statement
+from supplywarden.settings import BUCKET_BYTES, CHUNK_ROWS
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, STOCK_MOVEMENTS, STOCK_OPENING
-from supplywarden.streaming.deliveries import DeliveryAlerts
+from supplywarden.streaming.deliveries import DeliveryAlerts, DeliveryMatcher
 from supplywarden.streaming.demand_monitor import DemandMonitor
 from supplywarden.streaming.live_scoring import LiveOrderScoring
 from supplywarden.streaming.order_intake import OrderIntake
@@ -26,7 +26,7 @@ from supplywarden.streaming.route_exceptions import RouteExceptions
 from supplywarden.streaming.runner import for_each_batch, stream_files, wait_for
 from supplywarden.streaming.stock_balance import StockBalance
 from supplywarden.streaming.supplier_risk import LiveSupplierRisk
-from tests.builders import arrow_table, day, order, session_settings, shipment, values, write_table
+from tests.builders import arrow_table, day, frame, order, session_settings, shipment, values
 from tests.comparison import assert_same_rows, run_sql
 
 FILES = 3
@@ -54,6 +54,9 @@ class Arrivals:
         pq.write_table(rows.take(chosen), self.folder / "upload")
         (self.folder / "upload").rename(self.inbox(table) / f"{number}.parquet")
 
+    def deliver_rows(self, table, name: str, rows: list[dict]) -> None:
+        pq.write_table(arrow_table(table, rows), self.inbox(table) / f"{name}.parquet")
+
     def forget_last_batch(self) -> None:
         """As after a crash: the batch has been written, but the checkpoint does not know."""
         for commits in Path(self.job_dir, "checkpoint").rglob("commits"):
@@ -83,7 +86,7 @@ class Arrivals:
 @pytest.fixture
 def arrivals(spark, odd_dir, tmp_path):
     # Every partition opens and commits its own state stores in every batch.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2, BUCKET_BYTES.key: 10_000}):
         yield Arrivals(spark, odd_dir, tmp_path)
 
 
@@ -124,13 +127,31 @@ def test_one_failing_query_stops_those_it_runs_with(arrivals, tmp_path):
     assert not idle.isActive
 
 
-def test_delivery_alerts_keep_waiting_rows_and_their_first_salting(spark, arrivals):
+def test_delivery_alerts_keep_waiting_rows(spark, arrivals):
     alerts = DeliveryAlerts(spark, arrivals.job_dir)
-    hot = iter([(HotKeys(["O1"], 3), HotKeys(["O0"], 5)), NO_HOT_IDS])
-    arrivals.run_with_a_crash(lambda *feeds: alerts.start(*feeds, next(hot)), ORDERS, SHIPMENTS)
+    arrivals.run_with_a_crash(alerts.start, ORDERS, SHIPMENTS)
     arrivals.assert_equals_sql(alerts.read(), "stream_delivery_alerts")
 
 
+def test_an_order_id_that_turns_hot_after_the_first_start_is_split(spark, arrivals):
+    def count_by_task(deliveries, batch_no):
+        counts.append(values(deliveries.groupBy(F.spark_partition_id()).count(), "count"))
+
+    counts, matcher = [], DeliveryMatcher(spark, arrivals.job_dir)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": 8,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        CHUNK_ROWS.key: 32,
+    }
+    arrivals.deliver_rows(ORDERS, "only", [order(1)])
+    for name, rows in (("quiet", range(1)), ("flood", range(1, 2001))):
+        arrivals.deliver_rows(SHIPMENTS, name, [shipment(row, order_id="O1") for row in rows])
+        with session_settings(spark, many_tasks):
+            arrivals.run(lambda *feeds: matcher.start(*feeds, count_by_task), ORDERS, SHIPMENTS)
+    assert list(map(sum, counts)) == [1, 2000]
+    assert max(counts[1]) < 700
+
+
 def test_demand_monitor(spark, arrivals):
     monitor = DemandMonitor(spark, arrivals.job_dir)
     arrivals.run_with_a_crash(monitor.start, ORDERS)
@@ -176,33 +197,50 @@ def test_probes_are_scored_once_by_the_models_saved_first(spark, arrivals, input
         assert np.allclose(scored[scored.dataset == name].threshold_train, threshold, rtol=1e-12)
 
 
-def test_live_scores_equal_batch_scores_and_use_the_latest_model(spark, arrivals, tmp_path):
-    orders = [order(n, pharmacy_id=f"P{n % 2}", order_qty=5.0 + n * n % 6) for n in range(120)]
-    orders[110]["order_qty"] = 400.0
-    shipments = [shipment(row, 1 + row * row % 3) for row in range(120)]
-    write_table(tmp_path / "stored", ORDERS, orders)
-    write_table(tmp_path / "stored", SHIPMENTS, shipments)
-    features = staged_model_inputs(spark, str(tmp_path / "stored"), DATE_ORDER)
-    models = OrderModelStore(spark, str(tmp_path / "models"))
-    first_version = publish_order_model(features, models, day(9))
-    model = models.load(first_version)
+def _feeds_in_arrival_order() -> tuple[list[dict], list[dict]]:
+    """Hourly orders, some back-dated and some never shipped. Shipments overtake each other."""
+
+    def at(hour: int) -> datetime:
+        return datetime(2024, 1, 1) + timedelta(hours=hour)
+
+    orders = [order(n, pharmacy_id=f"P{n % 2}", order_qty=5.0 + n * n % 6) for n in range(150)]
+    for row, fields in enumerate(orders):
+        fields |= {"received_at": at(row), "order_date": str(day(1 + row // 40 * (row % 5 > 0)))}
+    orders[140]["order_qty"] = 400.0
+    shipped = (row for row in range(150) if row % 9)
+    return orders, [shipment(n, 1 + n * n % 3, received_at=at(n - 3 + n * 7 % 30)) for n in shipped]
+
+
+def test_live_scores_depend_only_on_earlier_arrivals_and_use_the_latest_model(
+    spark, arrivals, tmp_path
+):
+    feeds = dict(zip((ORDERS, SHIPMENTS), _feeds_in_arrival_order(), strict=True))
+
+    def received(table, first_day: int, last_day: int) -> list[dict]:
+        first, last = day(first_day), day(last_day)
+        return [row for row in feeds[table] if first <= row["received_at"].date() <= last]
+
+    def stored(last_day: int) -> list:
+        return [frame(spark, table, received(table, 0, last_day)) for table in feeds]
 
-    def deliver(table, name, rows):
-        pq.write_table(arrow_table(table, rows), arrivals.inbox(table) / f"{name}.parquet")
+    models, hindsight = (OrderModelStore(spark, str(tmp_path / name)) for name in "ab")
+    options = TrainingOptions(contamination=0.1)
+    first_version = publish_live_model(*stored(3), models, day(4), options)
+    model = hindsight.load(publish_live_model(*stored(9), hindsight, day(4), options))
 
     scoring = LiveOrderScoring(spark, arrivals.job_dir, models)
-    deliver(ORDERS, "early", orders[:100])
-    deliver(SHIPMENTS, "early", shipments[:80])
-    arrivals.run(scoring.start, ORDERS, SHIPMENTS)
-    arrivals.forget_last_batch()
-    models.publish("newer", model)
-    deliver(ORDERS, "late", orders[100:])
-    deliver(SHIPMENTS, "late", shipments[80:])
-    arrivals.run(scoring.start, ORDERS, SHIPMENTS)
+    for days in ((0, 1), (2, 3), (4, 4), (5, 5), (6, 9)):
+        if days == (4, 4):
+            arrivals.forget_last_batch()
+            models.publish("newer", model)
+        for table in feeds:
+            arrivals.deliver_rows(table, f"from-{days[0]}", received(table, *days))
+        arrivals.run(scoring.start, ORDERS, SHIPMENTS)
 
     shown = ("order_row", "anomaly_score", "anomaly_flag", "reason_codes")
-    assert values(scoring.read(), *shown) == values(model.score(features), *shown)
-    versions = values(scoring.read(), "model_version", by="order_row")
-    assert versions == [first_version] * 80 + ["newer"] * 40
-    spike = scoring.alerts().where(F.col("order_row") == 110).first()
+    in_one_batch = model.score(staged_live_inputs(*stored(9)))
+    assert values(scoring.read(), *shown) == values(in_one_batch, *shown)
+    for arrived_at, version in values(scoring.read(), "arrived_at", "model_version"):
+        assert version == (first_version if arrived_at.date() < day(4) else "newer")
+    spike = scoring.alerts().where(F.col("order_row") == 140).first()
     assert "QTY_SPIKE" in spike.reason_codes
