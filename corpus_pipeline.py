@@ -73,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the checkpoint folder."""
+    """Apply all stages to ``documents``, with each result as Parquet in the checkpoint folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage_result(spark, partial(apply, spark, docs, sf_dir), name)

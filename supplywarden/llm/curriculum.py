@@ -91,7 +91,8 @@ class Curriculum:
 
 def _source_key() -> Column:
     """The source as text that is never null, so that joins match the unnamed source too."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source")
+    named = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit("")).alias("source")
 
 
 def _areas(schedule: Column) -> Column:
@@ -133,7 +134,8 @@ def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     sources = settle(sources, "weighted-sources")
     words, weights = sources.agg(F.sum("source_size"), F.sum(weight)).first()
     totals = {"caps_so_far": cap, "weights_so_far": weight}
-    in_turn = with_running_totals(sources.where(weight > 0), [], ["cap_per_weight", "source"], totals)
+    scheduled = sources.where(weight > 0)
+    in_turn = with_running_totals(scheduled, [], ["cap_per_weight", "source"], totals)
     left_over = budget * (words or 0) - (F.col("caps_so_far") - cap)
     sharing = F.greatest((weights or 0.0) - F.col("weights_so_far"), F.lit(0.0)) + weight
     level = in_turn.agg(F.max(left_over / sharing)).first()[0] or 0.0

@@ -92,7 +92,7 @@ def _findings(corpus: Corpus, benchmark: DataFrame, window_words: int) -> DataFr
 
 
 def _search_corpus(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    """One row per document, with what it quotes of a part of the benchmark that may be broadcast."""
+    """One row per document, with what it quotes of a benchmark part that may be broadcast."""
     shared = texts.sparkSession.sparkContext.broadcast(items.toArrow().sort_by("item_id"))
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

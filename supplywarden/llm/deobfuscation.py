@@ -153,7 +153,7 @@ class Decoder:
         return ["".join([*own, joined[start:end]]) for own, start, end in rests]
 
     def _viterbi(self, stretch: str, marks: bytes) -> str:
-        """The best reading of the marked middle of ``stretch``. A state is the last three symbols."""
+        """The best reading of the marked middle of ``stretch``. A state is three symbols."""
         state = 0
         for character in stretch[:_CONTEXT]:
             state = state * _N_SYMBOLS + _symbol(character)

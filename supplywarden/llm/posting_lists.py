@@ -26,7 +26,7 @@ _SAMPLED_PER_LIST = 4
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``embedding`` and ``norm`` of the rows with an id and a finite, non-zero vector."""
+    """``vec_id``, ``embedding`` and ``norm`` of rows with an id and a finite, non-zero vector."""
     squares = F.aggregate("embedding", F.lit(0.0), lambda sum_, x: sum_ + F.pow(x, 2))
     rows = vectors.select("vec_id", "embedding", F.sqrt(squares).alias("norm"))
     return rows.where(F.col("vec_id").isNotNull() & (rows.norm > 0) & (rows.norm < math.inf))

@@ -20,6 +20,7 @@ from supplywarden.llm.texts import column_blocks, text_blocks
 from supplywarden.llm.training import labelled_sample, with_verdict
 
 _LINES_TYPE = "array<struct<line: bigint, n_bytes: bigint, p_good: double, good: boolean>>"
+_TRAINING_SCHEMA = "draw long, label int, line long, features array<float>"
 _TRAINING_CHAIN_LINES = 64
 
 
@@ -52,7 +53,7 @@ class QualityModel:
                 yield rows.append_column("features", to_vectors(lines.features))
 
         sample = labelled_sample(docs, labels, "quality", max_training_rows)
-        lines = sample.mapInArrow(describe, "draw long, label int, line long, features array<float>")
+        lines = sample.mapInArrow(describe, _TRAINING_SCHEMA)
         # Should the lines be too many, the longest documents give way first.
         table = lines.orderBy("line", "draw").limit(max_training_lines).toArrow()
         if not len(table):
@@ -75,8 +76,8 @@ class QualityModel:
         def labelled_lines(column: pa.Array) -> pa.Array:
             return pa.concat_arrays([_label(block, weights) for block in column_blocks(column)])
 
-        good = F.aggregate("lines", F.lit(0.0), lambda sum_, line: sum_ + line.n_bytes * line.p_good)
-        total = F.aggregate("lines", F.lit(0.0), lambda sum_, line: sum_ + line.n_bytes)
+        good = F.aggregate("lines", F.lit(0.0), lambda n, line: n + line.n_bytes * line.p_good)
+        total = F.aggregate("lines", F.lit(0.0), lambda n, line: n + line.n_bytes)
         labelled = docs.withColumn("lines", labelled_lines("text"))
         return with_verdict(labelled, good / F.greatest(total, F.lit(1.0)), threshold)
 

@@ -116,7 +116,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where links need a Jaccard similarity of 0.9 on three-word shingles."""
+    """Each document's group, linked by a Jaccard similarity of 0.9 on three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.9))
     return groups.select("doc_id", "n_shingles", "component_id")
