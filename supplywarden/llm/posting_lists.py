@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from supplywarden.distributed.batches import row_blocks, to_lists
-from supplywarden.functions.draws import DEFAULT_SEED, random_bits
 from supplywarden.llm.centroid_graph import CentroidGraph, balanced_centroids, link_centroids
-from supplywarden.llm.staging import settle
+from supplywarden.llm.staging import bounded_sample, settle
 
 # The sample holds at least this many vectors for each list.
 _SAMPLED_PER_LIST = 4
@@ -78,8 +77,8 @@ def build_index(
     rows, width = rows.drop("norm"), width or 1
     centroids = on_sphere(np.zeros((1, width)), 1.0)
     if count:
-        draw = random_bits("index-sample", DEFAULT_SEED, "vec_id", "embedding")
-        sample = rows.orderBy(draw).limit(max(1, max_sample_values // width)).toArrow()
+        n_sampled = max(1, max_sample_values // width)
+        sample = bounded_sample(rows, rows.columns, n_sampled, count).toArrow()
         points = on_sphere(as_matrix(sample["embedding"].combine_chunks(), width), scale)
         n_lists = min(math.ceil(count / list_rows), math.ceil(len(points) / _SAMPLED_PER_LIST))
         centroids = balanced_centroids(points, n_lists)

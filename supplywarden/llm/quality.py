@@ -18,9 +18,10 @@ from supplywarden.llm.chain_field import fit_chains, marginals
 from supplywarden.llm.line_features import N_FEATURES, describe_lines
 from supplywarden.llm.texts import column_blocks, text_blocks
 from supplywarden.llm.training import labelled_sample, with_verdict
+from supplywarden.sources.scratch import scratch_scope
 
 _LINES_TYPE = "array<struct<line: bigint, n_bytes: bigint, p_good: double, good: boolean>>"
-_TRAINING_SCHEMA = "draw long, label int, line long, features array<float>"
+_TRAINING_SCHEMA = "draw double, label int, line long, features array<float>"
 _TRAINING_CHAIN_LINES = 64
 
 
@@ -52,10 +53,11 @@ class QualityModel:
                 rows = rows.append_column("line", pa.array(lines.numbers))
                 yield rows.append_column("features", to_vectors(lines.features))
 
-        sample = labelled_sample(docs, labels, "quality", max_training_rows)
-        lines = sample.mapInArrow(describe, _TRAINING_SCHEMA)
-        # Should the lines be too many, the longest documents give way first.
-        table = lines.orderBy("line", "draw").limit(max_training_lines).toArrow()
+        with scratch_scope(docs.sparkSession):
+            sample = labelled_sample(docs, labels, "quality", max_training_rows)
+            lines = sample.mapInArrow(describe, _TRAINING_SCHEMA)
+            # Should the lines be too many, the longest documents give way first.
+            table = lines.orderBy("line", "draw").limit(max_training_lines).toArrow()
         if not len(table):
             return cls(np.zeros(N_FEATURES + 2))
         table = table.sort_by([("draw", "ascending"), ("line", "ascending")])

@@ -1,4 +1,4 @@
-"""Passes over corpus-sized tables: storing them, joining them and sizing their groups."""
+"""Passes over corpus-sized tables: storing, joining and sampling them, and sizing their groups."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import HotKeys, JoinSide, find_hot_keys, salted_join
+from supplywarden.functions.draws import DEFAULT_SEED, uniform
 from supplywarden.settings import SHUFFLE_PARTITIONS
 from supplywarden.sources.scratch import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARE_DRAWS = 100
 
 
 def settle(table: DataFrame, name: str) -> DataFrame:
@@ -34,6 +36,17 @@ def look_up(
     return salted_join(many, JoinSide(table.hint("shuffle_hash"), [on], HotKeys()), on, how)
 
 
+def bounded_sample(rows: DataFrame, key: Sequence[str], size: int, total: int) -> DataFrame:
+    """``size`` of the ``total`` rows, in the order of a ``draw`` that depends only on their key.
+
+    Rows that stand no chance go first. Otherwise every task would send ``size`` rows to the one
+    that chooses.
+    """
+    drawn = rows.withColumn("draw", uniform("sample", DEFAULT_SEED, *key))
+    likely = drawn.where(F.col("draw") * total < 2 * size + _SPARE_DRAWS)
+    return likely.orderBy("draw", *key).limit(size)
+
+
 def grouped(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """``rows`` with those of one ``key`` next to each other in one partition."""
     return rows.repartition(key).sortWithinPartitions(key, *order)

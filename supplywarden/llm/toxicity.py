@@ -51,8 +51,8 @@ class ToxicityModel:
         """
         spark = docs.sparkSession
         characters = spark.sparkContext.broadcast(fit_character_model(docs))
-        sample = labelled_sample(docs, labels, "toxic", max_training_rows)
         with scratch_scope(spark):
+            sample = labelled_sample(docs, labels, "toxic", max_training_rows)
             restored = _restored(characters, F.col("text")).alias("text")
             sample = settle(sample.select("draw", "label", restored), "restored-sample")
             terms = _telling_terms(sample, max_terms)
@@ -158,7 +158,7 @@ def _collect_hits(sample: DataFrame, terms: np.ndarray) -> pa.Table:
             hits = _hits(utf8(block["text"]), terms)
             yield pa.record_batch({"draw": block["draw"], "label": block["label"], **hits})
 
-    schema = "draw long, label int, n_words long, terms array<int>, counts array<int>"
+    schema = "draw double, label int, n_words long, terms array<int>, counts array<int>"
     return sample.mapInArrow(find, schema).toArrow().sort_by("draw")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplywarden.distributed.windows import first_per_group
 from supplywarden.functions.columns import flag
-from supplywarden.functions.draws import DEFAULT_SEED, random_bits
+from supplywarden.llm.staging import bounded_sample, settle
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -18,15 +18,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     one that several documents carry gives one of them. The bound on the rows is what allows their
     labels to be broadcast.
     """
-    chosen = (
+    known = (
         labels.where(F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg(F.max(flag(F.col(label).cast("int") > 0)).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .withColumn("draw", random_bits("training-sample", DEFAULT_SEED, "doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_rows)
     )
+    known = settle(known, "labels")
+    chosen = bounded_sample(known, ["doc_id"], max_rows, known.count())
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return first_per_group(labelled, ["doc_id"], [F.xxhash64("text")]).drop("doc_id")
 

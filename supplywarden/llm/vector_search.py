@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplywarden.distributed.batches import row_blocks, to_lists
-from supplywarden.functions.draws import DEFAULT_SEED, random_bits
 from supplywarden.llm.arrays import owners, ranges, runs
 from supplywarden.llm.centroid_graph import CentroidGraph
 from supplywarden.llm.posting_lists import PostingIndex, as_matrix, on_sphere, usable_vectors
-from supplywarden.llm.staging import group_limit
+from supplywarden.llm.staging import bounded_sample, group_limit
 from supplywarden.settings import SHUFFLE_PARTITIONS, Setting
 
 # About the most vector components in one pack.
@@ -46,8 +45,8 @@ def tune_pruning(
     index: PostingIndex, queries: DataFrame, k: int, recall: float = 0.97, max_queries: int = 256
 ) -> Pruning:
     """The least ratio that finds ``recall`` of the true neighbours of up to ``max_queries``."""
-    draw = random_bits("recall-sample", DEFAULT_SEED, "vec_id", "embedding")
-    sample = usable_vectors(queries).orderBy(draw).limit(max_queries).toArrow()
+    usable = usable_vectors(queries).drop("norm")
+    sample = bounded_sample(usable, usable.columns, max_queries, usable.count()).toArrow()
     matrix = as_matrix(sample["embedding"].combine_chunks(), index.width)
     truth = _brute_force(index, matrix, sample["vec_id"].to_numpy(), k)
     if not len(truth):
