@@ -7,6 +7,7 @@ task that is lost or retried leaves no partial archive behind.
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ RESPONSE, REVISIT = "response", "revisit"
 _ENDING = ".warc.zst"
 _RECORD_ID = "<urn:page:{}>"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RENAMES_AT_ONCE = 32
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 # The dictionary only aids compression. It is trained on the start of some pages.
@@ -180,10 +182,14 @@ def _pack(records: Iterable[bytes], dictionary: bytes, archive_bytes: int) -> It
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that the text source has just committed the ending of an archive."""
-    for name, size in files.sizes_in(spark, folder).items():
-        if name.endswith(".txt") and size:
-            renamed = name.removesuffix(".txt") + _ENDING
-            files.rename(spark, files.child(folder, name), files.child(folder, renamed))
+
+    def rename(name: str) -> None:
+        renamed = name.removesuffix(".txt") + _ENDING
+        files.rename(spark, files.child(folder, name), files.child(folder, renamed))
+
+    filled = (name for name, size in files.sizes_in(spark, folder).items() if size)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in filled if name.endswith(".txt"))))
 
 
 def _records(archive: Archive) -> Iterator[dict]:
