@@ -103,9 +103,12 @@ def order_contamination_sweep(
     return shown.withColumnRenamed("n_rows", "n_test")
 
 
-def order_detector_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_detector_comparison(
+    spark: SparkSession, data_dir: str, exact_neighbours: bool = False
+) -> DataFrame:
     """How well each detector, and the rules, rank the labelled incidents among held-out orders."""
-    return order_model.compare_order_detectors(Inputs(spark, data_dir).features(MODEL_INPUTS))
+    features = Inputs(spark, data_dir).features(MODEL_INPUTS)
+    return order_model.compare_order_detectors(features, exact_neighbours=exact_neighbours)
 
 
 def score_later_orders(
