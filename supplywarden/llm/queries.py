@@ -137,8 +137,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the curriculum takes of each document, and when it first reads it."""
+    """How many words the curriculum takes of each document, in the order of first reading."""
     docs = read_corpus_table(spark, data_dir, "documents")
     usage = Curriculum(docs, cycled_schedules(docs, SCHEDULE_CYCLE)).usage()
     first_position = F.get("positions", 0).alias("first_position")
-    return usage.select("doc_id", "size", "source_size", "target", "taken", first_position)
+    mix = usage.select("doc_id", "size", "source_size", "target", "taken", first_position)
+    return mix.orderBy(F.asc_nulls_last("first_position"), "doc_id")
