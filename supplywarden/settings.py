@@ -25,7 +25,8 @@ class Setting:
 # A table stored in at most this many bytes may be broadcast, and is not searched for hot keys.
 SMALL_TABLE_BYTES = Setting("spark.supplywarden.smallTableBytes", 10 * MIB)
 
-# Large window groups and join keys are divided into pieces of at least about this many rows.
+# Large window groups, join keys and keyed tables are divided into pieces of at least about this
+# many rows.
 CHUNK_ROWS = Setting("spark.supplywarden.chunkRows", 50_000)
 
 # Fitted models are broadcast up to this stored size, and shuffled to their rows beyond it. In
@@ -35,7 +36,4 @@ MODEL_BROADCAST_BYTES = Setting("spark.supplywarden.modelBroadcastBytes", 32 * M
 # The exact neighbour index divides a cell that holds more training rows than this.
 CELL_ROWS = Setting("spark.supplywarden.cellRows", 32_768)
 
-# A table that is looked up by key is stored in buckets of up to about this many bytes.
-BUCKET_BYTES = Setting("spark.supplywarden.bucketBytes", 16 * MIB)
-
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -1,22 +1,22 @@
 """A committed table that is updated and read by key, at a cost that follows the keys touched."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from supplywarden.distributed.chunks import Marks, Sample
 from supplywarden.distributed.joins import join_lookup
-from supplywarden.settings import BUCKET_BYTES
+from supplywarden.settings import SMALL_TABLE_BYTES
 from supplywarden.sources import files
 from supplywarden.sources.commits import Commit, CommitLog
 from supplywarden.sources.scratch import input_bytes, scratch_scope, stage_unless_small
 
 _COMMIT_NO = "_commit_no"
 _BUCKET = "bucket_no"
-
-# Buckets grow rather than exceed this number, which bounds the numbers that a lookup collects.
-_MOST_BUCKETS = 1 << 16
+_MARKS_FILE = "_marks.json"
 
 
 def every_version(versions: DataFrame) -> DataFrame:
@@ -28,8 +28,10 @@ class KeyedTable(CommitLog):
     """A table in which an upsert replaces the rows of some keys, and writes only those.
 
     Reading folds the versions of each key with ``resolve``; by default the latest commit wins.
-    A large commit is stored in buckets by a hash of ``bucket_by``, a part of the key, and a lookup
-    opens only the buckets of its own rows.
+
+    A large commit is stored in buckets, which are ranges of ``bucket_by``, a part of the key. A
+    lookup opens only the buckets of its own rows. Ranges, unlike hashes, keep ids that were issued
+    together in one bucket, so even a large batch of recent ids leaves the old ones unread.
 
     Once ``compact_every`` commits are live, the next also takes in the recent ones up to its own
     order of size. A large old commit is thus rewritten only when the changes have grown as large.
@@ -66,7 +68,8 @@ class KeyedTable(CommitLog):
             versions = self._scan(live[-1], [commit.path for commit in live])
         else:
             wanted = stage_unless_small(matching.select(self._bucket_by).distinct(), "wanted-keys")
-            nearby = self._scan(live[-1], self._folders_holding(wanted, live))
+            folders = [path for commit in live for path in self._folders_holding(wanted, commit)]
+            nearby = self._scan(live[-1], folders)
             versions = join_lookup(nearby, wanted, self._bucket_by, self.keys, "semi")
             versions = versions.select(nearby.columns)
         return (self._resolve(versions) if len(live) > 1 else versions).drop(_COMMIT_NO)
@@ -85,55 +88,49 @@ class KeyedTable(CommitLog):
     def _write(self, commit: Commit, rows: DataFrame) -> Mapping:
         live, number = self._live(commit.number), F.lit(commit.number)
         with scratch_scope(self.spark):
-            content = stage_unless_small(rows, "changes").withColumn(_COMMIT_NO, number)
-            n_bytes, taken_in = input_bytes(content), []
-            for older in reversed(live if len(live) >= self._compact_every else []):
-                similar_size = max(2 * n_bytes, BUCKET_BYTES.get(self.spark))
-                if taken_in and older.notes["bytes"] > similar_size:
-                    break
-                taken_in.append(older)
-                n_bytes += older.notes["bytes"]
-            if taken_in:
+            content = versions = stage_unless_small(rows, "changes").withColumn(_COMMIT_NO, number)
+            if taken_in := self._due_for_compaction(live, input_bytes(content)):
                 self._retire_all_but([needed.number for needed in (*live, commit)])
                 earlier = self._scan(live[-1], [older.path for older in taken_in])
-                content = self._resolve(earlier.unionByName(content)).withColumn(_COMMIT_NO, number)
-            n_buckets = self._store_in_buckets(content, commit.path, n_bytes)
+                versions = earlier.unionByName(content)
+                content = self._resolve(versions).withColumn(_COMMIT_NO, number)
+            marks = Sample(versions.select(self._bucket_by)).marks([], self._bucket_by)
+            self._store(content, marks, commit.path)
         return {
             "covers_from": taken_in[-1].notes["covers_from"] if taken_in else commit.number,
-            "buckets": n_buckets,
             "bytes": files.total_bytes(self.spark, commit.path),
             "schema": content.schema.jsonValue(),
         }
 
-    def _store_in_buckets(self, content: DataFrame, path: str, n_bytes: int) -> int:
-        n_buckets = min(1 << (n_bytes // BUCKET_BYTES.get(self.spark)).bit_length(), _MOST_BUCKETS)
+    def _due_for_compaction(self, live: Sequence[Commit], n_bytes: int) -> list[Commit]:
+        """The latest commits that a new one of ``n_bytes`` takes in, newest first."""
+        due, small = [], SMALL_TABLE_BYTES.get(self.spark)
+        for older in reversed(live if len(live) >= self._compact_every else []):
+            if due and older.notes["bytes"] > max(2 * n_bytes, small):
+                break
+            due.append(older)
+            n_bytes += older.notes["bytes"]
+        return due
+
+    def _store(self, content: DataFrame, marks: Marks, path: str) -> None:
         writer = content.write
-        if n_buckets > 1:
-            # Rebalancing gives most buckets one file, and shares a hot bucket among tasks.
-            bucketed = content.withColumn(_BUCKET, self._bucket(n_buckets))
-            writer = bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        if marks:
+            # Rebalancing gives most buckets one file, and shares a hot key's bucket among tasks.
+            bucketed = marks.count_passed(content, _BUCKET).hint("rebalance", _BUCKET)
+            writer = bucketed.write.partitionBy(_BUCKET)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        return n_buckets
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets))
-
-    def _folders_holding(self, wanted: DataFrame, live: Sequence[Commit]) -> list[str]:
-        """Bucket counts are powers of two, so the finest buckets tell the coarser ones."""
-        bucketed = [commit for commit in live if commit.notes["buckets"] > 1]
-        folders = [commit.path for commit in live if commit not in bucketed]
-        if not bucketed:
-            return folders
-        finest = self._bucket(max(commit.notes["buckets"] for commit in bucketed))
-        touched = [bucket for (bucket,) in wanted.select(finest).distinct().collect()]
-        for commit in bucketed:
-            own = {bucket % commit.notes["buckets"] for bucket in touched}
-            if 2 * len(own) > commit.notes["buckets"]:
-                folders.append(commit.path)
-                continue
-            paths = (files.child(commit.path, f"{_BUCKET}={bucket}") for bucket in sorted(own))
-            folders += [path for path in paths if files.exists(self.spark, path)]
-        return folders
+        files.write_text(self.spark, files.child(path, _MARKS_FILE), json.dumps(marks.values))
+
+    def _folders_holding(self, wanted: DataFrame, commit: Commit) -> list[str]:
+        """The buckets of ``commit`` that the ``wanted`` keys fall in. Their number is bounded."""
+        stored = files.read_text(self.spark, files.child(commit.path, _MARKS_FILE))
+        if not (marks := Marks(wanted.schema, json.loads(stored))):
+            return [commit.path]
+        touched = marks.count_passed(wanted, _BUCKET).select(_BUCKET).distinct().collect()
+        if 2 * len(touched) > len(marks.values):
+            return [commit.path]
+        paths = (files.child(commit.path, f"{_BUCKET}={bucket}") for (bucket,) in sorted(touched))
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def _scan(self, newest: Commit, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(newest.notes["schema"]))

@@ -23,7 +23,6 @@ CLUSTER_LIMITS = {
     settings.SMALL_TABLE_BYTES.key: 0,
     settings.CHUNK_ROWS.key: 32,
     settings.CELL_ROWS.key: 200,
-    settings.BUCKET_BYTES.key: 30_000,
 }
 
 NAN = float("nan")

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from supplywarden.settings import BUCKET_BYTES, SMALL_TABLE_BYTES
+from supplywarden.settings import CHUNK_ROWS, SMALL_TABLE_BYTES
 from supplywarden.sources import files
 from supplywarden.sources.commits import AppendTable, SnapshotTable
 from supplywarden.sources.csv_files import read_csv, write_csv_report
@@ -183,12 +183,12 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     assert values(table.read(matching=frame(spark, "key string", [("a",)])), "n") == [5]
 
 
-def test_a_few_keys_touch_only_a_small_part_of_a_large_table(spark, tmp_path):
+def test_one_key_or_many_recent_ones_touch_only_a_small_part_of_a_large_table(spark, tmp_path):
     def rows(keys: range, n: int):
         return frame(spark, "key long, n long", [(key, n) for key in keys])
 
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=3)
-    with session_settings(spark, {BUCKET_BYTES.key: 20_000}):
+    with session_settings(spark, {SMALL_TABLE_BYTES.key: 20_000, CHUNK_ROWS.key: 1000}):
         table.upsert("all", rows(range(20_000), 0))
         large = set(table.read().inputFiles())
         for number in range(1, 8):
@@ -196,6 +196,9 @@ def test_a_few_keys_touch_only_a_small_part_of_a_large_table(spark, tmp_path):
     found = table.read(matching=rows(range(5, 6), 0))
     assert values(found, "key", "n") == [(5, 5)]
     assert len(large) >= 16 and len(large.intersection(found.inputFiles())) == 1
+    recent = table.read(matching=rows(range(19_990, 21_000), 0))
+    assert recent.count() == 10 and len(large.intersection(recent.inputFiles())) <= 2
+    assert table.read(before="1", matching=rows(range(0), 0)).collect() == []
     assert large <= set(table.read().inputFiles())
     assert table.read().count() == 20_000
 

@@ -15,7 +15,7 @@ from supplywarden.detectors.order_model import OrderModelStore
 from supplywarden.jobs.saved_model import publish_live_model, staged_live_inputs
 from supplywarden.plans.inputs import Inputs, flagged_by_label
 from supplywarden.plans.statements import statement
-from supplywarden.settings import BUCKET_BYTES, CHUNK_ROWS
+from supplywarden.settings import CHUNK_ROWS, SMALL_TABLE_BYTES
 from supplywarden.sources.schemas import ORDERS, PROBES, SHIPMENTS, STOCK_MOVEMENTS, STOCK_OPENING
 from supplywarden.streaming.deliveries import DeliveryAlerts, DeliveryMatcher
 from supplywarden.streaming.demand_monitor import DemandMonitor
@@ -86,7 +86,7 @@ class Arrivals:
 @pytest.fixture
 def arrivals(spark, odd_dir, tmp_path):
     # Every partition opens and commits its own state stores in every batch.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 2, BUCKET_BYTES.key: 10_000}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield Arrivals(spark, odd_dir, tmp_path)
 
 
@@ -127,9 +127,11 @@ def test_one_failing_query_stops_those_it_runs_with(arrivals, tmp_path):
     assert not idle.isActive
 
 
-def test_delivery_alerts_keep_waiting_rows(spark, arrivals):
+def test_delivery_alerts_keep_waiting_rows_in_buckets(spark, arrivals):
     alerts = DeliveryAlerts(spark, arrivals.job_dir)
-    arrivals.run_with_a_crash(alerts.start, ORDERS, SHIPMENTS)
+    with session_settings(spark, {SMALL_TABLE_BYTES.key: 0, CHUNK_ROWS.key: 100}):
+        arrivals.run_with_a_crash(alerts.start, ORDERS, SHIPMENTS)
+    assert list(Path(arrivals.job_dir).glob("orders/*/bucket_no=*"))
     arrivals.assert_equals_sql(alerts.read(), "stream_delivery_alerts")
 
 
