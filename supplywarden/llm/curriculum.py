@@ -8,7 +8,7 @@ demand places every document. Only built-in DataFrame functions are used.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.joins import join_lookup
@@ -16,8 +16,10 @@ from supplywarden.distributed.windows import with_running_totals
 from supplywarden.functions.draws import DEFAULT_SEED, random_bits
 from supplywarden.llm.corpus import Corpus
 from supplywarden.llm.staging import settle
+from supplywarden.settings import SHUFFLE_PARTITIONS
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_STRETCHES_PER_PARTITION = 8
 
 
 def cycled_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -143,17 +145,31 @@ def _targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs:
     return sources.select("source", "source_size", "schedule", "areas", target)
 
 
+def _queued(sizes: DataFrame, seed: int) -> DataFrame:
+    """Add ``through``: a source's words up to and including each document, in random order.
+
+    The leading bits of the draw cut every source into even stretches, so that no task holds a whole
+    source. A stretch starts from the totals of those before it.
+    """
+    bits = (_STRETCHES_PER_PARTITION * SHUFFLE_PARTITIONS.get(sizes.sparkSession)).bit_length()
+    draw, stretch = random_bits("curriculum", seed, "key"), ["source", "stretch"]
+    shuffled = sizes.withColumns({"draw": draw, "stretch": F.shiftright(draw, 64 - bits)})
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("stretch")) - F.col("words")
+    totals = shuffled.groupBy(stretch).agg(F.sum("size").alias("words"))
+    starts = totals.select(*stretch, before.alias("before")).hint("shuffle_hash")
+    within = F.sum("size").over(Window.partitionBy(stretch).orderBy("draw", "key"))
+    return shuffled.join(starts, stretch).withColumn("through", F.col("before") + within)
+
+
 def _slots(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """One row for each reading of a document: ``key``, ``position``, ``epoch`` and ``taken``."""
     size, source_size = F.col("size"), F.col("source_size")
-    shuffled = sizes.where(size > 0).withColumn("draw", random_bits("curriculum", seed, "key"))
-    queued = with_running_totals(shuffled, ["source"], ["draw", "key"], {"through": size})
     wanted, first_word = F.round("target").cast("long"), F.col("through") - size
     last_epoch = F.floor((wanted - first_word - 1) / source_size).cast("int")
     supplied = F.col("epoch") * source_size + first_word
     taken = F.least(size, wanted - supplied)
     return (
-        join_lookup(queued, targets, ["source"], ["key"])
+        join_lookup(_queued(sizes.where(size > 0), seed), targets, ["source"], ["key"])
         .where(first_word < wanted)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("area", F.element_at("areas", -1) * (supplied + taken / 2) / wanted)
