@@ -2,11 +2,11 @@
 
 A paragraph is a line. A passage that was pasted into the middle of a line, or that spans several
 short lines, resembles no line elsewhere. So each text is also covered by overlapping excerpts,
-which start at places that the words themselves choose and are thus the same in every copy. Lines
-and excerpts go through the same banding, verification and clustering.
+which start at places that the words themselves choose and are thus the same in every copy. An
+excerpt collides only with its verbatim copies, and is then verified and clustered like a line.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,8 +56,9 @@ class Banding:
         return bands.view(np.int64)
 
 
-# Excerpts are there for verbatim copies, which collide in any band.
-_EXCERPT_BANDING = Banding(bands=1, rows=8)
+def _verbatim_signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash per set. Excerpts that are merely similar would cut the words beside a passage."""
+    return mix(np.add.reduceat(shingles, offsets_of(sizes)[:-1])).view(np.int64)[:, None]
 
 
 def remove_repeated_paragraphs(
@@ -87,8 +88,8 @@ def remove_repeated_paragraphs(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             units = _Units(block, similarity.shingle_words, passage_words)
-            yield units.signed(*units.lines(), banding)
-            yield units.signed(*units.excerpts(), _EXCERPT_BANDING)
+            yield units.signed(*units.lines(), banding.signatures)
+            yield units.signed(*units.excerpts(), _verbatim_signatures)
 
     def removals() -> DataFrame:
         signed = texts.mapInArrow(sign, f"{SPAN_SCHEMA}, signatures array<long>")
@@ -146,12 +147,12 @@ class _Units:
         chosen = chosen[self._shingle_at[chosen] != self._shingle_at[chosen + 1]]
         return chosen, np.full(len(chosen), self._unit_words)
 
-    def signed(self, first: np.ndarray, n_words: np.ndarray, banding: Banding) -> pa.RecordBatch:
+    def signed(self, first: np.ndarray, n_words: np.ndarray, sign: Callable) -> pa.RecordBatch:
         words, last = self._words, first + n_words - 1
         text = words.texts.text_at(words.starts[first])
         origin = words.texts.starts[text]
         sizes = n_words - self._shingle_words + 1
-        signatures = banding.signatures(self._shingle_at[ranges(first, sizes)], sizes)
+        signatures = sign(self._shingle_at[ranges(first, sizes)], sizes)
         return pa.record_batch(
             {
                 "key": self._keys.take(text),
