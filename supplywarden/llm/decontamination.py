@@ -2,7 +2,8 @@
 
 Each shard of the corpus gets a suffix array over its words, right where it is read. Every suffix
 of the benchmark that is long enough to count is binary-searched in every shard, which gives its
-verbatim matches with their lengths and places. No text is shuffled.
+verbatim matches with their lengths and places. Nothing is shuffled, unless the benchmark is too
+large for one pass.
 """
 
 import math
@@ -12,14 +13,15 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.batches import to_lists
+from supplywarden.functions.columns import named
 from supplywarden.llm.arrays import offsets_of, owners, portions, ranges, runs
-from supplywarden.llm.corpus import Corpus
+from supplywarden.llm.corpus import Corpus, unused_name
 from supplywarden.llm.staging import settle
-from supplywarden.llm.texts import ALPHANUMERIC, Texts, Words, text_blocks, utf8
+from supplywarden.llm.texts import ALPHANUMERIC, Texts, Words, column_blocks, utf8
 from supplywarden.llm.word_suffixes import search, suffix_array
 from supplywarden.settings import MIB, Setting
 from supplywarden.sources.scratch import stage_result
@@ -47,66 +49,69 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     get their row. Columns named like the outputs are replaced; an empty table stays empty, and an
     empty benchmark leaves all clean.
     """
-    corpus = Corpus(docs)
-    return corpus.attach(_findings(corpus, benchmark, window_words))
+    name = unused_name(docs, "_findings")
+    findings = F.col(name)
+
+    def union_of(field: str) -> Column:
+        return F.array_sort(F.array_distinct(F.array_compact(F.flatten(findings[field]))))
+
+    def ranked(found: Column) -> Column:
+        fields = {"n_words": found.length, "first_word": found.first_word, "item_id": found.item_id}
+        order = F.struct(-found.length, found.first_word, found.item_id.isNull())
+        return F.when(found.length > 0, F.struct(order, F.struct(named(fields)).alias("match")))
+
+    outputs = {
+        "n_words": findings[0].n_words,
+        "hit_words": union_of("hit_words"),
+        "item_ids": union_of("item_ids"),
+        "longest_match": F.array_min(F.transform(findings, ranked)).match,
+        "contaminated": F.array_max(findings.length) > 0,
+    }
+    return _with_findings(docs, benchmark, window_words, name).withColumns(outputs).drop(name)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The documents that :func:`find_contamination` finds clean, with their columns unchanged."""
-    corpus = Corpus(docs)
-    quoting = _findings(corpus, benchmark, window_words).where("contaminated")
-    return corpus.attach(quoting.select("key"), "anti")
+    name = unused_name(docs, "_findings")
+    searched = _with_findings(docs, benchmark, window_words, name)
+    return searched.where(F.array_max(F.col(name).length) == 0).drop(name)
 
 
-def _findings(corpus: Corpus, benchmark: DataFrame, window_words: int) -> DataFrame:
-    if window_words < 1:
+def _with_findings(docs: DataFrame, benchmark: DataFrame, window: int, name: str) -> DataFrame:
+    """Add the array ``name``: what each document quotes of each part of the benchmark."""
+    if window < 1:
         raise ValueError("window_words must be positive")
-    spark = benchmark.sparkSession
-
-    def union_of(name: str):
-        return F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list(name)))))
-
-    def build() -> DataFrame:
-        items = settle(benchmark.select("item_id", "text").distinct(), "benchmark")
-        total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-        n_parts = math.ceil((total or 1) / BENCHMARK_BYTES.get(spark))
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-        passes = [
-            _search_corpus(corpus.select("text"), items.where(part == number), window_words)
-            for number in range(n_parts)
-        ]
-        match = F.struct(F.col("length").alias("n_words"), "first_word", "item_id")
-        best_first = F.struct(-F.col("length"), "first_word", F.isnull("item_id"), "item_id")
-        return (
-            reduce(DataFrame.union, passes)
-            .groupBy("key", "n_words")
-            .agg(
-                union_of("hit_words").alias("hit_words"),
-                union_of("item_ids").alias("item_ids"),
-                F.min_by(F.when(F.col("length") > 0, match), best_first).alias("longest_match"),
-                (F.max("length") > 0).alias("contaminated"),
-            )
-        )
-
-    return stage_result(spark, build, "contamination")
-
-
-def _search_corpus(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    """One row per document, with what it quotes of a benchmark part that may be broadcast."""
-    shared = texts.sparkSession.sparkContext.broadcast(items.toArrow().sort_by("item_id"))
-
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tests = _TestSuffixes(shared.value, window_words)
-        return (_Shard(block, tests).report() for block in text_blocks(batches, _SHARD_BYTES))
+    items = settle(benchmark.select("item_id", "text").distinct(), "benchmark")
+    total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
+    n_parts = math.ceil((total or 1) / BENCHMARK_BYTES.get(docs.sparkSession))
+    if n_parts == 1:
+        return docs.withColumn(name, F.array(_findings(items, window)))
+
+    corpus, part = Corpus(docs), F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+
+    def in_passes() -> DataFrame:
+        found = (_findings(items.where(part == number), window) for number in range(n_parts))
+        passes = [settle(corpus.select(own.alias("found")), "quotations") for own in found]
+        return reduce(DataFrame.union, passes).groupBy("key").agg(F.array_agg("found").alias(name))
 
+    return corpus.attach(stage_result(docs.sparkSession, in_passes, "findings"))
+
+
+def _findings(items: DataFrame, window_words: int) -> Column:
+    """What ``text`` quotes of a part of the benchmark that is small enough to broadcast."""
+    shared = items.sparkSession.sparkContext.broadcast(items.toArrow().sort_by("item_id"))
     item_type = items.schema["item_id"].dataType.simpleString()
-    schema = (
-        f"key long, n_words long, hit_words array<long>, item_ids array<{item_type}>, "
+
+    @F.arrow_udf(
+        f"n_words long, hit_words array<long>, item_ids array<{item_type}>, "
         f"length long, first_word long, item_id {item_type}"
     )
-    found = settle(texts.mapInArrow(search_shards, schema), "quotations")
-    shared.destroy()
-    return found
+    def findings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tests = _TestSuffixes(shared.value, window_words)
+        for column in columns:
+            yield from (_Shard(own, tests).report() for own in column_blocks(column, _SHARD_BYTES))
+
+    return findings("text")
 
 
 def _words(column: pa.Array | pa.ChunkedArray) -> Words:
@@ -137,10 +142,10 @@ class _TestSuffixes:
 class _Shard:
     """A block of documents with its suffix array."""
 
-    def __init__(self, block: pa.RecordBatch, tests: _TestSuffixes):
-        words = _words(block["text"])
+    def __init__(self, texts: pa.Array, tests: _TestSuffixes):
+        words = _words(texts)
         numbers = pc.index_in(words.spelled(), tests.vocabulary).fill_null(-1).to_numpy() + 1
-        self._keys, self._tests, self._n_words = block["key"], tests, words.counts
+        self._tests, self._n_words = tests, words.counts
         self._tokens = _laid_out(numbers, words.counts, end=0)
         self._starts = offsets_of(words.counts + 1)[:-1]
         self._order = suffix_array(self._tokens, tests.shortest, tests.longest)
@@ -168,7 +173,7 @@ class _Shard:
                 quoted = np.unique(np.vstack([quoted, pairs[runs(*pairs.T)[0]]]), axis=0)
         return length_at, item_at, quoted
 
-    def report(self) -> pa.RecordBatch:
+    def report(self) -> pa.StructArray:
         length_at, item_at, quoted = self._quotations()
         n_docs, ids = len(self._starts), self._tests.ids
         place = np.arange(len(length_at))
@@ -184,7 +189,6 @@ class _Shard:
 
         return pa.record_batch(
             {
-                "key": self._keys,
                 "n_words": self._n_words,
                 "hit_words": per_document(hit - self._starts[hit_doc], hit_doc),
                 "item_ids": per_document(ids.take(quoted[:, 1]), quoted[:, 0]),
@@ -192,4 +196,4 @@ class _Shard:
                 "first_word": best - self._starts,
                 "item_id": ids.take(pa.array(item_at[best], mask=length_at[best] == 0)),
             }
-        )
+        ).to_struct_array()

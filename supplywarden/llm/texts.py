@@ -35,9 +35,9 @@ def _weights(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
-def column_blocks(column: pa.Array) -> Iterator[pa.Array]:
-    """A column of texts in blocks of about ``BLOCK_BYTES``."""
-    return (column[part] for part in portions(_weights(column), BLOCK_BYTES))
+def column_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """A column of texts in blocks of about ``block_bytes``."""
+    return (column[part] for part in portions(_weights(column), block_bytes))
 
 
 def text_blocks(

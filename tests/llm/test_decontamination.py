@@ -3,7 +3,7 @@ import random
 import pytest
 
 from supplywarden.llm.decontamination import BENCHMARK_BYTES, decontaminate, find_contamination
-from tests.builders import frame, session_settings, values
+from tests.builders import frame, plan_of, session_settings, values
 from tests.llm import brute_force
 from tests.llm.corpora import BENCHMARK, documents, prose, with_clashes, words
 
@@ -52,6 +52,7 @@ def test_a_quotation_at_the_end_of_a_very_long_text_removes_it(spark):
     kept = decontaminate(docs, frame(spark, BENCHMARK, [(1, item)]))
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [1, 2]
+    assert "Exchange" not in plan_of(kept)
 
 
 def test_odd_ids_and_clashing_columns(spark):
