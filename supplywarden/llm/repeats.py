@@ -70,14 +70,14 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int) -> DataFra
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_segments(block, length, anchor_bytes) for block in text_blocks(batches))
 
-    segments, spans, limit = settle(texts.mapInArrow(locate, _SEGMENT_SCHEMA), "anchors"), [], None
+    segments, spans = settle(texts.mapInArrow(locate, _SEGMENT_SCHEMA), "anchors"), []
     while True:
         buckets = settle(_shared_anchors(segments, length), "buckets")
         total, largest = buckets.agg(F.sum("load"), F.max("load")).first()
-        limit = limit or _chunk_limit(texts.sparkSession, total)
+        limit = _chunk_limit(texts.sparkSession, total)
         wanted = look_up(segments, buckets, "anchor", ["key", "start"])
         if not spans:
-            wanted = with_span_text(wanted, texts)
+            wanted = settle(with_span_text(wanted, texts), "segments")
         anchor_bytes = length - (length - anchor_bytes) // _NARROWING
         found = settle(_sort_buckets(wanted, limit, length, anchor_bytes), "sorted-buckets")
         spans.append(found.where("text IS NULL").select("key", "start", "end"))
@@ -88,7 +88,8 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_bytes: int) -> DataFra
 
 def _chunk_limit(spark: SparkSession, total: int | None) -> int:
     """A chunk takes several segments at least, or copies of one string would never thin out."""
-    return max(8 * _EXTRA_SUFFIXES, group_limit(spark, total, BUCKET_SUFFIXES.get(spark), 16))
+    share = group_limit(spark, total, BUCKET_SUFFIXES.get(spark), latitude=256)
+    return max(share, 8 * _EXTRA_SUFFIXES)
 
 
 def _shared_anchors(segments: DataFrame, length: int) -> DataFrame:
