@@ -77,16 +77,20 @@ def _group_keys(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _rarity(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Per slot, 255 if its count over the corpus is ordinary, falling to 1 as it stands out."""
+    """Per slot, 255 if its count over the corpus is ordinary, falling to 1 as it stands out.
+
+    A large corpus fills all slots. So a count is judged by its excess over the usual one, against
+    the scatter between slots, which grows far more slowly than the corpus.
+    """
 
     def slots(column: pa.Array) -> np.ndarray:
         shingles, _ = Texts(utf8(column), lower=True).words().shingles(similarity.shingle_words)
         return (shingles % _FREQUENCY_SLOTS).view(np.int64)
 
     counts = tally(texts, slots, _FREQUENCY_SLOTS).astype(np.float32)
-    usual = np.median(counts)
-    ordinary = usual + 2 * np.sqrt(usual) + 1
-    return np.maximum(255 * (ordinary / np.maximum(counts, ordinary)) ** 4, 1).astype(np.uint8)
+    excess = counts - np.median(counts)
+    ordinary = 3 * np.median(np.abs(excess)) + 1
+    return np.maximum(255 * (ordinary / np.maximum(excess, ordinary)) ** 2, 1).astype(np.uint8)
 
 
 def group_signatures(shingles: np.ndarray, rarity: np.ndarray, threshold: Fraction) -> np.ndarray:

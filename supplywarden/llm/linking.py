@@ -73,13 +73,14 @@ def similar_components(
         .groupBy("node")
         .agg(F.collect_set("leader").alias("leaders"))
     )
+    followers = settle(followers, "followers")
     weight = (F.octet_length("text") + _EXTRA_BYTES).alias("weight")
     candidates = settle(with_text(followers).select("node", "leaders", "text", weight), "texts")
     members = candidates.select(F.explode("leaders").alias("leader"), "node", "text", "weight")
 
     spark = signatures.sparkSession
     total = members.agg(F.sum("weight")).first()[0]
-    chunk_bytes = group_limit(spark, total, CHUNK_BYTES.get(spark), latitude=4)
+    chunk_bytes = group_limit(spark, total, CHUNK_BYTES.get(spark), latitude=16)
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / chunk_bytes).alias("chunks"))
     large = settle(sizes.where("chunks > 1"), "large-groups")
 
