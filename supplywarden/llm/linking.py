@@ -24,7 +24,7 @@ from supplywarden.llm.arrays import offsets_of, owners, ranges, runs
 from supplywarden.llm.components import LINK_SCHEMA, components, contract, unite
 from supplywarden.llm.count_tree import CountTree, count_vectors, enough_overlap
 from supplywarden.llm.staging import group_limit, grouped, look_up, settle
-from supplywarden.llm.texts import Texts, group_blocks, utf8
+from supplywarden.llm.texts import Texts, column_blocks, group_blocks, utf8
 from supplywarden.settings import MIB, Setting
 
 # The most text in one chunk of a group. Each text counts extra, which also bounds their number.
@@ -53,7 +53,10 @@ class Similarity:
 
     def sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted shingle sets of a column of texts, end to end, and their sizes."""
-        return Texts(utf8(column), lower=True).words().shingle_sets(self.shingle_words)
+        blocks = (Texts(utf8(block), lower=True).words() for block in column_blocks(column))
+        sets = (words.shingle_sets(self.shingle_words) for words in blocks)
+        tokens, sizes = map(np.concatenate, zip(*sets, strict=True))
+        return tokens, sizes
 
 
 def similar_components(

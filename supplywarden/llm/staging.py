@@ -11,11 +11,23 @@ from supplywarden.settings import SHUFFLE_PARTITIONS
 from supplywarden.sources.scratch import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPARE_DRAWS = 100
 
 
+def limit_batches(spark: SparkSession, n_bytes: int = 4_000_000) -> None:
+    """From now on hand rows to Python in small batches, unless the session has chosen a size.
+
+    Spark's default lets a batch of texts grow to 64 MiB. Several copies of it lie outside the heap,
+    where Spark cannot spill them.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(n_bytes))
+
+
 def settle(table: DataFrame, name: str) -> DataFrame:
     """Store ``table`` in the checkpoint folder, and free the shuffle files that led to it."""
+    limit_batches(table.sparkSession)
     conf = table.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")

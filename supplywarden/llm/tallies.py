@@ -7,6 +7,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from supplywarden.llm.staging import limit_batches
 from supplywarden.llm.texts import text_blocks
 
 _STRIPES = 256
@@ -33,6 +34,7 @@ def tally(texts: DataFrame, slots_of: Callable[[pa.Array], np.ndarray], n_slots:
                 sums[row["stripe"]] = sums.get(row["stripe"], 0) + _unpacked(row["counts"])
         yield _packed(sums)
 
+    limit_batches(texts.sparkSession)
     partial = texts.select("text").mapInArrow(count, _STRIPE_SCHEMA)
     totals = np.zeros((_STRIPES, n_slots // _STRIPES), np.int64)
     for row in partial.repartition("stripe").mapInArrow(add_up, _STRIPE_SCHEMA).collect():
