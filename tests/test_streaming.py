@@ -208,7 +208,8 @@ def _feeds_in_arrival_order() -> tuple[list[dict], list[dict]]:
     orders = [order(n, pharmacy_id=f"P{n % 2}", order_qty=5.0 + n * n % 6) for n in range(150)]
     for row, fields in enumerate(orders):
         fields |= {"received_at": at(row), "order_date": str(day(1 + row // 40 * (row % 5 > 0)))}
-    orders[140]["order_qty"] = 400.0
+    # One spike lies in the history that the model learns from, the other after it.
+    orders[50]["order_qty"] = orders[140]["order_qty"] = 400.0
     shipped = (row for row in range(150) if row % 9)
     return orders, [shipment(n, 1 + n * n % 3, received_at=at(n - 3 + n * 7 % 30)) for n in shipped]
 
