@@ -61,13 +61,14 @@ def build_index(
     vectors: DataFrame,
     list_rows: int = 64,
     max_replicas: int = 4,
-    boundary_ratio: float = 1.25,
+    boundary_ratio: float = 1.05,
     max_sample_values: int = 8_000_000,
 ) -> PostingIndex:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
     The centroids are fitted on a sample of at most ``max_sample_values`` numbers. That also bounds
-    the broadcast graph; once it does, lists hold more than ``list_rows`` vectors.
+    the broadcast graph; once it does, lists hold more than ``list_rows`` vectors. In many
+    dimensions all distances are alike, so a wide ``boundary_ratio`` would replicate every vector.
 
     Rows take no part if their id or vector is null, or the vector is zero or has a null or
     non-finite component. Shorter vectors count as padded with zeros. Other columns are ignored.

@@ -110,8 +110,10 @@ def nearest_vectors(
         rows.mapInArrow(deal, _dealt_schema(rows)).withColumn("is_query", F.lit(is_query))
         for rows, deal, is_query in ((posted, deal_vectors, False), (asked, deal_queries, True))
     ]
-    # The work in a pack far exceeds what its bytes suggest, so partitions must not be merged.
-    together = sides[0].union(sides[1]).repartition(SHUFFLE_PARTITIONS.get(spark), "pack")
+    # Packs are alike in size and heavy in work, so they are dealt in turn instead of by a hash.
+    n_tasks = SHUFFLE_PARTITIONS.get(spark)
+    task = (F.col("pack") % n_tasks).cast("int")
+    together = sides[0].union(sides[1]).repartitionById(n_tasks, task)
     schema = f"query_id {id_type}, vec_id {id_type}, score double"
     found = together.sortWithinPartitions("pack", "is_query").mapInArrow(search, schema)
     return _best_overall(found, k).select("query_id", "rank", "vec_id", "score")
