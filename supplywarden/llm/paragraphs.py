@@ -3,10 +3,10 @@
 A paragraph is a line. A passage that was pasted into the middle of a line, or that spans several
 short lines, resembles no line elsewhere. So each text is also covered by overlapping excerpts,
 which start at places that the words themselves choose and are thus the same in every copy. An
-excerpt collides only with its verbatim copies, and is then verified and clustered like a line.
+excerpt matches only its verbatim copies, and so does a text that is too short for excerpts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,8 @@ from supplywarden.llm.staging import look_up, settle
 from supplywarden.llm.texts import Texts, Words, text_blocks, utf8
 from supplywarden.sources.scratch import stage_result
 
+_GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -56,11 +58,6 @@ class Banding:
         return bands.view(np.int64)
 
 
-def _verbatim_signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One hash per set. Excerpts that are merely similar would cut the words beside a passage."""
-    return mix(np.add.reduceat(shingles, offsets_of(sizes)[:-1])).view(np.int64)[:, None]
-
-
 def remove_repeated_paragraphs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -71,9 +68,9 @@ def remove_repeated_paragraphs(
 
     Clusters are the components of verified links, and first means by ``doc_id`` and then by
     place. Two lines at the threshold are compared with probability ``recall``, and closer ones
-    more surely. Every later copy of a verbatim passage of ``passage_words`` words loses its core,
-    wherever it stands; under half that many words may stay at either end. Repeats of up to half of
-    ``passage_words`` are ordinary language and stay, and so does a word stuttered within a line.
+    more surely. Every line that holds a shingle takes part. Every later copy of a verbatim passage
+    of ``passage_words`` words loses its core, wherever it stands; under half that many words may
+    stay at either end. A copy of a shorter text goes whole. A word stuttered within a line stays.
 
     Adds ``removed``, the byte ranges cut from the original text, and ``kept_bytes``. A null or
     empty text stays as it is. Of repeated rows one keeps its text. Null ids come last. Columns
@@ -88,31 +85,43 @@ def remove_repeated_paragraphs(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             units = _Units(block, similarity.shingle_words, passage_words)
-            yield units.signed(*units.lines(), banding.signatures)
-            yield units.signed(*units.excerpts(), _verbatim_signatures)
+            yield units.signed(*units.lines(), banding)
+            yield units.signed(*units.excerpts())
+            yield units.signed(*units.short_texts())
 
     def removals() -> DataFrame:
-        signed = texts.mapInArrow(sign, f"{SPAN_SCHEMA}, signatures array<long>")
-        signed = settle(signed.withColumn("node", F.monotonically_increasing_id()), "paragraphs")
+        signed = texts.mapInArrow(sign, f"{SPAN_SCHEMA}, node long, signatures array<long>")
+        clustered = _clustered(settle(signed, "paragraphs"), texts, similarity)
+        return merge_spans(_all_but_first(settle(clustered, "clusters")))
 
-        def placed(nodes: DataFrame) -> DataFrame:
-            return signed.drop("signatures").join(nodes.hint("shuffle_hash"), "node")
+    return cut_out(corpus, stage_result(docs.sparkSession, removals, "repeated-paragraphs"))
 
-        roots = similar_components(
-            signed.select("node", F.explode("signatures").alias("signature")),
-            lambda nodes: with_span_text(placed(nodes), texts),
-            similarity,
-        )
-        clustered = roots.union(roots.select("root", "root").toDF("node", "root").distinct())
-        return merge_spans(_all_but_first(settle(placed(clustered), "clusters")))
 
-    return cut_out(corpus, stage_result(docs.sparkSession, removals, "repeated-paragraphs"))
+def _clustered(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The spans that have a copy or a similar span, each with the ``root`` of its cluster.
+
+    Spans of the same words are one ``node``, which is joined and verified once for all of them.
+    """
+    first = F.min(F.struct("key", "start", "end", "signatures")).alias("first")
+    distinct = signed.where("signatures IS NOT NULL").groupBy("node").agg(first)
+    distinct = settle(distinct.select("node", "first.*"), "distinct-paragraphs")
+
+    def with_text(nodes: DataFrame) -> DataFrame:
+        placed = distinct.drop("signatures").join(nodes.hint("shuffle_hash"), "node")
+        return with_span_text(placed, texts)
+
+    signatures = distinct.select("node", F.explode("signatures").alias("signature"))
+    similar = similar_components(signatures, with_text, similarity)
+    copied = signed.groupBy("node").count().where("count > 1")
+    links = similar.union(similar.select("root", "root")).union(copied.select("node", "node"))
+    roots = settle(links.groupBy("node").agg(F.min("root").alias("root")), "roots")
+    return look_up(signed.drop("signatures"), roots, "node", ["key", "start"]).drop("node")
 
 
 def _all_but_first(clustered: DataFrame) -> DataFrame:
     """The spans of each cluster that start after the end of its first."""
     first = clustered.groupBy("root").agg(F.min(F.struct("key", "start", "end")).alias("kept"))
-    compared = look_up(clustered, settle(first, "kept-paragraphs"), "root", ["node"])
+    compared = look_up(clustered, settle(first, "kept-paragraphs"), "root", ["key", "start"])
     return compared.where("key != kept.key OR start >= kept.end").select("key", "start", "end")
 
 
@@ -129,12 +138,16 @@ class _Units:
         shingles, counts = self._words.shingles(shingle_words)
         self._shingle_at = np.zeros(len(self._words.starts), np.uint64)
         self._shingle_at[ranges(self._first_words, counts)] = shingles
+        hashes = self._words.hashes()
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * np.full(len(hashes), GOLDEN).cumprod(), out=self._sums[1:])
+        self._rewind = np.full(len(hashes), _GOLDEN_INVERSE).cumprod()
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         breaks = np.flatnonzero(self._words.texts.data == ord("\n"))
         ends = np.searchsorted(self._words.starts, breaks)
         counts = np.diff(ends, prepend=0)
-        long = counts >= self._unit_words
+        long = counts >= self._shingle_words
         return (ends - counts)[long], counts[long]
 
     def excerpts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -147,17 +160,29 @@ class _Units:
         chosen = chosen[self._shingle_at[chosen] != self._shingle_at[chosen + 1]]
         return chosen, np.full(len(chosen), self._unit_words)
 
-    def signed(self, first: np.ndarray, n_words: np.ndarray, sign: Callable) -> pa.RecordBatch:
+    def short_texts(self) -> tuple[np.ndarray, np.ndarray]:
+        counts = self._words.counts
+        short = (counts > 0) & (counts < self._passage_words)
+        return self._first_words[short], counts[short]
+
+    def signed(
+        self, first: np.ndarray, n_words: np.ndarray, banding: Banding | None = None
+    ) -> pa.RecordBatch:
         words, last = self._words, first + n_words - 1
         text = words.texts.text_at(words.starts[first])
         origin = words.texts.starts[text]
-        sizes = n_words - self._shingle_words + 1
-        signatures = sign(self._shingle_at[ranges(first, sizes)], sizes)
+        wording = (self._sums[last + 1] - self._sums[first]) * self._rewind[first]
+        signatures = pa.nulls(len(first), pa.list_(pa.int64()))
+        if banding:
+            sizes = n_words - self._shingle_words + 1
+            shingles = self._shingle_at[ranges(first, sizes)]
+            signatures = to_vectors(banding.signatures(shingles, sizes))
         return pa.record_batch(
             {
                 "key": self._keys.take(text),
                 "start": (words.starts[first] - origin).astype(np.int32),
                 "end": (words.starts[last] + words.lengths[last] - origin).astype(np.int32),
-                "signatures": to_vectors(signatures),
+                "node": wording.view(np.int64),
+                "signatures": signatures,
             }
         )

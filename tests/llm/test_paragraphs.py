@@ -39,6 +39,21 @@ def test_only_the_first_of_similar_paragraphs_stays(spark):
     assert _remaining(spark, texts) == [texts[0], f"\n{own[1]}", f"{own[2]}\n\n", *texts[3:]]
 
 
+def test_a_short_line_stays_only_where_it_first_stands(spark, cluster_plans):
+    lines = [prose(count, count) for count in (5, 9, 25)]
+    own = [prose(seed, 8) for seed in range(100, 400)]
+    texts = [f"{opening}\n{lines[n % 3]}" for n, opening in enumerate(own)]
+    similar = f"{lines[1]} more"
+    wanted = [*texts[:3], *(f"{opening}\n" for opening in own[3:]), "", ""]
+    assert _remaining(spark, [*texts, similar, similar]) == wanted
+
+
+def test_a_copy_of_a_short_document_goes_whole(spark):
+    texts = [f"{prose(1, 2)}\n{prose(2, 12)}", f"{prose(3, 3)}\n{prose(4, 4)}", prose(5, 2)]
+    reordered = f"{prose(4, 4)}\n{prose(3, 3)}"
+    assert _remaining(spark, [*texts, *texts, reordered]) == [*texts, "", "", "", reordered]
+
+
 def test_clusters_equal_those_of_comparing_all_pairs(spark, cluster_plans):
     """The paragraphs are shorter than a passage, so only whole lines can go."""
     texts = [prose(seed % 5, 45) + f" tail{seed}" * (seed % 4) for seed in range(90)]
