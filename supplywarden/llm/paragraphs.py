@@ -1,13 +1,14 @@
 """Removing repeated paragraphs, found by MinHash banding and verified by exact Jaccard.
 
 A paragraph is a line. A passage that was pasted into the middle of a line, or that spans several
-short lines, resembles no line elsewhere. So each text is also covered by overlapping excerpts,
-which start at places that the words themselves choose and are thus the same in every copy. An
-excerpt matches only its verbatim copies, and so does a text that is too short for excerpts.
+short lines, resembles no line elsewhere. So each text also has seeds: excerpts that start at places
+that the words themselves choose, and are thus the same in every copy. Where a seed occurs twice,
+the match is extended word by word to both ends. Equal wordings are known by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplywarden.distributed.batches import to_vectors
-from supplywarden.llm.arrays import GOLDEN, minimizers, mix, offsets_of, ranges, runs
+from supplywarden.llm.arrays import GOLDEN, minimizers, mix, offsets_of, owners, ranges, runs
 from supplywarden.llm.corpus import Corpus
 from supplywarden.llm.linking import Similarity, similar_components
 from supplywarden.llm.spans import SPAN_SCHEMA, cut_out, merge_spans, with_span_text
@@ -24,6 +25,7 @@ from supplywarden.llm.texts import Texts, Words, text_blocks, utf8
 from supplywarden.sources.scratch import stage_result
 
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+_SPAN = ("key", "start", "end")
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,9 @@ def remove_repeated_paragraphs(
     Clusters are the components of verified links, and first means by ``doc_id`` and then by
     place. Two lines at the threshold are compared with probability ``recall``, and closer ones
     more surely. Every line that holds a shingle takes part. Every later copy of a verbatim passage
-    of ``passage_words`` words loses its core, wherever it stands; under half that many words may
-    stay at either end. A copy of a shorter text goes whole. A word stuttered within a line stays.
+    of at least ``passage_words`` words goes whole, wherever it stands, and so does a copy of a
+    whole text of any length. A shorter repeat goes if its copies share a seed, which is over half a
+    passage long. A word stuttered within a line is no copy of itself.
 
     Adds ``removed``, the byte ranges cut from the original text, and ``kept_bytes``. A null or
     empty text stays as it is. Of repeated rows one keeps its text. Null ids come last. Columns
@@ -81,29 +84,43 @@ def remove_repeated_paragraphs(
     banding = Banding.tuned(similarity.threshold, recall)
     corpus = Corpus(docs)
     texts = corpus.select("text")
+    spark = docs.sparkSession
+    units = partial(_Units, shingle_words=similarity.shingle_words, passage_words=passage_words)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            units = _Units(block, similarity.shingle_words, passage_words)
-            yield units.signed(*units.lines(), banding)
-            yield units.signed(*units.excerpts())
-            yield units.signed(*units.short_texts())
+    def scan(rows: DataFrame, read: Callable, columns: str) -> DataFrame:
+        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (read(units(block)) for block in text_blocks(batches))
+
+        return rows.mapInArrow(read_blocks, f"{SPAN_SCHEMA}, {columns}")
+
+    def later_lines() -> DataFrame:
+        sign = partial(_Units.lines, banding=banding)
+        signed = settle(scan(texts, sign, "node long, signatures array<long>"), "paragraphs")
+        return _all_but_first(settle(_clustered(signed, texts, similarity), "clusters"))
+
+    def shared_seeds() -> DataFrame:
+        return _sharing_a_seed(settle(scan(texts, _Units.seeds, "seed long, root long"), "seeds"))
+
+    def later_passages() -> DataFrame:
+        # Equal surroundings go at once, which leaves few seeds to be extended word by word.
+        seeds = settle(_mark_copies(stage_result(spark, shared_seeds, "seeds")), "marked-seeds")
+        unsettled = merge_spans(_sharing_a_seed(seeds.where("NOT copy")))
+        stretches = with_span_text(unsettled.select("key", F.inline("removed")), texts)
+        excerpts = settle(scan(stretches, _Units.excerpts, "root long"), "excerpts")
+        return seeds.where("copy").select(*_SPAN).union(_all_but_first(excerpts))
 
     def removals() -> DataFrame:
-        signed = texts.mapInArrow(sign, f"{SPAN_SCHEMA}, node long, signatures array<long>")
-        clustered = _clustered(settle(signed, "paragraphs"), texts, similarity)
-        return merge_spans(_all_but_first(settle(clustered, "clusters")))
+        return merge_spans(stage_result(spark, later_lines, "lines").union(later_passages()))
 
-    return cut_out(corpus, stage_result(docs.sparkSession, removals, "repeated-paragraphs"))
+    return cut_out(corpus, stage_result(spark, removals, "repeated-paragraphs"))
 
 
 def _clustered(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The spans that have a copy or a similar span, each with the ``root`` of its cluster.
+    """The lines that have a copy or a similar line, each with the ``root`` of its cluster.
 
-    Spans of the same words are one ``node``, which is joined and verified once for all of them.
+    Lines of the same words are one ``node``, which is joined and verified once for all of them.
     """
-    first = F.min(F.struct("key", "start", "end", "signatures")).alias("first")
-    distinct = signed.where("signatures IS NOT NULL").groupBy("node").agg(first)
+    distinct = signed.groupBy("node").agg(F.min(F.struct(*_SPAN, "signatures")).alias("first"))
     distinct = settle(distinct.select("node", "first.*"), "distinct-paragraphs")
 
     def with_text(nodes: DataFrame) -> DataFrame:
@@ -115,74 +132,139 @@ def _clustered(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     copied = signed.groupBy("node").count().where("count > 1")
     links = similar.union(similar.select("root", "root")).union(copied.select("node", "node"))
     roots = settle(links.groupBy("node").agg(F.min("root").alias("root")), "roots")
-    return look_up(signed.drop("signatures"), roots, "node", ["key", "start"]).drop("node")
+    return look_up(signed.drop("signatures"), roots, "node", _SPAN).drop("node")
+
+
+def _sharing_a_seed(spans: DataFrame) -> DataFrame:
+    """The stored spans whose ``seed`` another of them has too."""
+    shared = spans.groupBy("seed").count().where("count > 1").drop("count")
+    return look_up(spans, settle(shared, "shared-seeds"), "seed", _SPAN)
+
+
+def _mark_copies(clustered: DataFrame) -> DataFrame:
+    """Add ``copy``: whether a span starts after the end of the first of its cluster."""
+    first = clustered.groupBy("root").agg(
+        F.min(F.struct(*_SPAN)).alias("kept"), F.count("*").alias("spans")
+    )
+    first = settle(first.where("spans > 1").drop("spans"), "kept-paragraphs")
+    copy = F.expr("kept IS NOT NULL AND (key != kept.key OR start >= kept.end)")
+    return look_up(clustered, first, "root", _SPAN, "left").withColumn("copy", copy).drop("kept")
 
 
 def _all_but_first(clustered: DataFrame) -> DataFrame:
     """The spans of each cluster that start after the end of its first."""
-    first = clustered.groupBy("root").agg(F.min(F.struct("key", "start", "end")).alias("kept"))
-    compared = look_up(clustered, settle(first, "kept-paragraphs"), "root", ["key", "start"])
-    return compared.where("key != kept.key OR start >= kept.end").select("key", "start", "end")
+    return _mark_copies(clustered).where("copy").select(*_SPAN)
 
 
 class _Units:
-    """The lines and excerpts of a block of texts, each as its first word and its word count."""
+    """The lines, seeds and excerpts of a block of texts, or of spans of texts, as spans."""
 
     def __init__(self, block: pa.RecordBatch, shingle_words: int, passage_words: int):
-        self._keys = block["key"]
+        self._block = block
         self._words: Words = Texts(utf8(block["text"]), lower=True).words()
         self._first_words = offsets_of(self._words.counts)[:-1]
+        self._text_of = owners(self._words.counts)
         self._shingle_words = shingle_words
         self._passage_words = passage_words
-        self._unit_words = passage_words // 2 + 1
-        shingles, counts = self._words.shingles(shingle_words)
-        self._shingle_at = np.zeros(len(self._words.starts), np.uint64)
-        self._shingle_at[ranges(self._first_words, counts)] = shingles
-        hashes = self._words.hashes()
+        self._excerpt_words = passage_words // 2 + 1
+        self._hashes = hashes = self._words.hashes()
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
         np.cumsum(hashes * np.full(len(hashes), GOLDEN).cumprod(), out=self._sums[1:])
         self._rewind = np.full(len(hashes), _GOLDEN_INVERSE).cumprod()
 
-    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+    def lines(self, banding: Banding) -> pa.RecordBatch:
+        """Every line that holds a shingle, with its wording as ``node``, and its ``signatures``."""
         breaks = np.flatnonzero(self._words.texts.data == ord("\n"))
         ends = np.searchsorted(self._words.starts, breaks)
         counts = np.diff(ends, prepend=0)
         long = counts >= self._shingle_words
-        return (ends - counts)[long], counts[long]
+        first, counts = (ends - counts)[long], counts[long]
+        sizes = counts - self._shingle_words + 1
+        signatures = to_vectors(banding.signatures(self._shingle_at[ranges(first, sizes)], sizes))
+        return self._spans(first, counts, node=self._wording(first, counts), signatures=signatures)
+
+    def seeds(self) -> pa.RecordBatch:
+        """Each ``seed`` with all the words that a passage around it can reach.
+
+        Spans with the same seed and words have the same ``root``. A text shorter than a passage is
+        its own seed, and a stutter is one span however long it is.
+        """
+        counts, width = self._words.counts, self._excerpt_words
+        chosen, reach = self._chosen_excerpts(), self._passage_words - width
+        text = self._text_of[chosen]
+        first = np.maximum(chosen - reach, self._first_words[text])
+        n_words = np.minimum(chosen + width + reach, (self._first_words + counts)[text]) - first
+        seed = self._wording(chosen, width)
+        root = mix(self._wording(first, n_words)).view(np.int64) ^ seed
 
-    def excerpts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of the excerpts that fit in a passage, the one that starts with the smallest shingle."""
-        n_passages = np.maximum(self._words.counts - self._passage_words + 1, 0)
-        choices = minimizers(self._shingle_at, self._passage_words - self._unit_words + 1)
-        chosen = choices[ranges(self._first_words, n_passages)]
-        chosen = chosen[runs(chosen)[0]]
-        # In a stutter every word would start the same excerpt again.
-        chosen = chosen[self._shingle_at[chosen] != self._shingle_at[chosen + 1]]
-        return chosen, np.full(len(chosen), self._unit_words)
-
-    def short_texts(self) -> tuple[np.ndarray, np.ndarray]:
-        counts = self._words.counts
         short = (counts > 0) & (counts < self._passage_words)
-        return self._first_words[short], counts[short]
+        whole = self._wording(self._first_words[short], counts[short])
+        stuttered = self._wording(self._stutters[0], width)
+        return pa.concat_batches(
+            [
+                self._spans(first, n_words, seed=seed, root=root),
+                self._spans(self._first_words[short], counts[short], seed=whole, root=whole),
+                self._spans(*self._stutters, seed=stuttered, root=stuttered),
+            ]
+        )
 
-    def signed(
-        self, first: np.ndarray, n_words: np.ndarray, banding: Banding | None = None
-    ) -> pa.RecordBatch:
-        words, last = self._words, first + n_words - 1
-        text = words.texts.text_at(words.starts[first])
+    def excerpts(self) -> pa.RecordBatch:
+        """The excerpt from every word on, unless it is a stutter, with its wording as ``root``."""
+        width = self._excerpt_words
+        first = self._windows(width)
+        first = first[~self._stutter_at[first]]
+        return self._spans(first, width, root=self._wording(first, width))
+
+    def _chosen_excerpts(self) -> np.ndarray:
+        """Of the excerpts that fit in a passage, the one that starts with the smallest shingle."""
+        # In a stutter every word would start the same excerpt again, so those rank last.
+        ranks = np.where(self._stutter_at, ~np.uint64(0), self._shingle_at >> 1)
+        choices = minimizers(ranks, self._passage_words - self._excerpt_words + 1)
+        chosen = choices[self._windows(self._passage_words)]
+        chosen = chosen[runs(chosen)[0]]
+        return chosen[~self._stutter_at[chosen]]
+
+    def _windows(self, width: int) -> np.ndarray:
+        """The words from which on their text has at least ``width`` words."""
+        return ranges(self._first_words, np.maximum(self._words.counts - width + 1, 0))
+
+    @cached_property
+    def _shingle_at(self) -> np.ndarray:
+        shingles, counts = self._words.shingles(self._shingle_words)
+        shingle_at = np.zeros(len(self._hashes), np.uint64)
+        shingle_at[ranges(self._first_words, counts)] = shingles
+        return shingle_at
+
+    @cached_property
+    def _stutters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the length of each run of one word that fills an excerpt."""
+        first, n_words = runs(self._hashes, self._text_of)
+        long = n_words >= self._excerpt_words
+        return first[long], n_words[long]
+
+    @cached_property
+    def _stutter_at(self) -> np.ndarray:
+        """For each word, whether the excerpt that it starts has no other word."""
+        first, n_words = self._stutters
+        stutter_at = np.zeros(len(self._hashes), bool)
+        stutter_at[ranges(first, n_words - self._excerpt_words + 1)] = True
+        return stutter_at
+
+    def _wording(self, first: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+        """A polynomial hash of each stretch of words, the same wherever the stretch stands."""
+        sums = self._sums[first + n_words] - self._sums[first]
+        return (sums * self._rewind[first]).view(np.int64)
+
+    def _spans(self, first: np.ndarray, n_words: np.ndarray | int, **columns) -> pa.RecordBatch:
+        words, last, text = self._words, first + n_words - 1, self._text_of[first]
         origin = words.texts.starts[text]
-        wording = (self._sums[last + 1] - self._sums[first]) * self._rewind[first]
-        signatures = pa.nulls(len(first), pa.list_(pa.int64()))
-        if banding:
-            sizes = n_words - self._shingle_words + 1
-            shingles = self._shingle_at[ranges(first, sizes)]
-            signatures = to_vectors(banding.signatures(shingles, sizes))
+        if "start" in self._block.column_names:
+            origin = origin - self._block["start"].to_numpy()[text]
         return pa.record_batch(
             {
-                "key": self._keys.take(text),
+                "key": self._block["key"].take(text),
                 "start": (words.starts[first] - origin).astype(np.int32),
                 "end": (words.starts[last] + words.lengths[last] - origin).astype(np.int32),
-                "node": wording.view(np.int64),
-                "signatures": signatures,
+                **columns,
             }
         )

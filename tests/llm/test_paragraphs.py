@@ -5,7 +5,7 @@ from supplywarden.llm.linking import CHUNK_BYTES
 from supplywarden.llm.paragraphs import Banding, remove_repeated_paragraphs
 from tests.builders import session_settings, values
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, prose, with_clashes
+from tests.llm.corpora import documents, edited, prose, with_clashes, words
 
 
 def _remaining(spark, texts: list[str | None]) -> list[str | None]:
@@ -72,8 +72,27 @@ def test_a_passage_inside_other_text_is_cut_from_every_later_copy(spark):
     assert first == texts[0]
     for before, after in zip(texts[1:], later, strict=True):
         opening, _, ending = before.partition(passage)
-        assert after.startswith(opening) and after.endswith(ending)
-        assert len(before.split()) - len(after.split()) >= 26
+        assert after == opening + ending
+
+
+def test_awkward_passages_go_whole_and_their_neighbours_stay(spark, cluster_plans):
+    # The stutters and broken lines are made up for the test.
+    quoted, looped = words(1, 50), prose(2, 50)
+    passages = [" ".join(quoted), "\n".join(words(3, 50)), prose(4, 400)]
+    passages += [f"{f'ha{n} ' * n}{prose(n, 30)}" for n in (20, 25, 26, 29, 30, 200)]
+    passages += [f"{prose(5, 3)} {'ho ' * 200}{prose(6, 3)}"]
+    # Every excerpt of the first passage is seen first in a text that holds only a part of it.
+    parts = [f"{prose(7, 60)} {' '.join(quoted[:-1])}", f"{' '.join(quoted[1:])} {prose(8, 60)}"]
+
+    def placed(middles: list[str], seed: int) -> list[str]:
+        numbered = enumerate(middles, seed)
+        return [f"{prose(n, 60)} {middle} {prose(n + 100, 60)}" for n, middle in numbered]
+
+    first, later = placed(passages, 1000), placed(passages, 2000)
+    found = _remaining(spark, [*parts, *first, *later, *first, " ".join([looped] * 5)])
+    assert found[0] == parts[0]
+    emptied = [""] * len(passages)
+    assert found[3:] == [*first[1:], *placed(emptied, 2000), *emptied, f"{looped} "]
 
 
 def test_odd_rows(spark):
