@@ -15,7 +15,7 @@ from supplywarden.sources import files
 from supplywarden.sources.keyed import KeyedTable
 from supplywarden.sources.schemas import DATE, DOUBLE, INT, LONG, ORDERS, SHIPMENTS, TEXT, columns
 from supplywarden.sources.scratch import scratch_scope, stage, stage_unless_small
-from supplywarden.sources.tables import input_version, read_table
+from supplywarden.sources.tables import input_version, read_table, require_columns
 
 MIN_HISTORY_ROWS = 2
 
@@ -68,14 +68,20 @@ def publish_live_model(
     If the feeds start after ``cutoff``, all that they hold so far is the history.
     """
     with scratch_scope(orders.sparkSession):
-        features = staged_live_inputs(orders, shipments)
         for end in (cutoff, date.max):
+            features = staged_live_inputs(*(_known_by(end, feed) for feed in (orders, shipments)))
             if model := train_live_model(features, end, options):
                 store.publish(model_version(end, options), model)
                 return model_version(end, options)
     raise ValueError(f"A model needs at least {MIN_HISTORY_ROWS} deliveries to learn from")
 
 
+def _known_by(end: date, feed: DataFrame) -> DataFrame:
+    """The feed without the records from ``end`` on, which no earlier delivery's frame can hold."""
+    require_columns(feed, ["received_at"], "Ordering deliveries by arrival")
+    return feed.where(F.isnull("received_at") | (F.col("received_at") < end))
+
+
 def _is_enough(history: DataFrame) -> bool:
     return history.limit(MIN_HISTORY_ROWS).count() == MIN_HISTORY_ROWS
 
