@@ -19,6 +19,15 @@ def expected_path(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows <= 2, n_rows - 1, larger)
 
 
+def _layers(tree: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Reorder nodes that are sorted by ``tree``: every tree's first, then every second, and so on.
+
+    Trees with more nodes lead each layer, so one slice operation unites a layer with the first.
+    """
+    layer = np.arange(len(tree)) - np.searchsorted(tree, tree)
+    return np.lexsort((tree, -np.bincount(tree)[tree], layer)), np.bincount(layer).tolist()
+
+
 class PathLengths:
     """Measures rows against ``trees``, each a list of its nodes."""
 
@@ -39,23 +48,26 @@ class PathLengths:
         self._leaf_lengths = np.zeros((len(trees), 1 << height))
         self._leaf_lengths[tree[~inner], turns[~inner]] = lengths[~inner]
 
-        feature, cut = (nodes[name].drop_null().to_numpy() for name in ("feature_no", "cut"))
+        # Per level: its inner nodes, the branch above that feeds each, their trees and their layers.
+        self._levels, order = [], []
+        tree, node_id, depth = tree[inner], node_id[inner], depth[inner]
+        place, n_above = np.zeros((len(trees), 1 << height), int), 1
+        for level in range(height):
+            start, stop = np.searchsorted(depth, [level, level + 1])
+            in_layers, layer_sizes = _layers(tree[start:stop])
+            at = start + in_layers
+            branch = place[tree[at], node_id[at] // 2] + n_above * (node_id[at] % 2)
+            owners = tree[at[: layer_sizes[0]]]
+            self._levels.append((slice(start, stop), branch, owners, layer_sizes))
+            place[tree[at], node_id[at]], n_above = np.arange(len(at)), len(at)
+            order.extend(at)
+
+        feature, cut = (nodes[name].drop_null().to_numpy()[order] for name in ("feature_no", "cut"))
         by_cut = np.argsort(cut)
         using = {number - 1: by_cut[feature[by_cut] == number] for number in np.unique(feature)}
         self._cuts = {column: (at, cut[at]) for column, at in using.items()}
         self._n_inner = len(cut)
 
-        # Per level: its inner nodes, the branch above that feeds each, and where each tree starts.
-        self._levels = []
-        tree, node_id, depth = tree[inner], node_id[inner], depth[inner]
-        above = np.arange(len(trees)) << height
-        for level in range(height):
-            at = slice(*np.searchsorted(depth, [level, level + 1]))
-            parent = np.searchsorted(above, (tree[at] << height) + node_id[at] // 2)
-            branch = parent + len(above) * (node_id[at] % 2)
-            self._levels.append((at, branch, *np.unique(tree[at], return_index=True)))
-            above = (tree[at] << height) + node_id[at]
-
     def mean(self, points: np.ndarray) -> np.ndarray:
         """Each row's path length, averaged over the trees."""
         turns = np.hstack([self._turns(points[b]) for b in row_blocks(len(points), _BLOCK_ROWS)])
@@ -63,27 +75,37 @@ class PathLengths:
 
     def _turns(self, points: np.ndarray) -> np.ndarray:
         """Per tree and row, its turns as the bits of a byte: 1 for right."""
-        n_trees, above_cut = len(self._leaf_lengths), self._rows_above_cuts(points)
-        branches = ~np.zeros((2 * n_trees, above_cut.shape[1]), np.uint64)
-        turns = np.zeros((n_trees, 64 * above_cut.shape[1]), np.uint8)
-        for at, branch, trees, starts in self._levels:
-            arrived = branches.take(branch, axis=0)
-            right = arrived & above_cut[at]
-            branches = np.concatenate([arrived ^ right, right])
-            turned = np.zeros((n_trees, right.shape[1]), np.uint64)
-            turned[trees] = np.bitwise_or.reduceat(right, starts)
-            turns += turns + np.unpackbits(turned.view(np.uint8), axis=1, bitorder="little")
+        sets, above_cut = self._rows_above_cuts(points)
+        n_trees, n_words = len(self._leaf_lengths), sets.shape[1]
+        branches = ~np.zeros((2, n_words), np.uint64)
+        turns = np.zeros((n_trees, 64 * n_words), np.uint8)
+        for at, branch, trees, layer_sizes in self._levels:
+            above, branches = branches, np.empty((2 * len(branch), n_words), np.uint64)
+            left, right = branches[: len(branch)], branches[len(branch) :]
+            above.take(branch, axis=0, out=left, mode="clip")
+            sets.take(above_cut[at], axis=0, out=right, mode="clip")
+            right &= left
+            left ^= right
+            united, start = np.zeros((len(trees), n_words), np.uint64), 0
+            for size in layer_sizes:
+                united[:size] |= right[start : start + size]
+                start += size
+            turned = np.zeros((n_trees, n_words), np.uint64)
+            turned[trees] = united
+            turns += turns
+            turns += np.unpackbits(turned.view(np.uint8), axis=1, bitorder="little")
         return turns[:, : len(points)]
 
-    def _rows_above_cuts(self, points: np.ndarray) -> np.ndarray:
-        """Per inner node, the set of all rows above its cut: a tail of the rows in sorted order."""
+    def _rows_above_cuts(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every tail of the rows in each feature's order, and which lies above each node's cut."""
         row = np.arange(len(points), dtype=np.uint64)
         alone = np.zeros((len(points) + 1, (len(points) + 63) // 64), np.uint64)
         alone[row, row // 64] = 1 << row % 64
-        sets = np.empty((self._n_inner, alone.shape[1]), np.uint64)
-        for column, (nodes, cuts) in self._cuts.items():
+        sets = np.empty((len(self._cuts), *alone.shape), np.uint64)
+        above_cut = np.empty(self._n_inner, int)
+        for number, (column, (nodes, cuts)) in enumerate(self._cuts.items()):
             order = np.argsort(points[:, column])
-            largest = np.cumsum(alone[np.append(-1, order[::-1])], axis=0)
+            np.cumsum(alone[np.append(-1, order[::-1])], axis=0, out=sets[number])
             n_above = len(points) - np.searchsorted(points[order, column], cuts, side="right")
-            sets[nodes] = largest.take(n_above, axis=0)
-        return sets
+            above_cut[nodes] = number * len(alone) + n_above
+        return sets.reshape(-1, alone.shape[1]), above_cut
