@@ -39,6 +39,9 @@ CELL_ROWS = Setting("spark.supplywarden.cellRows", 32_768)
 # A CSV folder made from more stored bytes than this gets gzip-compressed parts.
 PLAIN_CSV_BYTES = Setting("spark.supplywarden.plainCsvBytes", 64 * MIB)
 
+# The most records in one part of a CSV folder. A part may have to be read by a single task.
+CSV_PART_ROWS = Setting("spark.supplywarden.csvPartRows", 250_000)
+
 # Once a table of more bytes than this is stored, the shuffle files behind it are given back.
 RELEASE_BYTES = Setting("spark.supplywarden.releaseBytes", 32 * MIB)
 

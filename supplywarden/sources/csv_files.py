@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from supplywarden.functions.columns import nan_to_null
-from supplywarden.settings import PLAIN_CSV_BYTES, SHUFFLE_PARTITIONS
+from supplywarden.settings import CSV_PART_ROWS, PLAIN_CSV_BYTES, SHUFFLE_PARTITIONS
 from supplywarden.sources import files
 from supplywarden.sources.scratch import (
     input_bytes,
@@ -59,6 +59,7 @@ def write_csv(
     spark = table.sparkSession
     scope = "dynamic" if keep_others else "static"
     writer = _writer(table).partitionBy(*partition_by).option("partitionOverwriteMode", scope)
+    writer = writer.option("maxRecordsPerFile", CSV_PART_ROWS.get(spark))
     if may_compress and PLAIN_CSV_BYTES.get(spark) < input_bytes(table) < _UNKNOWN_BYTES:
         writer = writer.options(**_COMPRESSED)
     writer.csv(path)
