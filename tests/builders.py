@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,22 @@ def session_settings(spark: SparkSession, changes: Mapping[str, object]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession):
+    """A list that ends up with the number of rows that each stage of the block has shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def day(number: int) -> date:
     """Day 1 is New Year's Day 2024."""
     return date(2024, 1, 1) + timedelta(days=int(number) - 1)
